@@ -147,3 +147,53 @@ def top_importances(spark, features: Sequence[str], importances, k: int = 5) ->
     pairs = sorted(zip(features, vals), key=lambda t: (-t[1], t[0]))[:k]
     rows = [(i + 1, f, v) for i, (f, v) in enumerate(pairs)]
     return spark.createDataFrame(rows, "rank INT, feature STRING, importance DOUBLE")
+
+
+PREDICTION_ERRORS_SQL = """
+SELECT run_id, row_id, actual, predicted, actual - predicted AS error, abs(actual - predicted) AS abs_error,
+       CASE WHEN actual <> 0 THEN 100.0 * abs(actual - predicted) / abs(actual) END AS pct_error
+FROM predictions
+"""
+
+REGRESSION_METRICS_SQL = """
+WITH u AS (
+  SELECT run_id, actual AS y, predicted AS p,
+         actual IS NOT NULL AND predicted IS NOT NULL AND NOT isnan(actual) AND NOT isnan(predicted) AS ok
+  FROM predictions
+), s AS (
+  SELECT run_id, count(*) FILTER (WHERE ok) AS n, count(*) FILTER (WHERE NOT ok) AS n_skipped,
+         sum((y - p) * (y - p)) FILTER (WHERE ok) AS sse,
+         var_pop(y) FILTER (WHERE ok) * count(*) FILTER (WHERE ok) AS sst,
+         avg((y - p) * (y - p)) FILTER (WHERE ok) AS mse, avg(abs(y - p)) FILTER (WHERE ok) AS mae,
+         100.0 * avg(abs(y - p) / abs(y)) FILTER (WHERE ok AND y <> 0) AS mape,
+         count(*) FILTER (WHERE ok AND y = 0) AS n_zero_actual
+  FROM u GROUP BY run_id
+)
+SELECT run_id, n, n_skipped,
+       CASE WHEN n = 0 THEN NULL WHEN sst = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sse / sst END AS r2,
+       sqrt(mse) AS rmse, mae, mape, n_zero_actual
+FROM s
+"""
+
+RESIDUAL_DIAGNOSTICS_SQL = """
+WITH u AS (
+  SELECT run_id, actual, predicted FROM predictions
+  WHERE actual IS NOT NULL AND predicted IS NOT NULL AND NOT isnan(actual) AND NOT isnan(predicted)
+), r AS (
+  SELECT run_id, min(predicted) AS lo, max(predicted) AS hi FROM u GROUP BY run_id
+), b AS (
+  SELECT u.run_id, r.lo, r.hi, u.actual, u.actual - u.predicted AS res,
+         CAST(CASE WHEN r.hi = r.lo THEN 1
+              ELSE least(floor((u.predicted - r.lo) / ((r.hi - r.lo) / 20)) + 1, 20) END AS INTEGER) AS bin
+  FROM u JOIN r USING (run_id)
+)
+SELECT run_id, bin,
+       CASE WHEN any_value(hi) = any_value(lo) THEN any_value(lo)
+            ELSE any_value(lo) + (bin - 1) * ((any_value(hi) - any_value(lo)) / 20) END AS lo,
+       CASE WHEN any_value(hi) = any_value(lo) THEN any_value(hi)
+            WHEN bin = 20 THEN any_value(hi)
+            ELSE any_value(lo) + bin * ((any_value(hi) - any_value(lo)) / 20) END AS hi,
+       count(*) AS n, avg(actual) AS mean_actual, avg(res) AS mean_residual, stddev_pop(res) AS std_residual
+FROM b GROUP BY run_id, bin
+"""

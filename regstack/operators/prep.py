@@ -186,3 +186,56 @@ def scaler_stats(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[floa
 
 def apply_scale(c: str, mean: float, std: float):
     return (F.col(c) - F.lit(mean)) / F.lit(std)
+
+
+# Reference SQL over the tract table (DuckDB dialect); U(k) as in uniform_hash.
+U_SQL = "(('0x' || substr(md5({k}), 1, 8))::BIGINT::DOUBLE / 4294967296)"
+_TEST = U_SQL.format(k="'42:' || CAST(tract_id AS VARCHAR)")
+_VALID = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in (
+    "crim", "zn", "indus", "chas", "nox", "rm", "age", "dis", "rad", "tax", "ptratio", "b",
+    "lstat", "medv"))
+_MISSING = " + ".join(f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 1 ELSE 0 END" for c in (
+    "crim", "zn", "indus", "chas", "nox", "rm", "age", "dis", "rad", "tax", "ptratio", "b",
+    "lstat", "medv"))
+_FEATS = ["crim", "zn", "indus", "chas", "nox", "rm", "age", "dis", "rad", "tax", "ptratio", "b",
+          "lstat"]
+
+SELECT_FEATURES_SQL = f"""
+SELECT tract_id AS row_id, [{', '.join(_FEATS)}] AS features, medv AS label FROM tracts
+"""
+
+PROFILE_DATASET_SQL = f"""
+SELECT count(*) AS n_rows, 13 AS n_features, coalesce(sum({_MISSING}), 0) AS missing_cells,
+       count(*) FILTER (WHERE ({_MISSING}) > 0) AS rows_with_missing,
+       avg(CASE WHEN NOT isnan(medv) THEN medv END) AS target_mean,
+       stddev_samp(CASE WHEN NOT isnan(medv) THEN medv END) AS target_std
+FROM tracts
+"""
+
+VALIDATE_DATASET_SQL = f"""
+WITH p AS (SELECT count(*) AS n, coalesce(sum({_MISSING}), 0) AS m FROM tracts)
+SELECT 'has_rows' AS rule, n AS observed, n > 0 AS passed FROM p
+UNION ALL SELECT 'no_missing', m, m = 0 FROM p
+UNION ALL SELECT 'feature_count', 13, true
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT tract_id, CASE WHEN {_TEST} < 0.2 THEN 'test' ELSE 'train' END AS split FROM tracts
+"""
+
+KFOLD_ASSIGN_SQL = f"""
+SELECT tract_id, CAST(floor({U_SQL.format(k="'fold:42:' || CAST(tract_id AS VARCHAR)")} * 5) AS INTEGER) AS fold
+FROM tracts WHERE {_TEST} >= 0.2
+"""
+
+STANDARD_SCALE_SQL = "WITH s AS (SELECT " + ", ".join(
+    f"avg(CASE WHEN NOT isnan({c}) THEN {c} END) AS m_{c}, "
+    f"coalesce(nullif(stddev_pop(CASE WHEN NOT isnan({c}) THEN {c} END), 0), 1) AS s_{c}"
+    for c in _FEATS) + f" FROM tracts WHERE {_TEST} >= 0.2)\nSELECT tract_id, " + ", ".join(
+    f"({c} - s.m_{c}) / s.s_{c} AS {c}" for c in _FEATS) + " FROM tracts, s\n"
+
+WRITE_SPLITS_SQL = f"""
+SELECT CASE WHEN {_TEST} < 0.2 THEN 'test' ELSE 'train' END AS split, count(*) AS n_rows,
+       13 AS n_features, {_FEATS!r}::VARCHAR[] AS feature_names
+FROM tracts GROUP BY 1
+"""

@@ -70,18 +70,16 @@ def list_models(models: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 LIST_MODELS_SQL = """
-WITH a AS (
-  SELECT name, count(*) AS n_versions,
-         max(version) AS latest_version,
-         arg_max(current_stage, (version, creation_time, run_id IS NOT NULL, coalesce(run_id, ''),
-                                 coalesce(current_stage, ''))) AS latest_stage,
-         arg_max(run_id, (version, creation_time, run_id IS NOT NULL, coalesce(run_id, ''),
-                          coalesce(current_stage, ''))) AS latest_run_id
-  FROM model_versions GROUP BY name
+WITH v AS (
+  SELECT *, count(*) OVER (PARTITION BY name) AS n_versions,
+         row_number() OVER (PARTITION BY name ORDER BY version DESC, creation_time DESC,
+                            run_id IS NOT NULL DESC, coalesce(run_id, '') DESC,
+                            coalesce(current_stage, '') DESC) AS rn
+  FROM model_versions
 )
-SELECT m.name, m.description, m.creation_time, coalesce(a.n_versions, 0) AS n_versions,
-       a.latest_version, a.latest_stage, a.latest_run_id
-FROM registered_models m LEFT JOIN a USING (name)
+SELECT m.name, m.description, m.creation_time, coalesce(v.n_versions, 0) AS n_versions,
+       v.version AS latest_version, v.current_stage AS latest_stage, v.run_id AS latest_run_id
+FROM registered_models m LEFT JOIN v ON v.name = m.name AND v.rn = 1
 """
 
 

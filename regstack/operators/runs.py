@@ -45,7 +45,11 @@ def _kind_map(kind: str, value: Column | None = None) -> Column:
 
 def runs_from_log(log: DataFrame) -> DataFrame:
     """One row per run: params, metrics, tags, artifacts; latest value wins."""
-    win = latest_per_key(log)
+    return fold_winners(latest_per_key(log))
+
+
+def fold_winners(win: DataFrame) -> DataFrame:
+    """Per-run maps from the per-(run, kind, key) winners of ``latest_per_key``."""
     g = win.groupBy("run_id").agg(
         F.min("exp").alias("exp"),
         _kind_map("param").alias("params"),
@@ -113,7 +117,7 @@ WITH m AS (
          ELSE TRY_CAST(trim(value) AS DOUBLE) END AS v
   FROM run_log WHERE kind = 'metric'
 ), p AS (
-  SELECT run_id, key, step, arg_max(v, ts) AS value, count(*) AS n_logged
+  SELECT run_id, key, step, (arg_max({'v': v}, ts)).v AS value, count(*) AS n_logged
   FROM m GROUP BY run_id, key, step
 )
 SELECT run_id, key, step, value, n_logged,

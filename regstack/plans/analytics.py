@@ -259,3 +259,28 @@ def score_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = rank_within(j, ["experiment"], [F.col("r2").desc_nulls_last(), F.col("run_id")])
     return ranked.select("run_id", "experiment", "run_name", "model_type", "n", "r2", "rmse", "mae",
                          F.col("rank").cast("int"))
+
+
+SCORE_ALL_RUNS_SQL = """
+WITH u AS (
+  SELECT run_id, run_name, actual AS y, predicted AS p,
+         actual IS NOT NULL AND predicted IS NOT NULL AND NOT isnan(actual) AND NOT isnan(predicted) AS ok
+  FROM predictions
+), m AS (
+  SELECT run_id, count(*) FILTER (WHERE ok) AS n,
+         sum((y - p) * (y - p)) FILTER (WHERE ok) AS sse,
+         var_pop(y) FILTER (WHERE ok) * count(*) FILTER (WHERE ok) AS sst,
+         sqrt(avg((y - p) * (y - p)) FILTER (WHERE ok)) AS rmse, avg(abs(y - p)) FILTER (WHERE ok) AS mae,
+         min(run_name) AS pname
+  FROM u GROUP BY run_id
+), j AS (
+  SELECT m.run_id, r.experiment, coalesce(r.run_name, m.pname) AS run_name,
+         r.params['model_type'] AS model_type, m.n,
+         CASE WHEN m.n = 0 THEN NULL WHEN m.sst = 0 THEN CASE WHEN m.sse = 0 THEN 1.0 ELSE 0.0 END
+              ELSE 1 - m.sse / m.sst END AS r2, m.rmse, m.mae
+  FROM m LEFT JOIN runs r USING (run_id)
+)
+SELECT run_id, experiment, run_name, model_type, n, r2, rmse, mae,
+       CAST(row_number() OVER (PARTITION BY experiment ORDER BY r2 DESC NULLS LAST, run_id) AS INTEGER) AS rank
+FROM j
+"""
