@@ -14,4 +14,12 @@ Sub-packages:
 * ``streaming`` - Structured Streaming versions of the incremental jobs.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python code that runs inside tasks (pandas batches) is shipped with the
+# task itself, so executors need no copy of this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

@@ -19,7 +19,8 @@ def spec_keys(specs: DataFrame, data_hash: str | None = None) -> DataFrame:
     key = F.concat(F.lit("models/"), model, F.lit("_"), h)
     if data_hash is not None:
         key = F.concat(key, F.lit("_" + data_hash))
-    return specs.select("*", model.alias("model"), h.alias("params_hash"), key.alias("cache_key"))
+    rest = [c for c in specs.columns if c not in ("model", "params_hash", "cache_key")]
+    return specs.select(*rest, model.alias("model"), h.alias("params_hash"), key.alias("cache_key"))
 
 
 def cache_keys(specs: DataFrame, data_hash: str | None = None) -> DataFrame:

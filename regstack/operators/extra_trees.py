@@ -6,14 +6,16 @@ their current node id (heap numbering, root 1).  Per level:
 
 1. one ``groupBy(tree, node)`` gives count, sum, sum of squares and the
    min/max of every feature;
-2. each feature gets one threshold drawn uniformly in [min, max] from a
+2. each feature gets one threshold drawn uniformly in [min, max) from a
    seeded hash of (tree, node, feature) - no driver state;
 3. one more ``groupBy(tree, node)`` over rows joined to their node's
    thresholds gives left-side sums per feature; the best split per node is
    a projection over those sums;
-4. rows move to child 2*node or 2*node+1 and rows in finished leaves drop out.
+4. rows move to child 2*node or 2*node+1 and rows in finished leaves stop.
 
-Nodes are stored in a DataFrame; scoring walks the levels with joins.
+The node table is a DataFrame.  Split tables are broadcast only when their
+row count (known from the level's own count) is under ``BROADCAST_NODES``.
+Scoring walks the levels with joins against the node table.
 """
 
 from __future__ import annotations
@@ -28,39 +30,43 @@ from regstack.operators.prep import all_finite
 from regstack.operators.trees import MAX_SUPPORTED_DEPTH
 from regstack.session import cut_lineage
 
-NODE_SCHEMA = "tree INT, node BIGINT, feature INT, threshold DOUBLE, value DOUBLE, leaf BOOLEAN"
+BROADCAST_NODES = 2_000_000
+
+
+def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= BROADCAST_NODES else df
 
 
 class ExtraTreesModel:
-    def __init__(self, features: Sequence[str], nodes: DataFrame, n_trees: int, depth: int):
+    def __init__(self, features: Sequence[str], nodes: DataFrame, n_trees: int, depth: int,
+                 n_nodes: int | None = None):
         self.features = list(features)
         self.nodes = nodes
         self.n_trees = n_trees
         self.depth = depth
+        self.n_nodes = n_nodes if n_nodes is not None else nodes.count()
 
     def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        """Mean of the trees; each level is one join on (tree, node)."""
-        idx = df.withColumn("_rid", F.monotonically_increasing_id())
-        idx = cut_lineage(idx)
+        """Mean of the trees' leaf values; one join per level, no shuffle of
+        the node table when it is small enough to broadcast."""
+        idx = cut_lineage(df.withColumn("_rid", F.monotonically_increasing_id()))
         x = idx.where(all_finite(self.features)).select(
             "_rid", F.array(*[F.col(c).cast("double") for c in self.features]).alias("_x"))
         cur = x.select("_rid", "_x", F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1)))
-                       .alias("tree"), F.lit(1).cast("bigint").alias("node"))
-        done = []
-        splits = self.nodes.where(~F.col("leaf")).select("tree", "node", "feature", "threshold")
-        leaves = self.nodes.where(F.col("leaf")).select("tree", "node", "value")
+                       .alias("tree"), F.lit(1).cast("bigint").alias("node"),
+                       F.lit(None).cast("double").alias("value"))
+        table = _maybe_broadcast(self.nodes.select("tree", "node", "feature", "threshold",
+                                                   F.col("value").alias("_v"), "leaf"),
+                                 self.n_nodes)
         for _ in range(self.depth + 1):
-            hit = cur.join(leaves, ["tree", "node"])
-            done.append(hit.select("_rid", "tree", "value"))
-            cur = cur.join(splits, ["tree", "node"]).select(
+            j = cur.join(table, ["tree", "node"], "left")
+            go_right = F.element_at("_x", F.col("feature") + 1) > F.col("threshold")
+            cur = j.select(
                 "_rid", "_x", "tree",
-                (F.col("node") * 2 + F.when(F.element_at("_x", F.col("feature") + 1)
-                                            > F.col("threshold"), 1).otherwise(0)).alias("node"))
-            cur = cut_lineage(cur)
-        allv = done[0]
-        for d in done[1:]:
-            allv = allv.unionByName(d)
-        pred = allv.groupBy("_rid").agg(F.avg("value").alias(out))
+                F.when(F.col("value").isNotNull() | F.col("leaf"), F.col("node"))
+                .otherwise(F.col("node") * 2 + F.when(go_right, 1).otherwise(0)).alias("node"),
+                F.coalesce(F.col("value"), F.when(F.col("leaf"), F.col("_v"))).alias("value"))
+        pred = cur.groupBy("_rid").agg(F.avg("value").alias(out))
         return idx.join(pred, "_rid", "left").drop("_rid")
 
 
@@ -79,9 +85,12 @@ def fit_extra_trees(
                       .alias("tree"), F.lit(1).cast("bigint").alias("node"))
     cur = cut_lineage(cur)
     node_parts = []
+    held = [cur]
+    total_nodes = 0
     for level in range(depth_cap + 1):
         stats = cur.groupBy("tree", "node").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy"),
+            F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"),
+            F.sum(F.col("y") * F.col("y")).alias("syy"),
             *[F.min(F.element_at("x", j + 1)).alias(f"lo{j}") for j in range(d)],
             *[F.max(F.element_at("x", j + 1)).alias(f"hi{j}") for j in range(d)],
         )
@@ -89,13 +98,15 @@ def fit_extra_trees(
         can = (F.lit(level < depth_cap) & (F.col("n") >= split_min) & (sse > 1e-12))
         thr = []
         for j in range(d):
-            u = uniform_hash(F.concat_ws(":", F.lit(f"et{seed}"), F.col("tree"), F.col("node"), F.lit(j)))
+            u = uniform_hash(F.concat_ws(":", F.lit(f"et{seed}"), F.col("tree"), F.col("node"),
+                                         F.lit(j)))
             t = F.col(f"lo{j}") + u * (F.col(f"hi{j}") - F.col(f"lo{j}"))
-            thr.append(F.when(F.col(f"hi{j}") > F.col(f"lo{j}"), F.least(t, F.col(f"hi{j}"))))
+            thr.append(F.when(F.col(f"hi{j}") > F.col(f"lo{j}"), t))
         stats = stats.select("tree", "node", "n", "sy", "syy", can.alias("can"),
-                             F.array(*thr).alias("thr"))
-        stats = cut_lineage(stats)
-        cand = stats.where("can").select("tree", "node", "thr")
+                             F.array(*thr).alias("thr")).cache()
+        held.append(stats)
+        n_level = stats.count()
+        cand = _maybe_broadcast(stats.where("can").select("tree", "node", "thr"), n_level)
         joined = cur.join(cand, ["tree", "node"])
         left = [F.element_at("x", j + 1) <= F.element_at("thr", j + 1) for j in range(d)]
         side = joined.groupBy("tree", "node").agg(
@@ -117,23 +128,33 @@ def fit_extra_trees(
         nodes = full.select(
             "tree", "node",
             F.col("_best.j").cast("int").alias("feature"),
-            F.when(F.col("_best").isNotNull(), F.element_at("thr", F.col("_best.j") + 1)).alias("threshold"),
+            F.when(F.col("_best").isNotNull(), F.element_at("thr", F.col("_best.j") + 1))
+            .alias("threshold"),
             (F.col("sy") / F.col("n")).alias("value"),
             F.col("_best").isNull().alias("leaf"),
         )
+        # The node table is small; checkpointing it keeps the next level's
+        # plan from embedding this level's aggregations.
         nodes = cut_lineage(nodes)
+        counts = nodes.groupBy("leaf").count().collect()
+        n_split = sum(r["count"] for r in counts if not r["leaf"])
+        total_nodes += sum(r["count"] for r in counts)
         node_parts.append(nodes)
-        splits = nodes.where(~F.col("leaf")).select("tree", "node", "feature", "threshold")
-        if splits.isEmpty():
+        if n_split == 0:
             break
+        splits = _maybe_broadcast(
+            nodes.where(~F.col("leaf")).select("tree", "node", "feature", "threshold"), n_split)
         cur = cur.join(splits, ["tree", "node"]).select(
             "x", "y", "tree",
-            (F.col("node") * 2 + F.when(F.element_at("x", F.col("feature") + 1) > F.col("threshold"), 1)
-             .otherwise(0)).alias("node"))
-        cur = cut_lineage(cur)
+            (F.col("node") * 2 + F.when(F.element_at("x", F.col("feature") + 1) > F.col("threshold"),
+                                        1).otherwise(0)).alias("node"))
+        cur = cut_lineage(cur) if (level + 1) % 4 == 0 else cur.cache()
+        held.append(cur)
     allnodes = node_parts[0]
     for p in node_parts[1:]:
         allnodes = allnodes.unionByName(p)
     allnodes = cut_lineage(allnodes)
+    for h in held:
+        h.unpersist()
     depth = len(node_parts) - 1
-    return ExtraTreesModel(feats, allnodes, int(n_estimators), depth)
+    return ExtraTreesModel(feats, allnodes, int(n_estimators), depth, total_nodes)

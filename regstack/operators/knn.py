@@ -122,11 +122,16 @@ class ExactKNN:
         """Top-k candidates of test rows already tagged with (block, sub)."""
         counts = tests.groupBy("block").agg(F.count(F.lit(1)).alias("tcnt")).withColumn(
             "chunks", F.greatest(F.lit(1), F.ceil(F.col("tcnt") / F.lit(TEST_CHUNK))).cast("int"))
-        tests = tests.join(counts.select("block", "chunks"), "block").withColumn(
-            "chunk", F.floor(uniform_hash(seeded_key("knn-chunk:", "id")) * F.col("chunks")).cast("int"))
-        train = self.train.join(counts.select("block", "chunks"), "block").withColumn(
-            "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         cols = ["id", *self.features]
+        c = counts.select(F.col("block").alias("_cb"), "chunks").alias("c")
+        tests = tests.alias("t").join(c, F.col("t.block") == F.col("c._cb")).select(
+            *[F.col(f"t.{x}") for x in ("block", "sub", *cols)],
+            F.floor(uniform_hash(seeded_key("knn-chunk:", F.col("t.id"))) * F.col("c.chunks"))
+            .cast("int").alias("chunk"))
+        c2 = counts.select(F.col("block").alias("_cb2"), F.col("chunks").alias("_ch2")).alias("c2")
+        train = self.train.alias("r").join(c2, F.col("r.block") == F.col("c2._cb2")).select(
+            *[F.col(f"r.{x}").alias(x) for x in ("block", "sub", *cols, "y")],
+            F.explode(F.sequence(F.lit(0), F.col("c2._ch2") - 1)).alias("chunk"))
         return (
             tests.select("block", "sub", "chunk", *cols)
             .groupBy("block", "sub", "chunk")

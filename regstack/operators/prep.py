@@ -141,10 +141,11 @@ def validate_dataset(
             F.array(
                 F.struct(F.lit("has_rows").alias("rule"), F.col("n_rows").alias("observed"),
                          (F.col("n_rows") > 0).alias("passed")),
-                F.struct(F.lit("no_missing"), F.col("missing_cells"),
-                         F.col("missing_cells") == 0),
-                F.struct(F.lit("feature_count"), F.col("n_features").cast("bigint"),
-                         F.col("n_features") == F.lit(expected_features)),
+                F.struct(F.lit("no_missing").alias("rule"), F.col("missing_cells").alias("observed"),
+                         (F.col("missing_cells") == 0).alias("passed")),
+                F.struct(F.lit("feature_count").alias("rule"),
+                         F.col("n_features").cast("bigint").alias("observed"),
+                         (F.col("n_features") == F.lit(expected_features)).alias("passed")),
             )
         )
     )

@@ -52,7 +52,9 @@ class NystroemSVR:
             (self.landmarks, self.proj, self.w, self.kind, self.gamma, self.degree,
              self.coef0, self.stats, self.features)
         )
-        schema = df.schema.add(out, "double")
+        from pyspark.sql.types import DoubleType, StructField, StructType
+
+        schema = StructType([*df.schema.fields, StructField(out, DoubleType())])
 
         def score(batches):
             lm, proj, w, kind, gamma, degree, coef0, stats, feats = state.value

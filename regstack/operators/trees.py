@@ -32,7 +32,7 @@ VEC = "_features"
 
 def training_layout(df: DataFrame, key: str, n_rows: int) -> DataFrame:
     """Hash-partition by key into a count fixed by the data size, then sort."""
-    parts = max(8, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
+    parts = max(1, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
     return df.repartition(parts, key).sortWithinPartitions(key)
 
 
@@ -149,7 +149,7 @@ def fit_random_forest(train, features, label, params, key, n, model_type="random
             maxDepth=MAX_SUPPORTED_DEPTH, featureSubsetStrategy=strategy,
             subsamplingRate=float(params.get("max_samples", 1.0)),
             bootstrap=bool(params.get("bootstrap", True)),
-            seed=int(params.get("random_state", 42)), maxBins=64,
+            seed=int(params.get("random_state", 42)), maxBins=64, maxMemoryInMB=1024,
         )
     else:
         rf = RandomForestRegressor(
@@ -158,7 +158,7 @@ def fit_random_forest(train, features, label, params, key, n, model_type="random
             minInstancesPerNode=int(params.get("min_samples_leaf", 1)),
             featureSubsetStrategy=feature_subset(params.get("max_features"), len(features)),
             bootstrap=bool(params.get("bootstrap", True)),
-            seed=int(params.get("random_state", 42)), maxBins=64,
+            seed=int(params.get("random_state", 42)), maxBins=64, maxMemoryInMB=1024,
         )
     m = rf.fit(data)
     return TreeModel(model_type, list(features), [m],
@@ -243,13 +243,21 @@ def fit_adaboost(train, features, label, params, key, n) -> TreeModel:
     data = assemble(training_layout(train, key, n), features).select(VEC, label)
     data = cut_lineage(data.withColumn("_w", F.lit(1.0 / max(n, 1))))
     members, weights = [], []
+    prev = None
     for t in range(rounds):
         dt = DecisionTreeRegressor(featuresCol=VEC, labelCol=label, weightCol="_w",
                                    maxDepth=3, seed=seed + t, maxBins=64)
         m = dt.fit(data)
+        if prev is not None:
+            prev.unpersist()
         scored = m.setPredictionCol("_p").transform(data).withColumn(
             "_e", F.abs(F.col(label) - F.col("_p")))
-        big = scored.agg(F.max("_e")).first()[0] or 0.0
+        # Largest error and weighted loss sums in one pass; the exponential
+        # loss needs the largest error first, so it takes a second pass.
+        agg = scored.agg(F.max("_e").alias("big"), F.sum("_w").alias("sw"),
+                         F.sum(F.col("_w") * F.col("_e")).alias("swe"),
+                         F.sum(F.col("_w") * F.col("_e") * F.col("_e")).alias("swe2")).first()
+        big = agg["big"] or 0.0
         if big <= 0:
             members.append(m)
             weights.append(1.0)
@@ -257,8 +265,13 @@ def fit_adaboost(train, features, label, params, key, n) -> TreeModel:
         frac = F.col("_e") / F.lit(big)
         lcol = {"linear": frac, "square": frac * frac,
                 "exponential": F.lit(1.0) - F.exp(-frac)}[loss]
-        agg = scored.agg((F.sum(F.col("_w") * lcol) / F.sum("_w")).alias("lbar")).first()
-        lbar = float(agg["lbar"])
+        if loss == "linear":
+            lbar = agg["swe"] / big / agg["sw"]
+        elif loss == "square":
+            lbar = agg["swe2"] / (big * big) / agg["sw"]
+        else:
+            lbar = scored.agg(F.sum(F.col("_w") * lcol) / F.sum("_w")).first()[0]
+        lbar = float(lbar)
         if lbar >= 0.5:
             if not members:
                 members.append(m)
@@ -267,10 +280,9 @@ def fit_adaboost(train, features, label, params, key, n) -> TreeModel:
         beta = max(lbar / (1.0 - lbar), 1e-300)
         members.append(m)
         weights.append(lr * math.log(1.0 / beta))
-        nxt = scored.withColumn(
-            "_w", F.col("_w") * F.pow(F.lit(beta), (F.lit(1.0) - lcol) * F.lit(lr))
-        ).select(VEC, label, "_w")
-        total = nxt.agg(F.sum("_w")).first()[0]
-        nxt = nxt.withColumn("_w", F.col("_w") / F.lit(total))
+        # Weights are rescaled by this round's total so they never underflow.
+        nxt = scored.select(VEC, label, (F.col("_w") / F.lit(agg["sw"]) * F.pow(
+            F.lit(beta), (F.lit(1.0) - lcol) * F.lit(lr))).alias("_w"))
+        prev = data
         data = cut_lineage(nxt) if (t + 1) % 10 == 0 else nxt.cache()
     return TreeModel("adaboost", list(features), members, weights, 0.0, "median")

@@ -66,6 +66,32 @@ def duck_rows(con, sql: str, places: int = 6):
     return sorted((tuple(_norm(x, places) for x in r) for r in rows), key=repr)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    if isinstance(x, str) and isinstance(y, str) and x.startswith("'") and y.startswith("'"):
+        return x == y
+    if isinstance(x, str) and isinstance(y, str):
+        try:
+            return _close(float(x), float(y))
+        except ValueError:
+            return x == y
+    return x == y
+
+
+def same_rows(a, b) -> bool:
+    """Multiset equality of normalized rows, floats compared with tolerance."""
+    if len(a) != len(b):
+        return False
+    if a == b:
+        return True
+    coarse = lambda r: repr(tuple(_norm(x, 3) if isinstance(x, float) else x for x in r))
+    a2, b2 = sorted(a, key=coarse), sorted(b, key=coarse)
+    return all(_close(x, y) for x, y in zip(a2, b2))
+
+
 def diff(a, b, limit: int = 5) -> str:
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:limit]
