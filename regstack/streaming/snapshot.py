@@ -47,8 +47,14 @@ class SnapshotSink:
         if prev_v is None:
             new = batch
         else:
-            prev = spark.read.parquet(f"{self.folder}/v={prev_v}")
-            new = prev.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
+            prev = spark.read.parquet(f"{self.folder}/v={prev_v}").alias("p")
+            keys = batch.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(self.keys)])
+            # Null-safe key match: a group whose key holds nulls is still one group.
+            cond = None
+            for i, k in enumerate(self.keys):
+                c = F.col(f"p.{k}").eqNullSafe(F.col(f"_k{i}"))
+                cond = c if cond is None else cond & c
+            new = prev.join(keys, cond, "left_anti").unionByName(batch)
         new.write.mode("overwrite").parquet(f"{self.folder}/v={batch_id}")
         spark.createDataFrame([(int(batch_id),)], "batch_id BIGINT").write.mode("append").parquet(
             f"{self.folder}/_commits")
