@@ -185,6 +185,34 @@ def pandas_batch_sums(data: DataFrame, dim: int, loss: str, epsilon: float):
     return sums
 
 
+def moment_batch_sums(m, stats: dict, features: Sequence[str]):
+    """Full-batch squared-loss gradients from one moment aggregation.
+
+    When every step uses all rows and the loss is squared error, the
+    gradient in standardized space is a linear function of the centered
+    co-moments, so the steps need no further pass over the data.  The
+    updates are identical to aggregating the rows at every step.
+    """
+    d = len(features)
+    n = m.n
+    sd = np.array([stats[c][1] for c in features])
+    mu_shift = (m.mean[:d] - np.array([stats[c][0] for c in features])) / sd
+    szz = m.comoment[:d, :d] / n / np.outer(sd, sd) + np.outer(mu_shift, mu_shift)
+    szy = m.comoment[:d, d] / n / sd + mu_shift * m.mean[d]
+    ez = mu_shift
+    ey = m.mean[d]
+    eyy = m.comoment[d, d] / n + ey * ey
+
+    def sums(w, shift, frac):
+        v, c = w[:-1], w[-1]
+        gv = szz @ v + ez * c - szy
+        gc = ez @ v + c - ey
+        loss = 0.5 * (v @ szz @ v + 2 * c * (ez @ v) + c * c - 2 * (v @ szy) - 2 * c * ey + eyy)
+        return np.concatenate([gv, [gc, loss, 1.0]]) * n
+
+    return sums
+
+
 def standardized_rows(
     train: DataFrame, key: str, features: Sequence[str], label: str, seed: int
 ) -> tuple[DataFrame, dict]:
@@ -201,12 +229,20 @@ def standardized_rows(
 def fit_sgd(train: DataFrame, key: str, features: Sequence[str], label: str, params: dict) -> LinearFit:
     """SGD regressor on raw features (standardized internally)."""
     seed = int(params.get("random_state", 42))
-    rows, stats = standardized_rows(train, key, features, label, seed)
     dim = len(features) + 1
     loss = params.get("loss", "squared_error")
     eps = float(params.get("epsilon", 0.1))
+    from regstack.operators import linear
+
+    m = linear.moments(train, features, label)
+    if loss == "squared_error" and m.n <= TARGET_BATCH_ROWS:
+        stats = scaler_stats(train, features)
+        provider, n = moment_batch_sums(m, stats, features), int(m.n)
+    else:
+        rows, stats = standardized_rows(train, key, features, label, seed)
+        provider, n = sql_batch_sums(rows, dim, loss, eps), int(m.n)
     w = descend(
-        sql_batch_sums(rows, dim, loss, eps), rows.count(), dim,
+        provider, n, dim,
         loss=params.get("loss", "squared_error"),
         penalty=params.get("penalty", "l2"),
         alpha=float(params.get("alpha", 1e-4)),
