@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regstack.functions.core import seeded_key, uniform_hash
-from regstack.operators.sgd import descend, pandas_batch_sums
 from regstack.session import cut_lineage
 
 
@@ -73,6 +72,63 @@ class NystroemSVR:
         return df.mapInPandas(score, schema)
 
 
+def _normal_sums(rows: DataFrame, w: np.ndarray, c: float, eps: float, first: bool):
+    """Weighted normal equations of one IRLS step, summed over all rows.
+
+    Rows outside the epsilon tube get weight C / (|r| - eps) and target
+    y - eps*sign(r); rows inside get weight 0.  Partial sums come from numpy
+    per Arrow batch and are added by MLlib's Summarizer (partial aggregation).
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    dim = len(w)
+
+    def partial(batches):
+        for pdf in batches:
+            x = np.stack(pdf["x"].to_numpy())
+            y = pdf["y"].to_numpy(float)
+            if first:
+                a = np.full(len(y), c)
+                t = y
+                loss = 0.0
+            else:
+                r = y - x @ w
+                e = np.abs(r) - eps
+                a = np.where(e > 0, c / np.maximum(e, 1e-6), 0.0)
+                t = y - eps * np.sign(r)
+                loss = float(np.maximum(e, 0).sum())
+            xa = x * a[:, None]
+            out = np.concatenate([(xa.T @ x).ravel(), xa.T @ t, [loss]])
+            yield pd.DataFrame({"g": [out.tolist()]})
+
+    res = (rows.mapInPandas(partial, "g ARRAY<DOUBLE>")
+           .select(array_to_vector("g").alias("g"))
+           .select(Summarizer.sum(F.col("g")).alias("s")).first())
+    v = np.array(res["s"].toArray())
+    return v[: dim * dim].reshape(dim, dim), v[dim * dim: dim * dim + dim], v[-1]
+
+
+def solve_irls(rows: DataFrame, dim: int, c: float, eps: float, max_iter: int = 30,
+               tol: float = 1e-6) -> np.ndarray:
+    """Primal SVR, 0.5*|w|^2 + C*sum(max(0, |y - x.w| - eps)), by iteratively
+    reweighted least squares (Perez-Cruz et al. 2000); the bias (last
+    column) is not penalized.  Each iteration is one Spark job; the driver
+    solves a dim x dim system."""
+    reg = np.eye(dim)
+    reg[-1, -1] = 1e-9
+    w = np.zeros(dim)
+    best = None
+    for it in range(max_iter):
+        a, b, loss = _normal_sums(rows, w, c, eps, first=(it == 0))
+        objective = 0.5 * float(w[:-1] @ w[:-1]) + c * loss
+        if best is not None and it > 1 and abs(best - objective) <= tol * max(1.0, abs(best)):
+            break
+        best = objective if best is None else min(best, objective)
+        w = np.linalg.solve(a + reg, b)
+    return w
+
+
 def fit_svr(train: DataFrame, key: str, features: Sequence[str], label: str, params: dict) -> NystroemSVR:
     seed = int(params.get("random_state", 42))
     m = int(params.get("n_components", 300))
@@ -115,12 +171,5 @@ def fit_svr(train: DataFrame, key: str, features: Sequence[str], label: str, par
     rows = train.select(*features, label, h.alias("_u")).mapInPandas(
         featurize, "x ARRAY<DOUBLE>, y DOUBLE, u DOUBLE")
     rows = cut_lineage(rows)
-    n = rows.count()
-    scale = float(np.sqrt(max(np.mean(np.diag(kmm)), 1e-12)))
-    w = descend(
-        pandas_batch_sums(rows, width + 1, "epsilon_insensitive", eps), n, width + 1,
-        loss="epsilon_insensitive", penalty="l2", alpha=1.0 / (c * max(n, 1)),
-        learning_rate="invscaling", eta0=1.0, power_t=0.5, max_iter=int(params.get("max_iter", 300)),
-        tol=None, epsilon=eps, seed=seed, step_cap=1.0 / max(scale, 1.0),
-    )
+    w = solve_irls(rows, width + 1, c, eps, int(params.get("max_iter", 30)))
     return NystroemSVR(features, landmarks, proj, w, kind, gamma, degree, coef0, (mean, std))

@@ -30,9 +30,17 @@ ROWS_PER_TRAINING_PARTITION = 250_000
 VEC = "_features"
 
 
-def training_layout(df: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Hash-partition by key into a count fixed by the data size, then sort."""
+def training_layout(df: DataFrame, key: str, n_rows: int, spread: bool = False) -> DataFrame:
+    """Hash-partition by key into a count fixed by the data size, then sort.
+
+    The count depends only on the row count, so seeded fits do not change
+    with the input's partitioning.  ``spread`` favours parallel tasks on
+    small inputs (forests grow many trees per pass); sequential boosting
+    prefers fewer, larger partitions.
+    """
     parts = max(1, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
+    if spread:
+        parts = max(parts, min(8, math.ceil(n_rows / 1000)))
     return df.repartition(parts, key).sortWithinPartitions(key)
 
 
@@ -129,7 +137,7 @@ def _n_leaves_of(tree_model) -> int:
 def fit_decision_tree(train: DataFrame, features, label: str, params: dict, key: str, n: int) -> TreeModel:
     depth = depth_of(params.get("max_depth"))
     leaf = int(params.get("min_samples_leaf", 1))
-    data = assemble(training_layout(train, key, n), features)
+    data = assemble(training_layout(train, key, n, spread=True), features)
     dt = DecisionTreeRegressor(
         featuresCol=VEC, labelCol=label, maxDepth=depth, minInstancesPerNode=leaf,
         maxBins=64, seed=int(params.get("random_state", 42)),
@@ -141,7 +149,7 @@ def fit_decision_tree(train: DataFrame, features, label: str, params: dict, key:
 
 
 def fit_random_forest(train, features, label, params, key, n, model_type="random_forest") -> TreeModel:
-    data = assemble(training_layout(train, key, n), features)
+    data = assemble(training_layout(train, key, n, spread=True), features)
     if model_type == "bagging":
         strategy = feature_subset(params.get("max_features", 1.0), len(features))
         rf = RandomForestRegressor(
