@@ -1,11 +1,11 @@
 """Linear regressors fitted from distributed sufficient statistics.
 
 Least squares, ridge, lasso and elastic net only need the centered
-co-moments of features and label.  One aggregation over the training rows
-(``covar_pop`` per column pair, numerically stable and partially aggregated
-on every executor) yields a (d+1)x(d+1) matrix; the driver then solves the
-penalized problem exactly on that small matrix.  The data never leaves the
-executors, and the cost is one pass whatever the row count.
+co-moments of features and label.  A means pass and one aggregation of
+mean-shifted product sums (partially aggregated on every executor) yield a
+(d+1)x(d+1) matrix; the driver then solves the penalized problem exactly on
+that small matrix.  The data never leaves the executors, and the cost is two
+passes whatever the row count.
 
 Grouped statistics (per fold, per run) merge exactly with the parallel
 co-moment formula, so k-fold cross-validation of every linear model is a
@@ -49,42 +49,63 @@ class Moments:
         return Moments(n, mean, com)
 
 
-def moment_aggs(columns: Sequence[str]) -> list[Column]:
+def _shift_of(df: DataFrame, columns: Sequence[str]) -> tuple[float, list[float]]:
+    """Row count and column means: the shift that keeps product sums exact."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}")
+                                                 for i, c in enumerate(columns)]).first()
+    return float(row["n"]), [0.0 if row[f"m{i}"] is None else float(row[f"m{i}"])
+                             for i in range(len(columns))]
+
+
+def moment_aggs(columns: Sequence[str], shift: Sequence[float]) -> list[Column]:
+    """Sums of shifted values and of their pairwise products (plain sums)."""
+    z = [F.col(c) - F.lit(s) for c, s in zip(columns, shift)]
     aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)]
-    for i, a in enumerate(columns):
-        for j in range(i, len(columns)):
-            aggs.append(F.covar_pop(a, columns[j]).alias(f"c{i}_{j}"))
+    aggs += [F.sum(zi).alias(f"s{i}") for i, zi in enumerate(z)]
+    for i in range(len(z)):
+        for j in range(i, len(z)):
+            aggs.append(F.sum(z[i] * z[j]).alias(f"c{i}_{j}"))
     return aggs
 
 
-def _row_to_moments(row, k: int) -> Moments:
+def _row_to_moments(row, k: int, shift: Sequence[float]) -> Moments:
     n = float(row["n"])
     if n == 0:
         return Moments(0.0, np.zeros(k), np.zeros((k, k)))
-    mean = np.array([float(row[f"m{i}"]) for i in range(k)])
-    com = np.zeros((k, k))
+    sums = np.array([float(row[f"s{i}"]) for i in range(k)])
+    raw = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
-            v = float(row[f"c{i}_{j}"]) * n
-            com[i, j] = com[j, i] = v
-    return Moments(n, mean, com)
+            raw[i, j] = raw[j, i] = float(row[f"c{i}_{j}"])
+    offset = sums / n
+    com = raw - n * np.outer(offset, offset)
+    return Moments(n, np.asarray(shift, dtype=float) + offset, com)
 
 
 def moments(df: DataFrame, features: Sequence[str], label: str) -> Moments:
-    """One pass over ``df`` -> sufficient statistics of a linear fit."""
+    """Sufficient statistics of a linear fit: a means pass, then one pass of
+    mean-shifted product sums (stable, and cheaper than per-pair covariance
+    aggregates)."""
     cols = [*features, label]
-    row = df.agg(*moment_aggs(cols)).first()
-    return _row_to_moments(row, len(cols))
+    n, shift = _shift_of(df, cols)
+    if n == 0:
+        return Moments(0.0, np.zeros(len(cols)), np.zeros((len(cols), len(cols))))
+    row = df.agg(*moment_aggs(cols, shift)).first()
+    return _row_to_moments(row, len(cols), shift)
 
 
 def grouped_moments(
     df: DataFrame, group: str, features: Sequence[str], label: str
 ) -> dict:
-    """Statistics per value of ``group`` (e.g. fold); one row per group."""
+    """Statistics per value of ``group`` (e.g. fold); one row per group.
+
+    All groups share the global mean as shift, which stays close to every
+    group's own mean, so the per-group co-moments keep their precision.
+    """
     cols = [*features, label]
-    rows = df.groupBy(group).agg(*moment_aggs(cols)).collect()
-    return {r[group]: _row_to_moments(r, len(cols)) for r in rows}
+    _, shift = _shift_of(df, cols)
+    rows = df.groupBy(group).agg(*moment_aggs(cols, shift)).collect()
+    return {r[group]: _row_to_moments(r, len(cols), shift) for r in rows}
 
 
 @dataclass
