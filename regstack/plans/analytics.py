@@ -248,12 +248,14 @@ def score_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from regstack.operators.ranking import rank_within
 
     preds = _predictions(spark, tables_dir)
-    m = evaluate.regression_metrics(preds).select("run_id", "n", "r2", "rmse", "mae")
-    names = preds.groupBy("run_id").agg(F.min("run_name").alias("_pname"))
+    # One pass over the predictions: metrics and a fallback run name together.
+    m = preds.groupBy("run_id").agg(*evaluate.metric_aggs("actual", "predicted"),
+                                    F.min("run_name").alias("_pname"))
+    m = m.select("run_id", "n", "r2", "rmse", "mae", "_pname")
     r = _runs(spark, tables_dir).select(
         "run_id", "experiment", "run_name",
         F.try_element_at("params", F.lit("model_type")).alias("model_type"))
-    j = m.join(names, "run_id").join(r, "run_id", "left")
+    j = m.join(r, "run_id", "left")
     j = j.select("run_id", "experiment", F.coalesce("run_name", "_pname").alias("run_name"),
                  "model_type", "n", "r2", "rmse", "mae")
     ranked = rank_within(j, ["experiment"], [F.col("r2").desc_nulls_last(), F.col("run_id")])

@@ -116,7 +116,7 @@ def simple_forest_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def model_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                threads: int = 4) -> DataFrame:
+                threads: int = 8) -> DataFrame:
     """Fit each distinct plain spec on one split; per-spec metrics and timings."""
     out_dir = out_dir or work_dir(spark, "model-sweep")
     specs = sweep.collect_specs(sweep.plain_specs(read_table(spark, tables_dir, "sweep_specs")))
@@ -130,7 +130,7 @@ def param_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def experiment_sweep_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         threads: int = 4) -> DataFrame:
+                         threads: int = 8) -> DataFrame:
     """Expand, fit every distinct spec on one persisted split, rank, summarize.
 
     Writes ``split/``, per-run ``predictions/``, ``results/`` and
