@@ -110,3 +110,32 @@ def resolve_results(specs: DataFrame, fit_cache: DataFrame, runs: DataFrame,
     rm = F.when(F.col("fresh").isNotNull(), F.col("fresh.rm")).otherwise(
         metric_value("cached_metrics", "rmse"))
     return j.select("cache_key", source.alias("source"), r2.alias("r2_score"), rm.alias("rmse"))
+
+
+RESOLVE_RESULTS_SQL = f"""
+WITH h AS (
+  SELECT data_hash FROM fit_cache GROUP BY data_hash ORDER BY count(*) DESC, data_hash LIMIT 1
+), s AS (
+  SELECT DISTINCT lower(trim(name)) AS model, list_sort(map_entries(params)) AS ents FROM sweep_specs
+), k AS (
+  SELECT model, ents, map_from_entries(ents) AS params FROM s
+), keyed AS (
+  SELECT model, ents, 'models/' || model || '_' || md5({CANONICAL_PARAMS_SQL}) || '_'
+         || (SELECT data_hash FROM h) AS cache_key FROM k
+), fresh AS (
+  SELECT keyed.cache_key,
+         arg_max({{'r2': r.metrics['r2_score'], 'rm': r.metrics['rmse']}}, (r.start_time, r.run_id)) AS f
+  FROM keyed JOIN runs r ON r.status = 'FINISHED' AND r.params['model_type'] = keyed.model
+  WHERE len(keyed.ents) = 0 OR list_bool_and(list_transform(keyed.ents,
+          lambda kv: coalesce(r.params[kv.key] = kv.value, false)))
+  GROUP BY keyed.cache_key
+), cached AS (
+  SELECT cache_key, arg_max(metrics, cached_at) AS m FROM fit_cache GROUP BY cache_key
+)
+SELECT keyed.cache_key,
+       CASE WHEN fresh.f IS NOT NULL THEN 'trained' WHEN cached.m IS NOT NULL THEN 'cached'
+            ELSE 'unknown' END AS source,
+       CASE WHEN fresh.f IS NOT NULL THEN fresh.f.r2 ELSE cached.m['r2_score'] END AS r2_score,
+       CASE WHEN fresh.f IS NOT NULL THEN fresh.f.rm ELSE cached.m['rmse'] END AS rmse
+FROM keyed LEFT JOIN fresh USING (cache_key) LEFT JOIN cached USING (cache_key)
+"""

@@ -410,3 +410,14 @@ def top_two_runs(runs: DataFrame, metric: str = "r2_score") -> tuple[str | None,
             .orderBy(v.desc(), F.col("run_id")).select("run_id").limit(2).collect())
     ids = [r["run_id"] for r in rows] + [None, None]
     return ids[0], ids[1]
+
+
+FLATTEN_CONFIG_SQL = """
+SELECT name, map_concat(
+         MAP {'model.name': name},
+         map_from_entries(list_transform(map_entries(params),
+                          lambda kv: {'key': 'model.' || kv.key, 'value': kv.value})),
+         MAP {'data.test_size': '0.2', 'data.random_state': '42', 'training.cv_folds': '5',
+              'tags': 'sweep'}) AS flat
+FROM sweep_specs
+"""

@@ -61,6 +61,8 @@ CASES = [
     ("dag_run_outcome", tplans.dag_run_outcome, telemetry.DAG_RUN_OUTCOME_SQL),
     ("score_all_runs", analytics.score_all_runs, analytics.SCORE_ALL_RUNS_SQL),
     ("write_results", jobs.write_results, jobs.WRITE_RESULTS_SQL),
+    ("resolve_results", analytics.resolve_results, cache.RESOLVE_RESULTS_SQL),
+    ("flatten_config", analytics.flatten_config, runs.FLATTEN_CONFIG_SQL),
     ("run_log_sync", streaming.run_log_sync, streaming.RUN_LOG_SYNC_SQL),
     ("stream_task_state", streaming.stream_task_state, streaming.STREAM_TASK_STATE_SQL),
     ("stream_prediction_metrics", streaming.stream_prediction_metrics,
