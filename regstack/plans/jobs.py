@@ -10,6 +10,7 @@ default a new folder under the session's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,7 +156,7 @@ def experiment_sweep_job(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def cached_training_job(spark: SparkSession, tables_dir: str, data_hash: str | None = None,
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, threads: int = 8) -> DataFrame:
     """Reuse cached fits by content key; train and append only the misses."""
     out_dir = out_dir or work_dir(spark, "cached-training")
     fc = read_table(spark, tables_dir, "fit_cache")
@@ -173,23 +174,28 @@ def cached_training_job(spark: SparkSession, tables_dir: str, data_hash: str | N
     if misses:
         _, train, test, _ = persisted_split(spark, tables_dir, out_dir)
         n_train, n_test = train.count(), test.count()
+        specs = [(r["cache_key"], r["model"], [(e["key"], e["value"]) for e in r["e"]])
+                 for r in misses]
+        # Misses are independent fits: run them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            results = list(pool.map(lambda sp: sweep.fit_and_score(
+                sp, train, test, KEY, FEATURES, TARGET, n_train, n_test,
+                model_dir=f"{out_dir}/models"), specs))
         new_rows = []
-        for r in misses:
-            entries = [(e["key"], e["value"]) for e in r["e"]]
-            res = sweep.fit_and_score((r["cache_key"], r["model"], entries), train, test, KEY,
-                                      FEATURES, TARGET, n_train, n_test)
+        for (key, model, entries), res in zip(specs, results):
             if res[2] != "success":
-                out.append((r["cache_key"], r["model"], "unknown", None, None))
+                out.append((key, model, "unknown", None, None))
                 continue
-            out.append((r["cache_key"], r["model"], "trained", res[3], res[4]))
-            new_rows.append((r["cache_key"], r["model"], dict(entries), data_hash,
+            out.append((key, model, "trained", res[3], res[4]))
+            new_rows.append((key, model, dict(entries), data_hash,
+                             sweep.model_path_for(f"{out_dir}/models", key),
                              {"r2_score": res[3], "rmse": res[4], "mae": res[5], "mape": res[6],
                               "train_time": res[7]}))
         if new_rows:
             add = spark.createDataFrame(new_rows, (
                 "cache_key STRING, model_name STRING, params MAP<STRING,STRING>, data_hash STRING, "
-                "metrics MAP<STRING,DOUBLE>")).withColumn("model_path", F.lit(None).cast("string")) \
-                .withColumn("cached_at", F.current_timestamp())
+                "model_path STRING, metrics MAP<STRING,DOUBLE>")).withColumn(
+                "cached_at", F.current_timestamp())
             add.write.mode("append").parquet(f"{out_dir}/fit_cache_appended")
     return spark.createDataFrame(out, "cache_key STRING, model_type STRING, source STRING, "
                                       "r2_score DOUBLE, rmse DOUBLE")
