@@ -99,7 +99,7 @@ def fit_model(
         from regstack.operators.knn import ExactKNN
 
         scorer = ExactKNN(train, key, feats, label, p["n_neighbors"], p["weights"], p["p"])
-    else:  # pragma: no cover - resolve_params rejects unknown names
+    else:
         raise ValueError(model)
     if hasattr(scorer, "importances") and scorer.importances is not None:
         info["importances"] = scorer.importances
