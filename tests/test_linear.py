@@ -154,3 +154,21 @@ def test_prediction_is_null_for_missing_features(spark, tiny):
     joined = out.join(bad, KEY)
     assert joined.where(F.col("predicted").isNotNull()).count() == 0
     assert out.count() == t.count()
+
+
+def test_ridge_penalty_leaderboard_matches_numpy(spark, small, train_np):
+    from regstack.plans.flagship import ridge_penalty_leaderboard
+
+    _, _, tr, te = train_np
+    rows = ridge_penalty_leaderboard(spark, small).collect()
+    assert [r["rank"] for r in rows] == list(range(1, 8))
+    r2s = [r["r2"] for r in rows]
+    assert r2s == sorted(r2s, reverse=True)
+    x, y = tr[FEATURES].to_numpy(), tr[TARGET].to_numpy()
+    xt, yt = te[FEATURES].to_numpy(), te[TARGET].to_numpy()
+    for r in rows:
+        w, b = _ols(x, y, r["alpha"])
+        p = xt @ w + b
+        assert abs(r["rmse"] - np.sqrt(np.mean((yt - p) ** 2))) < 1e-8
+        assert abs(r["mae"] - np.mean(np.abs(yt - p))) < 1e-8
+        assert r["n_test"] == len(yt)
