@@ -95,10 +95,12 @@ def simple_forest_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Scheduled job: validate, train a 100-tree forest, score, save the model."""
     out_dir = out_dir or work_dir(spark, "simple-forest")
     t = tracts(spark, tables_dir)
-    prof = prep.profile_dataset(t.where(prep.all_finite([*FEATURES, TARGET])), FEATURES, TARGET)
-    n_rows = t.count()
-    p = prof.first()
-    n_valid = p["n_rows"]
+    valid = prep.all_finite([*FEATURES, TARGET])
+    y = F.when(valid, F.col(TARGET))
+    # Row count and the valid rows' profile in one pass.
+    p = t.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(valid).alias("n_valid"),
+              F.avg(y).alias("target_mean"), F.stddev_samp(y).alias("target_std")).first()
+    n_rows, n_valid = p["n_rows"], p["n_valid"]
     if n_valid == 0:
         raise ValueError("validation failed: no valid rows")
     _, train, test, counts = persisted_split(spark, tables_dir, out_dir)

@@ -61,3 +61,33 @@ def test_model_sweep_records_failures(spark, tiny, tmp_path):
     assert {"ridge_alpha=0.1", "ridge_alpha=1.0"} <= set(swept)
     ranks = sorted(r["rank"] for r in swept.values() if r["status"] == "success")
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_simple_forest_job(spark, tiny, tmp_path):
+    out = str(tmp_path / "forest")
+    row = jobs.simple_forest_job(spark, tiny, out).first()
+    total = spark.read.parquet(f"{tiny}/tracts.parquet").count()
+    assert row["n_rows"] == total and 0 < row["n_valid"] <= total
+    assert row["mae"] <= row["rmse"] and row["r2_score"] > 0.5
+    assert spark.read.parquet(f"{out}/metrics").count() == 1
+    assert os.path.isdir(f"{out}/models/random_forest")
+
+
+def test_train_configured_model(spark, tiny, tmp_path):
+    import pytest
+
+    from regstack.operators.specs import SpecError
+
+    with pytest.raises(SpecError):
+        jobs.train_configured_model(spark, "/nonexistent/folder", model="ridge",
+                                    params={"alpha": "5000"})
+    with pytest.raises(ValueError):
+        jobs.train_configured_model(spark, "/nonexistent/folder", model="ridge", cv_folds=40)
+    out = str(tmp_path / "train")
+    row = jobs.train_configured_model(spark, tiny, model="decision_tree",
+                                      params={"max_depth": 4}, out_dir=out).first()
+    total = spark.read.parquet(f"{tiny}/tracts.parquet").count()
+    assert row["n_train"] + row["n_test"] + row["n_invalid"] == total
+    assert row["mae"] <= row["rmse"] and row["r2_score"] <= 1
+    assert spark.read.parquet(f"{out}/importances").count() == 5
+    assert spark.read.text(f"{out}/run_record").count() == 1
