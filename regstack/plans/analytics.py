@@ -169,7 +169,7 @@ def register_best(spark: SparkSession, tables_dir: str, experiment: str = DEFAUL
     return new
 
 
-def _write_snapshot(spark, df, folder, mode="overwrite"):
+def _write_snapshot(spark, df, folder, mode="errorifexists"):
     if folder is None:
         from regstack.session import work_dir
 

@@ -35,7 +35,7 @@ def normalize_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         kept = out.where(~F.col("rejected"))
         (kept.repartition("path").sortWithinPartitions("path", "line_no")
          .select(F.regexp_replace("path", "[^A-Za-z0-9_.-]", "_").alias("source"), "line")
-         .write.mode("overwrite").partitionBy("source").text(out_dir))
+         .write.mode("errorifexists").partitionBy("source").text(out_dir))
     return out
 
 
@@ -54,10 +54,10 @@ def ingest_landing_files(spark: SparkSession, tables_dir: str, out_dir: str | No
     recs = landing.ingest_records(_files(spark, tables_dir))
     out_dir = out_dir or work_dir(spark, "ingest")
     recs = recs.cache()
-    recs.where(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(f"{out_dir}/good")
-    recs.where(F.col("status") == "bad").select("path", "line_no").write.mode("overwrite").parquet(
+    recs.where(F.col("status") == "ok").drop("status").write.mode("errorifexists").parquet(f"{out_dir}/good")
+    recs.where(F.col("status") == "bad").select("path", "line_no").write.mode("errorifexists").parquet(
         f"{out_dir}/quarantine")
-    recs.groupBy("path", "status").count().write.mode("overwrite").parquet(f"{out_dir}/file_counts")
+    recs.groupBy("path", "status").count().write.mode("errorifexists").parquet(f"{out_dir}/file_counts")
     return recs
 
 
@@ -116,7 +116,7 @@ def write_splits(spark: SparkSession, tables_dir: str, test_size: float = 0.2, s
     obs = Observation("split_sizes")
     t = t.observe(obs, F.count_if(F.col("split") == "train").alias("train"),
                   F.count_if(F.col("split") == "test").alias("test"))
-    t.write.mode("overwrite").partitionBy("split").parquet(out_dir)
+    t.write.mode("errorifexists").partitionBy("split").parquet(out_dir)
     sizes = obs.get
     rows = [(s, int(sizes[s]), len(FEATURES), list(FEATURES)) for s in ("train", "test")]
     return spark.createDataFrame(

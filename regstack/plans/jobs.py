@@ -30,7 +30,7 @@ def persisted_split(spark: SparkSession, tables_dir: str, out_dir: str, test_siz
     """Write valid rows partitioned by split once; return (all, train, test, counts)."""
     t = tracts(spark, tables_dir)
     prepared = prep.prepare(t, KEY, FEATURES, TARGET, test_size, seed)
-    prepared.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/split")
+    prepared.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/split")
     back = spark.read.parquet(f"{out_dir}/split")
     counts = {r["split"]: r["count"] for r in back.groupBy("split").count().collect()}
     train = back.where(F.col("split") == "train").drop("split")
@@ -53,17 +53,17 @@ def train_configured_model(spark: SparkSession, tables_dir: str, model: str = "r
     out_dir = out_dir or work_dir(spark, f"train-{name}")
     t = tracts(spark, tables_dir)
     report = prep.validate_dataset(t, FEATURES, TARGET)
-    report.write.mode("overwrite").parquet(f"{out_dir}/validation")
+    report.write.mode("errorifexists").parquet(f"{out_dir}/validation")
     valid = prep.all_finite([*FEATURES, TARGET])
     labelled = prep.assign_split(t.withColumn("_valid", valid), KEY, test_size, seed)
     labelled = labelled.withColumn("split", F.when(F.col("_valid"), F.col("split")).otherwise("invalid"))
-    labelled.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/split")
+    labelled.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/split")
     back = spark.read.parquet(f"{out_dir}/split")
     counts = {r["split"]: r["count"] for r in back.groupBy("split").count().collect()}
     train = back.where(F.col("split") == "train").drop("split", "_valid")
     test = back.where(F.col("split") == "test").drop("split", "_valid")
     str_params = {k: str(v) for k, v in (params or {}).items()}
-    prep.assign_folds(train.select(KEY), KEY, cv_folds, seed).write.mode("overwrite").parquet(
+    prep.assign_folds(train.select(KEY), KEY, cv_folds, seed).write.mode("errorifexists").parquet(
         f"{out_dir}/folds")
     scores = fold_scores(train, KEY, FEATURES, TARGET, name, str_params, cv_folds, seed)
     r2s = [s[2] for s in scores]
@@ -75,15 +75,15 @@ def train_configured_model(spark: SparkSession, tables_dir: str, model: str = "r
     m = evaluate.score(fitted.transform(test, "_pred"), TARGET, "_pred")
     model_path = model_store.save_model(fitted, f"{out_dir}/models", name)
     if fitted.importances is not None:
-        evaluate.top_importances(spark, FEATURES, fitted.importances).write.mode("overwrite").parquet(
+        evaluate.top_importances(spark, FEATURES, fitted.importances).write.mode("errorifexists").parquet(
             f"{out_dir}/importances")
     record = {"model_type": name, "params": {k: str(v) for k, v in p.items()},
               "metrics": {"r2_score": m["r2"], "rmse": m["rmse"], "mae": m["mae"], "mape": m["mape"],
                           "cv_r2_mean": cv_mean, "cv_r2_std": cv_std,
                           "train_time": fitted.fit_seconds},
               "model_path": model_path}
-    spark.createDataFrame([(json.dumps(record),)], "value STRING").coalesce(1).write.mode(
-        "overwrite").text(f"{out_dir}/run_record")
+    record_df = spark.createDataFrame([(json.dumps(record),)], "value STRING").coalesce(1)
+    record_df.write.text(f"{out_dir}/run_record")
     row = (name, counts.get("train", 0), counts.get("test", 0), counts.get("invalid", 0), cv_mean,
            cv_std, m["r2"], m["rmse"], m["mae"], m["mape"])
     return spark.createDataFrame([row], (
@@ -114,7 +114,7 @@ def simple_forest_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = spark.createDataFrame([row], (
         "n_rows BIGINT, n_valid BIGINT, target_mean DOUBLE, target_std DOUBLE, n_test BIGINT, "
         "r2_score DOUBLE, rmse DOUBLE, mae DOUBLE"))
-    out.write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    out.write.mode("errorifexists").parquet(f"{out_dir}/metrics")
     return out
 
 
@@ -147,13 +147,13 @@ def experiment_sweep_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     res = sweep.with_family_and_rank(res)
     res = res.select("run_name", "model_type", "family", "status", "r2_score", "rmse", "mae", "mape",
                      F.col("fit_seconds").alias("train_time"), "rank")
-    res.write.mode("overwrite").parquet(f"{out_dir}/results")
+    res.write.mode("errorifexists").parquet(f"{out_dir}/results")
     back = spark.read.parquet(f"{out_dir}/results")
     back.agg(F.count(F.lit(1)).alias("total"),
              F.count_if(F.col("status") == "success").alias("successful"),
              F.count_if(F.col("status") == "failed").alias("failed"),
-             F.min(F.when(F.col("rank") == 1, F.col("run_name"))).alias("best_run")).write.mode(
-        "overwrite").parquet(f"{out_dir}/summary")
+             F.min(F.when(F.col("rank") == 1, F.col("run_name"))).alias("best_run")
+             ).write.parquet(f"{out_dir}/summary")
     return back
 
 
@@ -214,7 +214,7 @@ def promote_best_model(spark: SparkSession, tables_dir: str, experiment: str = "
                                 archive_existing)
     out_dir = out_dir or work_dir(spark, "registry-snapshot")
     others = versions.where(F.col("name") != name).select(*registry.VERSION_COLS)
-    others.unionByName(out).write.mode("overwrite").parquet(out_dir)
+    others.unionByName(out).write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir).where(F.col("name") == name)
 
 
@@ -281,7 +281,7 @@ def write_results(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     schema = "run_id STRING, run_name STRING, row_id BIGINT, actual DOUBLE, predicted DOUBLE"
     (preds.select("run_id", "run_name", "row_id", "actual", "predicted")
      .withColumn("run_key", F.col("run_id"))
-     .write.mode("overwrite").option("header", True).option("nullValue", "")
+     .write.mode("errorifexists").option("header", True).option("nullValue", "")
      .option("emptyValue", '""').partitionBy("run_key").csv(out_dir))
     back = (spark.read.schema(schema + ", run_key STRING").option("header", True)
             .option("nullValue", "").option("emptyValue", "").csv(out_dir))
@@ -297,7 +297,7 @@ def json_records(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Monitored runs written as JSON records and read back with the schema."""
     out_dir = out_dir or work_dir(spark, "flow-json")
     t = read_table(spark, tables_dir, "monitor_runs")
-    t.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") \
+    t.write.mode("errorifexists").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") \
         .option("ignoreNullFields", False).json(out_dir)
     return (spark.read.schema(t.schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .json(out_dir))

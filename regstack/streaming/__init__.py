@@ -2,9 +2,9 @@
 
 Each job is a streaming aggregation (Spark keeps the per-key state in its
 state store, checkpointed for restarts) whose updated rows are upserted
-into a versioned Parquet snapshot by ``foreachBatch``.  The sink is keyed
-by batch id, so a batch replayed after a failure overwrites its own version
-instead of counting twice.
+into a versioned Parquet snapshot by ``foreachBatch``.  Every batch writes a
+new version folder and commits it by batch id, so a batch replayed after a
+failure is read once, never counted twice, and nothing is overwritten.
 """
 
 from regstack.streaming.jobs import (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 class SnapshotSink:
     """Versioned Parquet snapshot keyed by ``keys``.
 
-    Batch ``b`` writes ``<folder>/v=<b>`` (previous snapshot minus the
-    batch's keys, plus the batch rows), then appends ``b`` to
-    ``<folder>/_commits``.  A replayed batch rewrites the same version.
+    Batch ``b`` writes a new folder ``<folder>/v=<b>-<uuid>`` (previous
+    snapshot minus the batch's keys, plus the batch rows), then appends
+    ``(b, folder, time)`` to ``<folder>/_commits``.  A batch replayed after a
+    failure writes another folder for the same ``b``; readers take the last
+    commit of the highest batch id, so nothing is counted twice and nothing
+    is overwritten.
     """
 
     def __init__(self, folder: str, keys: Sequence[str]):
@@ -26,20 +30,21 @@ class SnapshotSink:
         except Exception:
             return None
 
-    def latest_version(self, spark: SparkSession, before: int | None = None) -> int | None:
+    def latest_version(self, spark: SparkSession, before: int | None = None) -> str | None:
         c = self._commits(spark)
         if c is None:
             return None
         if before is not None:
             c = c.where(F.col("batch_id") < before)
-        row = c.agg(F.max("batch_id")).first()
+        row = c.orderBy(F.col("batch_id").desc(), F.col("committed_at").desc()).select(
+            "version").first()
         return None if row is None else row[0]
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         v = self.latest_version(spark)
         if v is None:
             return None
-        return spark.read.parquet(f"{self.folder}/v={v}")
+        return spark.read.parquet(f"{self.folder}/{v}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -47,7 +52,7 @@ class SnapshotSink:
         if prev_v is None:
             new = batch
         else:
-            prev = spark.read.parquet(f"{self.folder}/v={prev_v}").alias("p")
+            prev = spark.read.parquet(f"{self.folder}/{prev_v}").alias("p")
             keys = batch.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(self.keys)])
             # Null-safe key match: a group whose key holds nulls is still one group.
             cond = None
@@ -55,6 +60,8 @@ class SnapshotSink:
                 c = F.col(f"p.{k}").eqNullSafe(F.col(f"_k{i}"))
                 cond = c if cond is None else cond & c
             new = prev.join(keys, cond, "left_anti").unionByName(batch)
-        new.write.mode("overwrite").parquet(f"{self.folder}/v={batch_id}")
-        spark.createDataFrame([(int(batch_id),)], "batch_id BIGINT").write.mode("append").parquet(
-            f"{self.folder}/_commits")
+        version = f"v={batch_id}-{uuid.uuid4().hex[:12]}"
+        new.write.parquet(f"{self.folder}/{version}")
+        spark.createDataFrame([(int(batch_id), version)], "batch_id BIGINT, version STRING") \
+            .withColumn("committed_at", F.current_timestamp()) \
+            .write.mode("append").parquet(f"{self.folder}/_commits")
