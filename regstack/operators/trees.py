@@ -26,6 +26,9 @@ from regstack.operators.prep import all_finite
 from regstack.session import cut_lineage
 
 MAX_SUPPORTED_DEPTH = 30
+# Candidate thresholds per feature: forests average many trees, so Spark's
+# default of 32 quantile bins is enough; single trees and boosting use 64.
+FOREST_BINS = 32
 ROWS_PER_TRAINING_PARTITION = 250_000
 VEC = "_features"
 
@@ -157,7 +160,7 @@ def fit_random_forest(train, features, label, params, key, n, model_type="random
             maxDepth=MAX_SUPPORTED_DEPTH, featureSubsetStrategy=strategy,
             subsamplingRate=float(params.get("max_samples", 1.0)),
             bootstrap=bool(params.get("bootstrap", True)),
-            seed=int(params.get("random_state", 42)), maxBins=64, maxMemoryInMB=1024,
+            seed=int(params.get("random_state", 42)), maxBins=FOREST_BINS, maxMemoryInMB=1024,
         )
     else:
         rf = RandomForestRegressor(
@@ -166,7 +169,7 @@ def fit_random_forest(train, features, label, params, key, n, model_type="random
             minInstancesPerNode=int(params.get("min_samples_leaf", 1)),
             featureSubsetStrategy=feature_subset(params.get("max_features"), len(features)),
             bootstrap=bool(params.get("bootstrap", True)),
-            seed=int(params.get("random_state", 42)), maxBins=64, maxMemoryInMB=1024,
+            seed=int(params.get("random_state", 42)), maxBins=FOREST_BINS, maxMemoryInMB=1024,
         )
     m = rf.fit(data)
     return TreeModel(model_type, list(features), [m],
