@@ -30,3 +30,18 @@ def test_top_k_is_limited_before_the_shuffle(spark, tiny, query):
 def test_scans_prune_columns(spark, tiny):
     plan = _plan(analytics.regression_metrics(spark, tiny))
     assert "ReadSchema: struct<run_id:string,actual:double,predicted:double>" in plan
+
+
+def test_rank_within_matches_window_on_a_hot_group(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from regstack.operators.ranking import rank_within
+
+    # Made-up rows: group 'hot' holds a third of them; values repeat.
+    rows = [("hot" if i % 3 == 0 else f"g{i % 7}", float(i % 11), f"r{i:05d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "grp STRING, v DOUBLE, id STRING").repartition(5)
+    order = [F.col("v").desc(), F.col("id")]
+    got = rank_within(df, ["grp"], order).select("id", "rank").collect()
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
+    assert sorted(got) == sorted(want.select("id", "rank").collect())
