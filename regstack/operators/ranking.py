@@ -48,3 +48,33 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     joined = laid.join(offsets, cond).select(
         laid["*"], (offsets["_off"] + laid["_local"]).alias(rank_col))
     return joined.drop("_pid", "_local")
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, key: str,
+                    qs: Sequence[float]) -> DataFrame:
+    """Linearly interpolated quantiles at position q*(n-1) of each group's
+    sorted values, without gathering a group into one task.
+
+    Values are ranked with ``rank_within``; for each quantile only the two
+    rows at the bracketing ranks are joined back (a table of groups x
+    quantiles), so the work per task stays bounded however large a group is.
+    Returns one row per group with ``n`` and columns ``q0, q1, ...``.
+    """
+    base = df.select(F.col(group), F.col(value).alias("_v"), F.col(key).alias("_key"))
+    ranked = rank_within(base, [group], [F.col("_v").asc(), F.col("_key").asc()], "_rank")
+    counts = base.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+    points = F.array(*[
+        F.struct(F.lit(i).alias("qi"), (F.lit(float(q)) * (F.col("n") - 1)).alias("pos"))
+        for i, q in enumerate(qs)])
+    targets = counts.select(group, "n", F.explode(points).alias("t"))
+    targets = targets.select(group, "n", "t.qi", (F.floor("t.pos") + 1).cast("bigint").alias("lo"),
+                             (F.ceil("t.pos") + 1).cast("bigint").alias("hi"),
+                             (F.col("t.pos") - F.floor("t.pos")).alias("frac"))
+    lo = ranked.select(F.col(group).alias("_g1"), F.col("_rank").alias("lo"), F.col("_v").alias("vlo"))
+    hi = ranked.select(F.col(group).alias("_g2"), F.col("_rank").alias("hi"), F.col("_v").alias("vhi"))
+    j = (targets.join(lo, (targets[group].eqNullSafe(lo["_g1"])) & (targets["lo"] == lo["lo"]))
+         .drop(lo["lo"]).drop("_g1"))
+    j = j.join(hi, (j[group].eqNullSafe(hi["_g2"])) & (j["hi"] == hi["hi"])).drop(hi["hi"]).drop("_g2")
+    val = F.col("vlo") + F.col("frac") * (F.col("vhi") - F.col("vlo"))
+    out = j.groupBy(group, "n").pivot("qi", list(range(len(qs)))).agg(F.first(val))
+    return out.select(group, "n", *[F.col(str(i)).alias(f"q{i}") for i in range(len(qs))])

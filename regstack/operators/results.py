@@ -195,13 +195,17 @@ FROM runs GROUP BY experiment
 
 
 def family_distribution(runs: DataFrame) -> DataFrame:
-    """Exact box-plot statistics (linear interpolation at q*(n-1))."""
+    """Exact box-plot statistics (linear interpolation at q*(n-1)).
+
+    Quantiles come from a distributed ranking, so a family holding most of
+    the runs is still spread over many tasks.
+    """
+    from regstack.operators.ranking import exact_quantiles
+
     c = finished_with(runs).withColumn("family", family_of(metric_value("params", "model_type")))
-    q = F.percentile("_v", [0.25, 0.5, 0.75])
-    g = c.groupBy("family").agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("min"),
-                                q.alias("_q"), F.max("_v").alias("max"))
-    return g.select("family", "n", "min", F.col("_q")[0].alias("q1"),
-                    F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max")
+    q = exact_quantiles(c, "family", "_v", "run_id", [0.0, 0.25, 0.5, 0.75, 1.0])
+    return q.select("family", "n", F.col("q0").alias("min"), F.col("q1").alias("q1"),
+                    F.col("q2").alias("median"), F.col("q3").alias("q3"), F.col("q4").alias("max"))
 
 
 FAMILY_DISTRIBUTION_SQL = f"""
