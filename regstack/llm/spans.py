@@ -35,30 +35,48 @@ def later(first_key: np.ndarray, second_key: np.ndarray, doc: np.ndarray, start:
     return out
 
 
-def by_document(doc: np.ndarray, *places: np.ndarray) -> pa.RecordBatch:
-    """One row for each document, with its places packed as 32-bit integers, one or several for each item."""
-    order = np.lexsort((places[0], doc))
-    named, begin = np.unique(doc[order], return_index=True)
-    rows = np.repeat(np.arange(len(named)), np.diff(np.append(begin, len(order))))
-    values = np.stack(places, 1)[order].astype(np.int32)
-    return pa.record_batch({"doc": named, "starts": text.lists(np.repeat(rows, len(places)), len(named), values.ravel())})
-
-
-def covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
-    """Which of ``length`` places lie in a window of ``size`` that begins at one of the starts."""
+def runs(doc: np.ndarray, start: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, begin and end of what the windows cover, joined where they meet."""
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + size)
+    first = np.flatnonzero(new)
+    return doc[first], start[first], start[np.r_[first[1:], len(doc)] - 1] + size if len(doc) else start
+
+
+def by_group(doc: np.ndarray, begin: np.ndarray, end: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Pack spans into one row for each group of documents."""
+    group = doc % groups
+    order = np.argsort(group, kind="stable")
+    full, rows = np.unique(group[order], return_inverse=True)
+    places = np.stack([begin, end], 1)[order].astype(np.int32).ravel()
+    return pa.record_batch({"bucket": full.astype(np.int32), "doc": text.lists(rows, len(full), doc[order]), "start": text.lists(np.repeat(rows, 2), len(full), places)})
+
+
+def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All spans of each document of a group, in one row."""
+    held = [(text.unpacked(b["doc"], np.int64)[0], text.unpacked(b["start"], np.int32)[0].reshape(-1, 2)) for b in batches]
+    doc, places = (np.concatenate(x) for x in zip(*held, strict=True))
+    order = np.argsort(doc, kind="stable")
+    named, rows = np.unique(doc[order], return_inverse=True)
+    yield pa.record_batch({"doc": named, "found": text.lists(np.repeat(rows, 2), len(named), places[order].ravel())})
+
+
+def covered(found: np.ndarray, length: int) -> np.ndarray:
+    """Which of ``length`` places the packed pairs of begin and end cover."""
     edges = np.zeros(length + 1, np.int64)
-    starts = np.unique(starts)
-    starts = starts[starts + size <= length]
-    edges[starts] += 1
-    edges[starts + size] -= 1
+    begin, end = np.minimum(found.reshape(-1, 2), length).T
+    np.add.at(edges, begin, 1)
+    np.add.at(edges, end, -1)
     return np.cumsum(edges[:-1]) > 0
 
 
 def rewrite(docs: DataFrame, removed: DataFrame, fields: str, cut: Callable[[bytes, np.ndarray], tuple]) -> DataFrame:
-    """Apply ``cut(text, starts of removed windows)`` to every text.
+    """Apply ``cut(text, packed pairs of begin and end)`` to every text.
 
-    ``removed`` has rows of ``doc`` and ``starts`` (packed 32-bit integers), any
-    number for a document.  ``cut`` returns the values of ``fields``.
+    ``removed`` has rows as by_group() makes them.  ``cut`` returns the values
+    of ``fields``.
     """
     names = [f.split()[0] for f in fields.split(", ")]
 
@@ -67,13 +85,12 @@ def rewrite(docs: DataFrame, removed: DataFrame, fields: str, cut: Callable[[byt
             rows = []
             for body, found in zip(batch["text"], batch["found"], strict=True):
                 body = body.as_buffer().to_pybytes() if body.is_valid else b""
-                starts = [np.frombuffer(x.as_buffer(), np.int32) for x in found.values] if found.is_valid else []
-                rows.append(cut(body, np.concatenate(starts) if starts else np.zeros(0, np.int32)))
+                rows.append(cut(body, np.frombuffer(found.as_buffer(), np.int32) if found.is_valid else np.zeros(0, np.int32)))
             kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
             columns = {f.split()[0]: pa.array(values, kinds[f.split()[1]]) for f, values in zip(fields.split(", "), zip(*rows), strict=True)}
             yield pa.record_batch({"doc_id": batch["doc_id"]} | columns)
 
-    found = removed.groupBy("doc").agg(F.collect_list("starts").alias("found"))
+    found = removed.groupBy("bucket").applyInArrow(by_document, "doc long, found binary")
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     joined = source.join(found, F.coalesce("doc_id", F.lit(NULL_ID)) == found.doc, "left").select("doc_id", "text", "found")
     return joined.mapInArrow(apply, "doc_id long, " + fields).select("doc_id", *names)

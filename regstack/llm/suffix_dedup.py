@@ -80,7 +80,7 @@ def _sort_suffixes(chunks: dict[str, np.ndarray], size: int) -> tuple[np.ndarray
 
 
 def repeated_strings(docs: DataFrame, size: int = SIZE, bits: int = count_min.BITS) -> DataFrame:
-    """Rows of ``doc`` and ``starts``: packed pairs of begin and end of removable bytes."""
+    """Spans of bytes covered by strings of ``size`` that also start earlier, packed by group of documents."""
     gram = max(1, min(_GRAM, size // 2))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -95,15 +95,12 @@ def repeated_strings(docs: DataFrame, size: int = SIZE, bits: int = count_min.BI
     def whole(chunks: dict[str, np.ndarray]) -> tuple[pa.RecordBatch, dict[str, np.ndarray]]:
         """Settle chunks that repeat from end to end; the others go on."""
         later = spans.later(chunks["hash"], chunks["size"], chunks["doc"], chunks["start"])
-        known = spans.by_document(chunks["doc"][later], chunks["start"][later], chunks["start"][later] + chunks["size"][later])
+        known = spans.by_group(chunks["doc"][later], chunks["start"][later], chunks["start"][later] + chunks["size"][later], buckets)
         return known, _chosen(chunks, np.flatnonzero(~later))
 
     def emit(held: list[dict]) -> Iterator[pa.RecordBatch]:
         known, chunks = whole({k: np.concatenate([h[k] for h in held]) for k in _KINDS})
-        empty = pa.nulls(len(known), pa.binary())
-        yield pa.record_batch({"bucket": (known["doc"].to_numpy() % buckets).astype(np.int32)} | dict.fromkeys(_KINDS, empty) | {
-            "doc": pa.array([text.packed(x) for x in known["doc"].to_numpy()], pa.binary()), "start": known["starts"],
-        })
+        yield pa.record_batch({"bucket": known["bucket"]} | dict.fromkeys(_KINDS, pa.nulls(len(known), pa.binary())) | {"doc": known["doc"], "start": known["start"]})
         bucket = (text.mix(chunks["anchor"]) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         chunks = _chosen(chunks, order)
@@ -127,7 +124,7 @@ def repeated_strings(docs: DataFrame, size: int = SIZE, bits: int = count_min.BI
         for batch in batches:
             known = batch.filter(batch["anchor"].is_null())
             if len(known):
-                yield pa.record_batch({"doc": text.unpacked(known["doc"], np.int64)[0], "starts": known["start"]})
+                yield known.select(["bucket", "doc", "start"])
             rest = batch.filter(batch["anchor"].is_valid())
             held.append({k: text.unpacked(rest[k], kind)[0] for k, kind in _KINDS.items()})
         known, chunks = whole({k: np.concatenate([h[k] for h in held]) for k in _KINDS})
@@ -141,11 +138,11 @@ def repeated_strings(docs: DataFrame, size: int = SIZE, bits: int = count_min.BI
         while at < len(rows):
             to = int(np.searchsorted(total, total[at] + _SORTED_AT_ONCE, "right"))
             to = int(np.searchsorted(anchor, anchor[max(to - 1, at)], "right"))
-            yield spans.by_document(*_sort_suffixes(_chosen(chunks, rows[at:to]), size))
+            yield spans.by_group(*_sort_suffixes(_chosen(chunks, rows[at:to]), size), buckets)
             at = to
 
     schema = "bucket int, " + ", ".join(f"{k} binary" for k in _KINDS)
-    return docs.mapInArrow(candidates, schema).groupBy("bucket").applyInArrow(resolve, "doc long, starts binary")
+    return docs.mapInArrow(candidates, schema).groupBy("bucket").applyInArrow(resolve, "bucket int, doc binary, start binary")
 
 
 def remove_repeated_strings(docs: DataFrame, size: int = SIZE, bits: int = count_min.BITS) -> DataFrame:
@@ -168,11 +165,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = SIZE, bits: int = count
     def cut(body: bytes, found: np.ndarray) -> tuple:
         if not len(found):
             return len(body), 0, 0, body
-        edges = np.zeros(len(body) + 1, np.int64)
-        begin, end = np.minimum(found.reshape(-1, 2), len(body)).T
-        np.add.at(edges, begin, 1)
-        np.add.at(edges, end, -1)
-        gone = np.cumsum(edges[:-1]) > 0
+        gone = spans.covered(found, len(body))
         return len(body), int(gone.sum()), int(np.count_nonzero(np.diff(gone.view(np.int8), prepend=0) == 1)), np.frombuffer(body, np.uint8)[~gone].tobytes()
 
     return spans.rewrite(docs, repeated_strings(docs, size, bits), "n_bytes long, n_removed long, n_spans long, kept binary", cut)

@@ -26,11 +26,7 @@ _FLUSH = 3_000_000
 
 
 def repeated_windows(docs: DataFrame, size: int = WINDOW, bits: int = count_min.BITS) -> DataFrame:
-    """Rows of ``doc`` and ``starts``: the windows of ``size`` words that also start earlier.
-
-    ``starts`` packs word numbers as 32-bit integers.  A document may have
-    several rows.
-    """
+    """Spans of words covered by windows of ``size`` that also start earlier, packed by group of documents."""
     gram = max(1, min(_GRAM, size // 2))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
@@ -46,15 +42,13 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW, bits: int = count_min.
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def emit(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-        a, b, doc, start = map(np.concatenate, zip(*held, strict=True))
+        anchor, a, b, doc, start = map(np.concatenate, zip(*held, strict=True))
         later = spans.later(a, b, doc, start)
-        known = spans.by_document(doc[later], start[later])
-        yield pa.record_batch({
-            "bucket": (known["doc"].to_numpy() % buckets).astype(np.int32), "a": pa.nulls(len(known), pa.binary()), "b": pa.nulls(len(known), pa.binary()),
-            "doc": pa.array([text.packed(x) for x in known["doc"].to_numpy()], pa.binary()), "start": known["starts"],
-        })
-        a, b, doc, start = (x[~later] for x in (a, b, doc, start))
-        bucket = (a % np.uint64(buckets)).astype(np.int32)
+        known = spans.by_group(*spans.runs(doc[later], start[later], size), buckets)
+        none = pa.nulls(len(known), pa.binary())
+        yield pa.record_batch({"bucket": known["bucket"], "a": none, "b": none, "doc": known["doc"], "start": known["start"]})
+        anchor, a, b, doc, start = (x[~later] for x in (anchor, a, b, doc, start))
+        bucket = (text.mix(anchor) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         rows = bucket[order]
         columns = {"a": a, "b": b, "doc": doc, "start": start.astype(np.int32)}
@@ -71,7 +65,7 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW, bits: int = count_min.
             if not len(at):
                 continue
             doc = text.owners(words.first)[at]
-            held.append((text.rolling(words.hash, size)[at], text.rolling(words.hash, size, _SECOND)[at], spans.ids(batch)[doc], at - words.first[doc]))
+            held.append((anchors[at], text.rolling(words.hash, size)[at], text.rolling(words.hash, size, _SECOND)[at], spans.ids(batch)[doc], at - words.first[doc]))
             count += len(at)
             if count >= _FLUSH:
                 yield from emit(held)
@@ -84,14 +78,14 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW, bits: int = count_min.
         for batch in batches:
             known = batch.filter(batch["a"].is_null())
             if len(known):
-                yield pa.record_batch({"doc": text.unpacked(known["doc"], np.int64)[0], "starts": known["start"]})
+                yield known.select(["bucket", "doc", "start"])
             rest = batch.filter(batch["a"].is_valid())
             held.append([text.unpacked(rest[k], kind)[0] for k, kind in (("a", np.uint64), ("b", np.uint64), ("doc", np.int64), ("start", np.int32))])
         a, b, doc, start = map(np.concatenate, zip(*held, strict=True))
         later = spans.later(a, b, doc, start)
-        yield spans.by_document(doc[later], start[later])
+        yield spans.by_group(*spans.runs(doc[later], start[later], size), buckets)
 
-    return docs.mapInArrow(candidates, "bucket int, a binary, b binary, doc binary, start binary").groupBy("bucket").applyInArrow(resolve, "doc long, starts binary")
+    return docs.mapInArrow(candidates, "bucket int, a binary, b binary, doc binary, start binary").groupBy("bucket").applyInArrow(resolve, "bucket int, doc binary, start binary")
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, bits: int = count_min.BITS) -> DataFrame:
@@ -108,11 +102,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, bits: int = co
     are ignored.
     """
 
-    def cut(body: bytes, starts: np.ndarray) -> tuple:
+    def cut(body: bytes, found: np.ndarray) -> tuple:
         words = body.split()
-        if not len(starts):
+        if not len(found):
             return len(words), 0, b" ".join(words)
-        gone = spans.covered(starts, size, len(words))
+        gone = spans.covered(found, len(words))
         return len(words), int(gone.sum()), b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g])
 
     out = spans.rewrite(docs, repeated_windows(docs, size, bits), "n_words long, n_removed long, kept binary", cut)
