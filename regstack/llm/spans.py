@@ -7,10 +7,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import DataType, StructType
 
 from regstack.llm import text
 
 NULL_ID = -(1 << 63)
+KINDS = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
 
 
 def ids(batch: pa.RecordBatch) -> np.ndarray:
@@ -72,25 +74,24 @@ def covered(found: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def rewrite(docs: DataFrame, removed: DataFrame, fields: str, cut: Callable[[bytes, np.ndarray], tuple]) -> DataFrame:
+def rewrite(docs: DataFrame, removed: DataFrame, keep: list[str], fields: str, cut: Callable[[bytes, np.ndarray], tuple]) -> DataFrame:
     """Apply ``cut(text, packed pairs of begin and end)`` to every text.
 
-    ``removed`` has rows as by_group() makes them.  ``cut`` returns the values
-    of ``fields``.
+    ``removed`` has rows as by_group() makes them.  Returns ``row`` (the columns
+    in ``keep``) and ``fields``, whose values ``cut`` returns.
     """
-    names = [f.split()[0] for f in fields.split(", ")]
-
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text.slices(batches):
             rows = []
             for body, found in zip(batch["text"], batch["found"], strict=True):
                 body = body.as_buffer().to_pybytes() if body.is_valid else b""
                 rows.append(cut(body, np.frombuffer(found.as_buffer(), np.int32) if found.is_valid else np.zeros(0, np.int32)))
-            kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
-            columns = {f.split()[0]: pa.array(values, kinds[f.split()[1]]) for f, values in zip(fields.split(", "), zip(*rows), strict=True)}
-            yield pa.record_batch({"doc_id": batch["doc_id"]} | columns)
+            names = schema.fieldNames()[1:]
+            types = [KINDS[f.dataType.typeName()] for f in schema.fields[1:]]
+            yield pa.record_batch({"row": batch["row"]} | {n: pa.array(v, t) for n, v, t in zip(names, zip(*rows), types, strict=True)})
 
     found = removed.groupBy("bucket").applyInArrow(by_document, "doc long, found binary")
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    joined = source.join(found, F.coalesce("doc_id", F.lit(NULL_ID)) == found.doc, "left").select("doc_id", "text", "found")
-    return joined.mapInArrow(apply, "doc_id long, " + fields).select("doc_id", *names)
+    source = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("key"), F.col("text").cast("binary").alias("text"))
+    schema = StructType([source.schema["row"], *DataType.fromDDL(fields).fields])
+    joined = source.join(found, F.col("key") == F.col("doc"), "left").select("row", "text", "found")
+    return joined.mapInArrow(apply, schema)

@@ -168,7 +168,8 @@ def remove_repeated_strings(docs: DataFrame, size: int = SIZE, bits: int = count
         gone = spans.covered(found, len(body))
         return len(body), int(gone.sum()), int(np.count_nonzero(np.diff(gone.view(np.int8), prepend=0) == 1)), np.frombuffer(body, np.uint8)[~gone].tobytes()
 
-    return spans.rewrite(docs, repeated_strings(docs, size, bits), "n_bytes long, n_removed long, n_spans long, kept binary", cut)
+    out = spans.rewrite(docs, repeated_strings(docs, size, bits), ["doc_id"], "n_bytes long, n_removed long, n_spans long, kept binary", cut)
+    return out.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def string_dedup_digest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,3 +174,8 @@ def lists(rows: np.ndarray, size: int, values: np.ndarray) -> pa.Array:
     """Binary column with the packed values of each of ``size`` rows; ``rows`` is sorted."""
     offsets = np.searchsorted(rows, np.arange(size + 1)) * values.dtype.itemsize
     return pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(packed(values))])
+
+
+def per_text(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many flags are set in each text; ``first`` has where each text begins, and the end."""
+    return np.diff(np.r_[0, np.cumsum(flags)][first])

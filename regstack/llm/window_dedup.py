@@ -109,8 +109,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, bits: int = co
         gone = spans.covered(found, len(words))
         return len(words), int(gone.sum()), b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g])
 
-    out = spans.rewrite(docs, repeated_windows(docs, size, bits), "n_words long, n_removed long, kept binary", cut)
-    return out.withColumn("kept", F.col("kept").cast("string"))
+    out = spans.rewrite(docs, repeated_windows(docs, size, bits), ["doc_id"], "n_words long, n_removed long, kept binary", cut)
+    return out.select("row.doc_id", "n_words", "n_removed", F.col("kept").cast("string").alias("kept"))
 
 
 def passage_dedup_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
