@@ -18,7 +18,8 @@ def components(edges: DataFrame) -> DataFrame:
     ``edges`` has columns ``u`` and ``v``.  Roots themselves, and nodes without an
     edge to another, have no row.  Each round joins every node's neighbours to the
     smallest of them, first for larger neighbours, then for smaller ones, until
-    only stars are left; no node's neighbours are gathered in one place.
+    only stars are left.  What is joined is written first, so that both sides have
+    an exchange of their own and Spark can split a node with many neighbours.
     """
     edges = cut_lineage(_pointed(edges))
     seen = None
@@ -28,8 +29,9 @@ def components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
         seen = state
         both = edges.union(edges.select("v", "u")).toDF("u", "v")
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        least = cut_lineage(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
         edges = _pointed(both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
-        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        edges = cut_lineage(edges)
+        least = cut_lineage(edges.groupBy("u").agg(F.min("v").alias("m")))
         small = edges.join(least, "u")
         edges = cut_lineage(_pointed(small.select(F.col("v").alias("u"), F.col("m").alias("v")).union(least)))

@@ -83,7 +83,7 @@ def shared_lines(docs: DataFrame) -> DataFrame:
     rows = cut_lineage(rows.distinct())
 
     once = rows.select("doc", F.explode("lines").alias("line")).groupBy("doc", "line").count().filter("count = 1")
-    first = once.groupBy("line").agg(F.min("doc").alias("earlier"), F.count("*").alias("n")).filter("n > 1")
+    first = cut_lineage(once.groupBy("line").agg(F.min("doc").alias("earlier"), F.count("*").alias("n")).filter("n > 1"))  # its own exchange lets Spark split a common line
     pairs = once.join(first, "line").filter("doc > earlier").select("doc", "earlier").distinct()
     earlier = rows.select(F.col("doc").alias("earlier"), F.col("lines").alias("earlier_lines"))
     pairs = pairs.join(earlier, "earlier").join(rows, "doc")
