@@ -248,7 +248,7 @@ def fit_huber(
     alpha: float = 1e-4,
     max_iter: int = 100,
     fit_intercept: bool = True,
-    tol: float = 1e-6,
+    tol: float = 1e-10,
 ) -> LinearFit:
     """Huber regression with a jointly estimated scale (MLlib, L-BFGS).
 
@@ -277,7 +277,7 @@ def fit_huber(
         elasticNetParam=0.0,
         standardization=False,
         fitIntercept=fit_intercept,
-        maxIter=max(int(max_iter), 100),
+        maxIter=max(int(max_iter), 1000),
         tol=tol,
     )
     model = lr.fit(vec)

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regstack.session import cut_lineage
+
 
 def top_k_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                  rank_col: str = "rank") -> DataFrame:
@@ -36,6 +38,9 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     gcols = [F.col(g) for g in group]
     laid = df.repartitionByRange(parts, *gcols, *order).withColumn("_pid", F.spark_partition_id())
+    # Written once: a second range layout may draw other boundaries, and counts and
+    # local positions must come from the same one.
+    laid = cut_lineage(laid)
     # Each (partition, group) slice is at most one range partition of rows.
     local = Window.partitionBy("_pid", *group).orderBy(*order)
     laid = laid.withColumn("_local", F.row_number().over(local))

@@ -351,7 +351,8 @@ def search_runs(
     if experiment is not None:
         cond = cond & (F.col("experiment") == experiment)
     for name, op, val in metric_filters:
-        cond = cond & F.coalesce(_compare(metric_value("metrics", name), op, float(val)), F.lit(False))
+        # NaN sorts above every number and would pass any lower bound.
+        cond = cond & F.coalesce(_compare(nan_to_null(metric_value("metrics", name)), op, float(val)), F.lit(False))
     for name, op, val in param_filters:
         cond = cond & F.coalesce(_compare(metric_value("params", name), op, str(val)), F.lit(False))
     for name, op, val in tag_filters:
@@ -378,6 +379,7 @@ SELECT rank, run_id, run_name, status, sort_value FROM (
          CASE WHEN isnan(metrics['r2_score']) THEN NULL ELSE metrics['r2_score'] END AS sort_value
   FROM runs
   WHERE experiment = 'price_model_sweep' AND metrics['r2_score'] >= 0.8
+    AND NOT isnan(metrics['r2_score'])
     AND params['model_type'] = 'ridge'
 ) WHERE rank <= 100
 """

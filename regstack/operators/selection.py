@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -110,8 +109,3 @@ def grid_search_linear(
             for a, mean, std, _ in results]
     return spark.createDataFrame(
         rows, "alpha DOUBLE, cv_r2_mean DOUBLE, cv_r2_std DOUBLE, chosen BOOLEAN, test_r2 DOUBLE")
-
-
-def mean_or_none(vals):
-    vals = [v for v in vals if v is not None and not math.isnan(v)]
-    return float(np.mean(vals)) if vals else None

@@ -108,7 +108,7 @@ def _convert(model: str, key: str, value, default):
             return None
         raise SpecError(f"{model}: parameter {key!r} has no value")
     if not isinstance(value, str):
-        return value
+        return None if value == 0 and key == "max_depth" and model in OPTIONAL_DEPTH else value
     text = value.strip()
     low = text.lower()
     if key == "max_depth" and model in OPTIONAL_DEPTH and low in ("none", "null", "0"):

@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
-    GBTRegressor,
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
@@ -26,9 +25,10 @@ from regstack.operators.prep import all_finite
 from regstack.session import cut_lineage
 
 MAX_SUPPORTED_DEPTH = 30
-# Candidate thresholds per feature: forests average many trees, so Spark's
-# default of 32 quantile bins is enough; single trees and boosting use 64.
-FOREST_BINS = 32
+# Candidate thresholds per feature (quantile bins) of every tree model.
+BINS = 64
+# Quantiles of losses come from sketches with a rank error of 1 / this.
+QUANTILE_ACCURACY = 100_000
 ROWS_PER_TRAINING_PARTITION = 250_000
 VEC = "_features"
 
@@ -92,6 +92,11 @@ class TreeModel:
             return len(m.trees) if hasattr(m, "trees") else 1
         return len(self.members)
 
+    def first_members(self, n: int) -> TreeModel:
+        """The model that a fit of only ``n`` boosting rounds would have given."""
+        return TreeModel(self.model_type, self.features, self.members[:n], self.weights[:n],
+                         self.init, self.combine)
+
     def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         ok = all_finite(self.features)
         data = assemble(df, self.features)
@@ -143,7 +148,7 @@ def fit_decision_tree(train: DataFrame, features, label: str, params: dict, key:
     data = assemble(training_layout(train, key, n, spread=True), features)
     dt = DecisionTreeRegressor(
         featuresCol=VEC, labelCol=label, maxDepth=depth, minInstancesPerNode=leaf,
-        maxBins=64, seed=int(params.get("random_state", 42)),
+        maxBins=BINS, seed=int(params.get("random_state", 42)),
     )
     m = dt.fit(data)
     return TreeModel("decision_tree", list(features), [m],
@@ -160,7 +165,7 @@ def fit_random_forest(train, features, label, params, key, n, model_type="random
             maxDepth=MAX_SUPPORTED_DEPTH, featureSubsetStrategy=strategy,
             subsamplingRate=float(params.get("max_samples", 1.0)),
             bootstrap=bool(params.get("bootstrap", True)),
-            seed=int(params.get("random_state", 42)), maxBins=FOREST_BINS, maxMemoryInMB=1024,
+            seed=int(params.get("random_state", 42)), maxBins=BINS, maxMemoryInMB=1024,
         )
     else:
         rf = RandomForestRegressor(
@@ -169,7 +174,7 @@ def fit_random_forest(train, features, label, params, key, n, model_type="random
             minInstancesPerNode=int(params.get("min_samples_leaf", 1)),
             featureSubsetStrategy=feature_subset(params.get("max_features"), len(features)),
             bootstrap=bool(params.get("bootstrap", True)),
-            seed=int(params.get("random_state", 42)), maxBins=FOREST_BINS, maxMemoryInMB=1024,
+            seed=int(params.get("random_state", 42)), maxBins=BINS, maxMemoryInMB=1024,
         )
     m = rf.fit(data)
     return TreeModel(model_type, list(features), [m],
@@ -179,10 +184,8 @@ def fit_random_forest(train, features, label, params, key, n, model_type="random
 def fit_gradient_boosting(train, features, label, params, key, n) -> TreeModel:
     """Stagewise boosting from a constant start.
 
-    Squared and absolute loss use MLlib's GBT on the label minus the start
-    value (MLlib fits twice the residual under squared loss, so its step is
-    halved).  Huber and quantile loss run our own loop of MLlib trees fitted
-    to the loss gradient, each shrunk by the learning rate.
+    Every round fits an MLlib tree to the gradient of the loss and adds it,
+    shrunk by the learning rate, the first tree included.
     """
     loss = params.get("loss", "squared_error")
     lr = float(params["learning_rate"])
@@ -191,31 +194,14 @@ def fit_gradient_boosting(train, features, label, params, key, n) -> TreeModel:
     seed = int(params.get("random_state", 42))
     sub = float(params.get("subsample", 1.0))
     laid = training_layout(train, key, n)
-    if loss in ("squared_error", "absolute_error"):
-        if loss == "squared_error":
-            init = float(laid.agg(F.avg(label)).first()[0])
-        else:
-            init = float(laid.agg(F.percentile(label, 0.5)).first()[0])
-        data = assemble(laid.withColumn("_z", F.col(label) - F.lit(init)), features)
-        gbt = GBTRegressor(
-            featuresCol=VEC, labelCol="_z", maxIter=rounds,
-            stepSize=lr / 2 if loss == "squared_error" else lr,
-            maxDepth=depth, lossType="squared" if loss == "squared_error" else "absolute",
-            subsamplingRate=sub, seed=seed, maxBins=64,
-            minInstancesPerNode=int(params.get("min_samples_leaf", 1)),
-        )
-        m = gbt.fit(data)
-        return TreeModel("gradient_boosting", list(features), [m], init=init,
-                         importances=list(m.featureImportances.toArray()))
     return _boost_loop(laid, features, label, loss, lr, rounds, depth, seed,
-                       float(params.get("alpha", 0.9)), sub)
+                       float(params.get("alpha", 0.9)), sub, int(params.get("min_samples_leaf", 1)))
 
 
-def _boost_loop(laid, features, label, loss, lr, rounds, depth, seed, alpha, sub) -> TreeModel:
-    if loss == "quantile":
-        init = float(laid.agg(F.percentile(label, alpha)).first()[0])
-    else:
-        init = float(laid.agg(F.percentile(label, 0.5)).first()[0])
+def _boost_loop(laid, features, label, loss, lr, rounds, depth, seed, alpha, sub, leaf) -> TreeModel:
+    start = F.avg(label) if loss == "squared_error" else F.percentile_approx(
+        label, alpha if loss == "quantile" else 0.5, QUANTILE_ACCURACY)
+    init = float(laid.agg(start).first()[0])
     data = assemble(laid, features).select(VEC, label).withColumn("_f", F.lit(init))
     data = cut_lineage(data)
     members, weights = [], []
@@ -223,12 +209,16 @@ def _boost_loop(laid, features, label, loss, lr, rounds, depth, seed, alpha, sub
         r = F.col(label) - F.col("_f")
         if loss == "quantile":
             grad = F.when(r > 0, F.lit(alpha)).otherwise(F.lit(alpha - 1.0))
+        elif loss == "squared_error":
+            grad = r
+        elif loss == "absolute_error":
+            grad = F.signum(r)
         else:
-            delta = data.agg(F.percentile(F.abs(r), alpha)).first()[0] or 0.0
+            delta = data.agg(F.percentile_approx(F.abs(r), alpha, QUANTILE_ACCURACY)).first()[0] or 0.0
             grad = F.when(F.abs(r) <= delta, r).otherwise(F.lit(delta) * F.signum(r))
         step = data.withColumn("_g", grad)
         dt = DecisionTreeRegressor(featuresCol=VEC, labelCol="_g", maxDepth=depth,
-                                   seed=seed + t, maxBins=64)
+                                   seed=seed + t, maxBins=BINS, minInstancesPerNode=leaf)
         fit_rows = step.sample(False, sub, seed + t) if sub < 1.0 else step
         m = dt.fit(fit_rows)
         members.append(m)
@@ -236,7 +226,9 @@ def _boost_loop(laid, features, label, loss, lr, rounds, depth, seed, alpha, sub
         data = m.setPredictionCol("_p").transform(data).withColumn(
             "_f", F.col("_f") + F.lit(lr) * F.col("_p")).drop("_p")
         data = cut_lineage(data) if (t + 1) % 10 == 0 else data.cache()
-    return TreeModel("gradient_boosting", list(features), members, weights, init, "sum")
+    total = sum(m.featureImportances.toArray() for m in members)
+    return TreeModel("gradient_boosting", list(features), members, weights, init, "sum",
+                     importances=list(total / (total.sum() or 1.0)))
 
 
 def fit_adaboost(train, features, label, params, key, n) -> TreeModel:
@@ -257,7 +249,7 @@ def fit_adaboost(train, features, label, params, key, n) -> TreeModel:
     prev = None
     for t in range(rounds):
         dt = DecisionTreeRegressor(featuresCol=VEC, labelCol=label, weightCol="_w",
-                                   maxDepth=3, seed=seed + t, maxBins=64)
+                                   maxDepth=3, seed=seed + t, maxBins=BINS)
         m = dt.fit(data)
         if prev is not None:
             prev.unpersist()
@@ -296,4 +288,6 @@ def fit_adaboost(train, features, label, params, key, n) -> TreeModel:
             F.lit(beta), (F.lit(1.0) - lcol) * F.lit(lr))).alias("_w"))
         prev = data
         data = cut_lineage(nxt) if (t + 1) % 10 == 0 else nxt.cache()
-    return TreeModel("adaboost", list(features), members, weights, 0.0, "median")
+    total = sum(w * m.featureImportances.toArray() for m, w in zip(members, weights))
+    return TreeModel("adaboost", list(features), members, weights, 0.0, "median",
+                     importances=list(total / (total.sum() or 1.0)))

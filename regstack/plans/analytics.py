@@ -72,9 +72,19 @@ def normalize_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.normalize_results(_runs(spark, tables_dir))
 
 
-def experiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report numbers per experiment: summary, best/worst, best per family."""
-    return results.experiment_report(_runs(spark, tables_dir))
+def experiment_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report numbers per experiment: summary, best/worst, best per family.
+
+    Also writes them, with the leaderboard and the best runs of each family, as
+    tables under ``out_dir``.
+    """
+    from regstack.session import work_dir
+
+    out_dir = out_dir or work_dir(spark, "experiment-report")
+    leaderboard(spark, tables_dir).write.parquet(f"{out_dir}/leaderboard")
+    best_per_family(spark, tables_dir).write.parquet(f"{out_dir}/best_per_family")
+    results.experiment_report(_runs(spark, tables_dir)).write.parquet(f"{out_dir}/summary")
+    return spark.read.parquet(f"{out_dir}/summary")
 
 
 def runs_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,7 +205,8 @@ def transition_stage(spark: SparkSession, tables_dir: str, name: str | None = No
             raise LookupError("model_versions is empty")
         name, version = picked
     out = registry.transition_stage(versions, name, version, stage, archive_existing)
-    _write_snapshot(spark, out, registry_dir)
+    others = versions.where(F.col("name") != name)
+    _write_snapshot(spark, others.unionByName(out.withColumn("name", F.lit(name)), True), registry_dir)
     return out.select("version", "current_stage", "run_id")
 
 

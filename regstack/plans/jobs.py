@@ -282,7 +282,8 @@ def write_results(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     (preds.select("run_id", "run_name", "row_id", "actual", "predicted")
      .withColumn("run_key", F.col("run_id"))
      .write.mode("errorifexists").option("header", True).option("nullValue", "")
-     .option("emptyValue", '""').partitionBy("run_key").csv(out_dir))
+     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).partitionBy("run_key").csv(out_dir))
     back = (spark.read.schema(schema + ", run_key STRING").option("header", True)
             .option("nullValue", "").option("emptyValue", "").csv(out_dir))
     return back.select("run_id", "run_name", "row_id", "actual", "predicted")

@@ -148,6 +148,8 @@ def feature_importance_top(spark: SparkSession, tables_dir: str, model: str = "r
 def batch_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares fitted on training rows, applied to every tract row."""
     _, train, _ = split_tracts(spark, tables_dir)
+    if train.isEmpty():
+        return tracts(spark, tables_dir).select(KEY, F.lit(None).cast("double").alias("predicted"))
     fit = linear.fit_linear(train, FEATURES, TARGET, "linear_regression")
     from regstack.operators.models import LinearScorer
 

@@ -148,7 +148,7 @@ def normalize_csv(files: DataFrame) -> DataFrame:
     Files whose first line has no comma pass through unchanged.  A line with
     an empty field (adjacent commas, or a comma at either end) is rejected.
     """
-    t = files.select("path", split_lines(text_of(F.col("content"))).alias("lines"))
+    t = files.select("path", split_lines(F.decode("content", "UTF-8")).alias("lines"))
     t = t.select("path", "lines", F.coalesce(F.try_element_at("lines", F.lit(1)).contains(","), F.lit(False))
                  .alias("is_csv"))
     rows = t.select("path", "is_csv", F.posexplode("lines").alias("pos", "line"))
@@ -166,7 +166,7 @@ WITH f AS (
   SELECT path, CASE WHEN t = '' THEN []::VARCHAR[]
                ELSE list_transform(string_split(regexp_replace(t, '\n\z', ''), chr(10)),
                                    lambda x: regexp_replace(x, '\r\z', '')) END AS ls
-  FROM (SELECT path, regexp_replace(decode(content), '^\x{FEFF}', '') AS t FROM landing_files)
+  FROM (SELECT path, decode(content) AS t FROM landing_files)
 ), r AS (
   SELECT path, coalesce(contains(ls[1], ','), false) AS is_csv,
          generate_subscripts(ls, 1) AS line_no, unnest(ls) AS line FROM f

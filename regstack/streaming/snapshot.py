@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,9 @@ class SnapshotSink:
     def _commits(self, spark: SparkSession):
         try:
             return spark.read.parquet(f"{self.folder}/_commits")
-        except Exception:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def latest_version(self, spark: SparkSession, before: int | None = None) -> str | None:
