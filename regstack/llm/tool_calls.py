@@ -49,17 +49,18 @@ def _parsed(body: str | None) -> tuple[Any, bool]:
 
 def _levels(calls: DataFrame) -> DataFrame:
     """The step at which each call can run: one after the last call that it needs; none in a circle."""
-    needs = calls.select("call_id", F.explode(F.array_distinct("needs")).alias("needed")).join(calls.select(F.col("call_id").alias("needed")).distinct(), "needed").distinct()
-    needs = cut_lineage(needs)
-    done = cut_lineage(calls.select("call_id").distinct().join(needs, "call_id", "left_anti").withColumn("level", F.lit(0)))
-    fresh, level = done, 0
-    while fresh.limit(1).count():
-        level += 1
-        blocked = needs.join(done.select(F.col("call_id").alias("needed")), "needed", "left_anti").select("call_id")
-        ready = needs.select("call_id").distinct().join(blocked, "call_id", "left_anti").join(done, "call_id", "left_anti")
-        fresh = cut_lineage(ready.withColumn("level", F.lit(level)))
-        done = done.union(fresh)
-    return done
+    ids = calls.select("call_id").distinct()
+    needs = calls.select("call_id", F.explode(F.array_distinct("needs")).alias("needed")).distinct()
+    needs = cut_lineage(needs.join(ids.withColumnRenamed("call_id", "needed").hint("merge"), "needed"))
+    first = cut_lineage(ids.join(needs.hint("merge"), "call_id", "left_anti").withColumn("level", F.lit(0)))
+    levels, count = first, first.count()
+    while True:
+        before = needs.join(levels.withColumnRenamed("call_id", "needed").hint("merge"), "needed", "left")
+        ready = before.groupBy("call_id").agg((F.max("level") + 1).alias("level"), F.bool_and(F.col("level").isNotNull()).alias("whole"))
+        levels = cut_lineage(first.union(ready.filter("whole").drop("whole")))
+        known, count = count, levels.count()
+        if known == count:
+            return levels
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     calls = calls.select("conv_id", "call_id", "tool", "arguments", F.coalesce("needs", F.array().cast("array<string>")).alias("needs"))
     answers = results.filter("call_id IS NOT NULL").groupBy("call_id").agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
     known = tools.groupBy("tool").agg(F.min("schema").alias("schema"))
-    linked = calls.join(answers.hint("shuffle_hash"), "call_id", "left").join(known, "tool", "left").join(_levels(calls.filter("call_id IS NOT NULL")), "call_id", "left")
+    linked = calls.join(answers.hint("shuffle_hash"), "call_id", "left").join(known, "tool", "left").join(_levels(calls.filter("call_id IS NOT NULL")).hint("merge"), "call_id", "left")
     linked = linked.withColumn("level", F.when(F.col("call_id").isNull(), 0).otherwise(F.col("level")))
 
     def serialise(batch: pa.RecordBatch) -> dict:
