@@ -6,7 +6,7 @@ import json
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from regstack.llm.annotate import annotate
 from regstack.session import cut_lineage
@@ -47,20 +47,43 @@ def _parsed(body: str | None) -> tuple[Any, bool]:
         return body, False
 
 
+def _chain_ends(links: DataFrame) -> DataFrame:
+    """Follow calls that need just one other, down to a call that needs none or several.
+
+    Every round doubles the steps taken, so a chain of n calls takes log2(n) rounds.
+    Calls of a circle never arrive: the search ends once no more calls do.
+    """
+    moving = None
+    while True:
+        onward = links.select(F.col("call_id").alias("needed"), F.col("needed").alias("next"), F.col("steps").alias("more"))
+        joined = links.select("call_id", "needed", "steps").join(onward.hint("merge"), "needed", "left")
+        links = cut_lineage(joined.select("call_id", F.coalesce("next", "needed").alias("needed"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), F.col("next").isNotNull().alias("moved")))
+        before, moving = moving, links.filter("moved").count()
+        if moving in (0, before):
+            return links.drop("moved")
+
+
 def _levels(calls: DataFrame) -> DataFrame:
     """The step at which each call can run: one after the last call that it needs; none in a circle."""
     ids = calls.select("call_id").distinct()
     needs = calls.select("call_id", F.explode(F.array_distinct("needs")).alias("needed")).distinct()
-    needs = cut_lineage(needs.join(ids.withColumnRenamed("call_id", "needed").hint("merge"), "needed"))
-    first = cut_lineage(ids.join(needs.hint("merge"), "call_id", "left_anti").withColumn("level", F.lit(0)))
+    needs = needs.join(ids.withColumnRenamed("call_id", "needed").hint("merge"), "needed")
+    needs = cut_lineage(needs.withColumn("several", F.count("*").over(Window.partitionBy("call_id")) > 1))
+    first = cut_lineage(ids.join(needs.hint("merge"), "call_id", "left_anti").withColumn("level", F.lit(0).cast("long")))
+    chains = _chain_ends(needs.filter("NOT several").select("call_id", "needed", F.lit(1).cast("long").alias("steps")))
+    ends = chains.select(F.col("call_id").alias("needed"), F.col("needed").alias("end"), "steps")
+    merging = needs.filter("several").join(ends.hint("merge"), "needed", "left")
+    merging = cut_lineage(merging.select("call_id", F.coalesce("end", "needed").alias("needed"), (F.coalesce("steps", F.lit(0)) + 1).alias("steps")))
     levels, count = first, first.count()
     while True:
-        before = needs.join(levels.withColumnRenamed("call_id", "needed").hint("merge"), "needed", "left")
-        ready = before.groupBy("call_id").agg((F.max("level") + 1).alias("level"), F.bool_and(F.col("level").isNotNull()).alias("whole"))
+        known = levels.withColumnRenamed("call_id", "needed").hint("merge")
+        ready = merging.join(known, "needed", "left").groupBy("call_id").agg(F.max(F.col("level") + F.col("steps")).alias("level"), F.bool_and(F.col("level").isNotNull()).alias("whole"))
         levels = cut_lineage(first.union(ready.filter("whole").drop("whole")))
-        known, count = count, levels.count()
-        if known == count:
-            return levels
+        before, count = count, levels.count()
+        if before == count:
+            break
+    known = levels.withColumnRenamed("call_id", "needed").hint("merge")
+    return levels.union(chains.join(known, "needed").select("call_id", F.col("level") + F.col("steps")))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import json
+import random
 
 from regstack.llm.tool_calls import canonical, fits, link_tool_calls
 
@@ -28,3 +29,20 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert got == {"a": (1, "ok"), "b": (0, "ok"), "c": (2, "ok"), "d": (0, "invalid_arguments"), "e": (None, "circular"), "f": (None, "circular"), "g": (0, "unknown_tool"), "h": (0, "invalid_arguments"), None: (0, "no_result"), "b2": (0, "no_result")}
     assert next(r.json for r in rows if r.call_id == "b") == '{"arguments":{"city":"Bonn","days":1},"id":"b","name":"weather","result":"rain"}'
     assert link_tool_calls(calls.limit(0), results.limit(0), tools.limit(0)).count() == 0
+
+
+def test_levels_match_a_search_call_by_call(spark):
+    """Long chains, calls that need several others, and circles with calls that lead into them."""
+    rng = random.Random(3)
+    needs = {f"c{i}": [f"c{i - 1}"] if i else [] for i in range(70)}
+    needs |= {f"m{i}": [f"m{j}" for j in rng.sample(range(i), min(i, rng.choice([0, 1, 1, 2])))] for i in range(60)}
+    needs |= {"join": ["c69", "c3", "m5"], "after": ["join"], "r0": ["r2"], "r1": ["r0"], "r2": ["r1"], "stuck": ["r1"], "self": ["self"], "mixed": ["stuck", "c1"]}
+    want: dict[str, int] = {}
+    for _ in needs:
+        want |= {c: max((want[n] + 1 for n in of), default=0) for c, of in needs.items() if all(n in want for n in of)}
+    calls = spark.createDataFrame([(1, c, "t", "{}", of) for c, of in needs.items()], "conv_id long, call_id string, tool string, arguments string, needs array<string>")
+    results = spark.createDataFrame([], "call_id string, content string")
+    tools = spark.createDataFrame([("t", "{}")], "tool string, schema string")
+    rows = link_tool_calls(calls, results, tools).collect()
+    assert len(rows) == len(needs)
+    assert {r.call_id: r.level for r in rows} == {c: want.get(c) for c in needs}
