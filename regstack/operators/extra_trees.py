@@ -1,160 +1,212 @@
 """Extremely randomized trees (Geurts, Ernst and Wehenkel 2006) grown by level.
 
-All trees grow together.  Rows are replicated once per tree with
-``explode`` (every tree sees every training row, no bootstrap) and carry
-their current node id (heap numbering, root 1).  Per level:
-
-1. one ``groupBy(tree, node)`` gives count, sum, sum of squares and the
-   min/max of every feature;
-2. each feature gets one threshold drawn uniformly in [min, max) from a
-   seeded hash of (tree, node, feature) - no driver state;
-3. one more ``groupBy(tree, node)`` over rows joined to their node's
-   thresholds gives left-side sums per feature; the best split per node is
-   a projection over those sums;
-4. rows move to child 2*node or 2*node+1 and rows in finished leaves stop.
-
-The node table is a DataFrame.  Split tables are broadcast only when their
-row count (known from the level's own count) is under ``BROADCAST_NODES``.
-Scoring walks the levels with joins against the node table.
+All trees grow together over one written table of the training rows; nothing
+is copied per tree.  Each level takes two passes.  Tasks send every row down
+the trees grown so far, in Arrow batches, and add up per open node
+
+1. the row count, the label sum and the range of every feature, from which
+   one threshold per feature is drawn at random;
+2. the count and the label sum left of each threshold, from which the best
+   split follows.
+
+Spark merges the partial sums of the tasks.  Labels are summed as whole
+numbers of a small unit, so sums are exact and a seed gives the same trees
+however the rows are partitioned.
+
+The driver holds the trees.  Their size is bounded by the depth limit; trees
+are grown in groups, so that one level has about ``OPEN_NODES`` nodes at
+most, or those of a single tree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regstack.functions.core import uniform_hash
 from regstack.operators.prep import all_finite
 from regstack.operators.trees import MAX_SUPPORTED_DEPTH
 from regstack.session import cut_lineage
 
-BROADCAST_NODES = 2_000_000
+OPEN_NODES = 250_000
+
+# Node columns: split feature (-1 in a leaf), threshold, left child (the right one follows), mean label.
+Nodes = dict[str, np.ndarray]
+
+
+def _new_nodes(n: int) -> Nodes:
+    return {"feature": np.full(n, -1), "threshold": np.zeros(n), "child": np.zeros(n, np.int64),
+            "value": np.zeros(n)}
+
+
+def _joined(parts: Sequence[Nodes]) -> Nodes:
+    return {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_NODES else df
+def _leaves(x: np.ndarray, nodes: Nodes, roots: np.ndarray) -> np.ndarray:
+    """The node that each row (down) reaches in each tree (across)."""
+    at = np.tile(roots, (len(x), 1))
+    rows = np.arange(len(x))[:, None]
+    while True:
+        feature = nodes["feature"][at]
+        inner = feature >= 0
+        if not inner.any():
+            return at
+        right = x[rows, feature] > nodes["threshold"][at]
+        at = np.where(inner, nodes["child"][at] + right, at)
 
 
 class ExtraTreesModel:
-    def __init__(self, features: Sequence[str], nodes: DataFrame, n_trees: int, depth: int,
-                 n_nodes: int | None = None):
+    def __init__(self, features: Sequence[str], nodes: Nodes, roots: Sequence[int],
+                 importances: list[float] | None = None):
         self.features = list(features)
         self.nodes = nodes
-        self.n_trees = n_trees
-        self.depth = depth
-        self.n_nodes = n_nodes if n_nodes is not None else nodes.count()
+        self.roots = np.asarray(roots, np.int64)
+        self.importances = importances
+
+    @property
+    def n_trees(self) -> int:
+        return len(self.roots)
 
     def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        """Mean of the trees' leaf values; one join per level, no shuffle of
-        the node table when it is small enough to broadcast."""
-        idx = cut_lineage(df.withColumn("_rid", F.monotonically_increasing_id()))
-        x = idx.where(all_finite(self.features)).select(
-            "_rid", F.array(*[F.col(c).cast("double") for c in self.features]).alias("_x"))
-        cur = x.select("_rid", "_x", F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1)))
-                       .alias("tree"), F.lit(1).cast("bigint").alias("node"),
-                       F.lit(None).cast("double").alias("value"))
-        table = _maybe_broadcast(self.nodes.select("tree", "node", "feature", "threshold",
-                                                   F.col("value").alias("_v"), "leaf"),
-                                 self.n_nodes)
-        for _ in range(self.depth + 1):
-            j = cur.join(table, ["tree", "node"], "left")
-            go_right = F.element_at("_x", F.col("feature") + 1) > F.col("threshold")
-            cur = j.select(
-                "_rid", "_x", "tree",
-                F.when(F.col("value").isNotNull() | F.col("leaf"), F.col("node"))
-                .otherwise(F.col("node") * 2 + F.when(go_right, 1).otherwise(0)).alias("node"),
-                F.coalesce(F.col("value"), F.when(F.col("leaf"), F.col("_v"))).alias("value"))
-        pred = cur.groupBy("_rid").agg(F.avg("value").alias(out))
-        return idx.join(pred, "_rid", "left").drop("_rid")
+        """Mean of the trees' leaf values, in one pass."""
+        nodes, roots = self.nodes, self.roots
+
+        @F.pandas_udf("double")
+        def mean(x: pd.Series) -> pd.Series:
+            found = pd.Series(np.nan, index=x.index, dtype=object).where(x.notna(), None)
+            known = x[x.notna()]
+            if len(known):
+                found[known.index] = nodes["value"][_leaves(np.stack(known.to_list()), nodes, roots)].mean(axis=1)
+            return found
+
+        x = F.array(*[F.col(c).cast("double") for c in self.features])
+        return df.withColumn(out, mean(F.when(all_finite(self.features), x)))
+
+
+def _per_node(rows: DataFrame, nodes: Nodes, n_trees: int, start: int, columns: dict[str, tuple[str, float]],
+              add: Callable) -> dict[str, np.ndarray]:
+    """Totals of the open nodes, which are those from ``start`` on.
+
+    ``columns`` names each total's aggregate (sum, min or max) and its first value;
+    ``add(totals, x, y, row, node)`` adds a batch, given each row's place in each open node.
+    """
+    size, roots = len(nodes["feature"]) - start, np.arange(n_trees)
+
+    def empty() -> dict[str, np.ndarray]:
+        return {c: np.full(size, first, np.int64 if kind == "sum" else float) for c, (kind, first) in columns.items()}
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, seen = empty(), np.zeros(size, bool)
+        for batch in batches:
+            if batch.num_rows:
+                x = batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)
+                row, tree = np.nonzero((at := _leaves(x, nodes, roots)) >= start)
+                node = at[row, tree] - start
+                seen[node] = True
+                add(totals, x, batch["y"].to_numpy(), row, node)
+        node = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_pydict({"node": node} | {c: v[node] for c, v in totals.items()})
+
+    schema = ", ".join(["node long", *(f"{c} {'long' if kind == 'sum' else 'double'}" for c, (kind, _) in columns.items())])
+    merged = rows.mapInArrow(partial, schema).groupBy("node").agg(
+        *[getattr(F, kind)(c).alias(c) for c, (kind, _) in columns.items()]).toArrow()
+    totals, node = empty(), merged["node"].to_numpy()
+    for c in columns:
+        totals[c][node] = merged[c].to_numpy()
+    return totals
+
+
+def _ranges(rows: DataFrame, nodes: Nodes, n_trees: int, start: int, d: int) -> dict[str, np.ndarray]:
+    """Count, label sum and the least and largest value of each feature and, last, the label."""
+    def add(totals, x, y, row, node):
+        np.add.at(totals["n"], node, 1)
+        np.add.at(totals["s"], node, y[row])
+        for j, v in enumerate([*x.T, y.astype(float)]):
+            np.minimum.at(totals[f"lo{j}"], node, v[row])
+            np.maximum.at(totals[f"hi{j}"], node, v[row])
+
+    bounds = {f"lo{j}": ("min", np.inf) for j in range(d + 1)} | {f"hi{j}": ("max", -np.inf) for j in range(d + 1)}
+    return _per_node(rows, nodes, n_trees, start, {"n": ("sum", 0), "s": ("sum", 0)} | bounds, add)
+
+
+def _left_sums(rows: DataFrame, nodes: Nodes, n_trees: int, start: int, thresholds: np.ndarray):
+    """Count and label sum of the rows at or below each feature's threshold."""
+    d = len(thresholds)
+
+    def add(totals, x, y, row, node):
+        for j in range(d):
+            left = x[row, j] <= thresholds[j][node]
+            np.add.at(totals[f"n{j}"], node[left], 1)
+            np.add.at(totals[f"s{j}"], node[left], y[row[left]])
+
+    totals = _per_node(rows, nodes, n_trees, start, {f"{c}{j}": ("sum", 0) for c in "ns" for j in range(d)}, add)
+    return (np.stack([totals[f"{c}{j}"] for j in range(d)]).astype(float) for c in "ns")
+
+
+def _grow(rows: DataFrame, d: int, n_trees: int, depth: int, leaf_min: int, split_min: int,
+          rng: np.random.Generator) -> tuple[Nodes, np.ndarray]:
+    """The trees' nodes, roots first, and the gain of each feature in each tree."""
+    nodes, start, tree = _new_nodes(n_trees), 0, np.arange(n_trees)
+    gains = np.zeros((n_trees, d))
+    for level in range(depth + 1):
+        t = _ranges(rows, nodes, n_trees, start, d)
+        n, s = t["n"].astype(float), t["s"].astype(float)
+        nodes["value"][start:] = s / n
+        can = (n >= split_min) & (t[f"lo{d}"] < t[f"hi{d}"])
+        if level == depth or not can.any():
+            break
+        low, high = (np.stack([t[f"{c}{j}"] for j in range(d)]) for c in ("lo", "hi"))
+        drawn = low + rng.random(low.shape) * (high - low)
+        ln, ls = _left_sums(rows, nodes, n_trees, start, np.where(can & (low < high), drawn, np.nan))
+        rn, rs = n - ln, s - ls
+        fits = (ln >= leaf_min) & (rn >= leaf_min)
+        gain = np.where(fits, ls**2 / np.maximum(ln, 1) + rs**2 / np.maximum(rn, 1) - s**2 / n, -np.inf)
+        best = gain.argmax(axis=0)
+        split = np.flatnonzero(fits.any(axis=0))
+        if not len(split):
+            break
+        best = best[split]
+        np.add.at(gains, (tree[split], best), np.maximum(gain[best, split], 0))
+        nodes["feature"][start + split] = best
+        nodes["threshold"][start + split] = drawn[best, split]
+        end = len(nodes["feature"])
+        nodes["child"][start + split] = end + 2 * np.arange(len(split))
+        nodes, start, tree = _joined([nodes, _new_nodes(2 * len(split))]), end, np.repeat(tree[split], 2)
+    return nodes, gains
 
 
 def fit_extra_trees(
     train: DataFrame, features: Sequence[str], label: str, n_estimators: int = 100,
     max_depth=10, min_samples_leaf: int = 1, min_samples_split: int = 2, seed: int = 42,
 ) -> ExtraTreesModel:
-    feats = list(features)
-    d = len(feats)
-    depth_cap = MAX_SUPPORTED_DEPTH if not max_depth else min(int(max_depth), MAX_SUPPORTED_DEPTH)
-    leaf_min = int(min_samples_leaf)
-    split_min = max(int(min_samples_split), 2 * leaf_min)
-    rows = train.select(F.array(*[F.col(c).cast("double") for c in feats]).alias("x"),
-                        F.col(label).cast("double").alias("y"))
-    cur = rows.select("x", "y", F.explode(F.sequence(F.lit(0), F.lit(int(n_estimators) - 1)))
-                      .alias("tree"), F.lit(1).cast("bigint").alias("node"))
-    cur = cut_lineage(cur)
-    node_parts = []
-    held = [cur]
-    total_nodes = 0
-    for level in range(depth_cap + 1):
-        stats = cur.groupBy("tree", "node").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"),
-            F.sum(F.col("y") * F.col("y")).alias("syy"),
-            *[F.min(F.element_at("x", j + 1)).alias(f"lo{j}") for j in range(d)],
-            *[F.max(F.element_at("x", j + 1)).alias(f"hi{j}") for j in range(d)],
-        )
-        sse = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
-        can = (F.lit(level < depth_cap) & (F.col("n") >= split_min) & (sse > 1e-12))
-        thr = []
-        for j in range(d):
-            u = uniform_hash(F.concat_ws(":", F.lit(f"et{seed}"), F.col("tree"), F.col("node"),
-                                         F.lit(j)))
-            t = F.col(f"lo{j}") + u * (F.col(f"hi{j}") - F.col(f"lo{j}"))
-            thr.append(F.when(F.col(f"hi{j}") > F.col(f"lo{j}"), t))
-        stats = stats.select("tree", "node", "n", "sy", "syy", can.alias("can"),
-                             F.array(*thr).alias("thr")).cache()
-        held.append(stats)
-        n_level = stats.count()
-        cand = _maybe_broadcast(stats.where("can").select("tree", "node", "thr"), n_level)
-        joined = cur.join(cand, ["tree", "node"])
-        left = [F.element_at("x", j + 1) <= F.element_at("thr", j + 1) for j in range(d)]
-        side = joined.groupBy("tree", "node").agg(
-            *[F.count_if(left[j]).alias(f"ln{j}") for j in range(d)],
-            *[F.sum(F.when(left[j], F.col("y")).otherwise(0.0)).alias(f"ls{j}") for j in range(d)],
-            *[F.sum(F.when(left[j], F.col("y") * F.col("y")).otherwise(0.0)).alias(f"lq{j}")
-              for j in range(d)],
-        )
-        full = stats.join(side, ["tree", "node"], "left")
-        scores = []
-        for j in range(d):
-            ln, ls, lq = F.col(f"ln{j}"), F.col(f"ls{j}"), F.col(f"lq{j}")
-            rn, rs, rq = F.col("n") - ln, F.col("sy") - ls, F.col("syy") - lq
-            ok = (ln >= leaf_min) & (rn >= leaf_min) & F.element_at("thr", j + 1).isNotNull()
-            child = (lq - ls * ls / ln) + (rq - rs * rs / rn)
-            scores.append(F.when(ok, F.struct(child.alias("s"), F.lit(j).alias("j"))))
-        best = F.array_min(F.filter(F.array(*scores), lambda e: e.isNotNull()))
-        full = full.withColumn("_best", F.when(F.col("can"), best))
-        nodes = full.select(
-            "tree", "node",
-            F.col("_best.j").cast("int").alias("feature"),
-            F.when(F.col("_best").isNotNull(), F.element_at("thr", F.col("_best.j") + 1))
-            .alias("threshold"),
-            (F.col("sy") / F.col("n")).alias("value"),
-            F.col("_best").isNull().alias("leaf"),
-        )
-        # The node table is small; checkpointing it keeps the next level's
-        # plan from embedding this level's aggregations.
-        nodes = cut_lineage(nodes)
-        counts = nodes.groupBy("leaf").count().collect()
-        n_split = sum(r["count"] for r in counts if not r["leaf"])
-        total_nodes += sum(r["count"] for r in counts)
-        node_parts.append(nodes)
-        if n_split == 0:
-            break
-        splits = _maybe_broadcast(
-            nodes.where(~F.col("leaf")).select("tree", "node", "feature", "threshold"), n_split)
-        cur = cur.join(splits, ["tree", "node"]).select(
-            "x", "y", "tree",
-            (F.col("node") * 2 + F.when(F.element_at("x", F.col("feature") + 1) > F.col("threshold"),
-                                        1).otherwise(0)).alias("node"))
-        cur = cut_lineage(cur) if (level + 1) % 4 == 0 else cur.cache()
-        held.append(cur)
-    allnodes = node_parts[0]
-    for p in node_parts[1:]:
-        allnodes = allnodes.unionByName(p)
-    allnodes = cut_lineage(allnodes)
-    for h in held:
-        h.unpersist()
-    depth = len(node_parts) - 1
-    return ExtraTreesModel(feats, allnodes, int(n_estimators), depth, total_nodes)
+    """Fit on rows without nulls or NaN; every tree sees every row."""
+    depth = min(int(max_depth or MAX_SUPPORTED_DEPTH), MAX_SUPPORTED_DEPTH)
+    rows = cut_lineage(train.select(F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
+                                    F.col(label).cast("double").alias("y")))
+    n, low, high = rows.agg(F.count("*"), F.min("y"), F.max("y")).first()
+    if not n:
+        raise ValueError("cannot fit a model on zero rows")
+    # The sum of all labels stays below 2^62 units.
+    unit = (high - low) / 2.0 ** min(40, 61 - math.ceil(math.log2(n))) or 1.0
+    rows = rows.select("x", F.rint((F.col("y") - low) / unit).cast("long").alias("y"))
+    group = max(1, int(OPEN_NODES // min(2.0**depth, n)))
+    parts, roots, gains, offset = [], [], [], 0
+    for first in range(0, int(n_estimators), group):
+        n_trees = min(group, int(n_estimators) - first)
+        nodes, gain = _grow(rows, len(features), n_trees, depth, int(min_samples_leaf),
+                            max(int(min_samples_split), 2 * int(min_samples_leaf)), np.random.default_rng([seed, first]))
+        nodes["child"] += offset
+        nodes["value"] = low + unit * nodes["value"]
+        parts.append(nodes)
+        roots.extend(range(offset, offset + n_trees))
+        gains.append(gain)
+        offset += len(nodes["feature"])
+    gain = np.concatenate(gains)
+    shares = (gain / np.maximum(gain.sum(axis=1, keepdims=True), 1e-300)).mean(axis=0)
+    return ExtraTreesModel(features, _joined(parts), roots, list(shares / (shares.sum() or 1.0)))

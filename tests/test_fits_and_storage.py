@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from regstack.operators import ranking, runs, specs, sweep, trees
+from regstack.operators import extra_trees, ranking, runs, specs, sweep, trees
 from regstack.operators.models import fit_model
 from regstack.plans import jobs
 from regstack.sources import landing, model_store
@@ -35,6 +35,24 @@ def test_first_rounds_equal_a_shorter_fit(rows, fit):
     assert np.allclose(predictions(long.first_members(2), rows), predictions(short, rows))
 
 
+def test_extra_trees_do_not_depend_on_partitions(rows, monkeypatch):
+    one, many = (extra_trees.fit_extra_trees(rows.repartition(n), FEATURES, "y", 12, 5, 3) for n in (1, 5))
+    assert (predictions(one, rows) == predictions(many, rows)).all()
+    assert sum(one.importances) == pytest.approx(1) and min(one.importances) > 0
+    y = np.array([r.y for r in rows.orderBy("id").collect()])
+    assert np.mean((predictions(one, rows) - y) ** 2) < 0.3 * np.var(y)
+    monkeypatch.setattr(extra_trees, "OPEN_NODES", 150)
+    grouped = extra_trees.fit_extra_trees(rows, FEATURES, "y", 12, 5, 3)
+    assert grouped.n_trees == 12
+    assert np.mean((predictions(grouped, rows) - y) ** 2) < 0.3 * np.var(y)
+
+
+def test_deep_extra_trees_learn_distinct_rows_by_heart(rows):
+    exact = extra_trees.fit_extra_trees(rows, FEATURES, "y", 10, None)
+    y = np.array([r.y for r in rows.orderBy("id").collect()])
+    assert np.allclose(predictions(exact, rows), y, atol=1e-9)
+
+
 def test_boosted_specs_share_a_fit():
     short, long, other = (("s", "adaboost", [("n_estimators", "50")]), ("l", "adaboost", [("n_estimators", "100")]), ("o", "ridge", []))
     groups = sweep.shared_fits([other, short, long])
@@ -45,7 +63,7 @@ def test_depth_zero_is_no_limit():
     assert specs.resolve_params("decision_tree", {"max_depth": 0})[1]["max_depth"] is None
 
 
-@pytest.mark.parametrize("name", ["svr", "knn"])
+@pytest.mark.parametrize("name", ["svr", "knn", "extra_trees"])
 def test_stored_model_predicts_the_same(rows, tmp_path, name):
     model = fit_model(name, {}, rows, "id", FEATURES, "y")
     model_store.save_model(model, f"file://{tmp_path}", name)
