@@ -74,7 +74,7 @@ def fit_model(
     elif model == "sgd":
         from regstack.operators.sgd import fit_sgd
 
-        fit = fit_sgd(train, key, feats, label, p)
+        fit = fit_sgd(train, feats, label, p)
         scorer = LinearScorer(fit)
         info["terms"] = fit.terms()
     elif model == "decision_tree":

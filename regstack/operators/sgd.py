@@ -1,11 +1,11 @@
 """Linear models trained by gradient steps over the distributed rows.
 
-Every step is one Spark job: the executors compute partial gradient sums
-over a hash-chosen mini-batch (Arrow batches through numpy), MLlib's
-``Summarizer`` adds them with map-side partial aggregation, and only the
-weight vector lives on the driver.  Features are standardized internally
-(the training statistics come from one aggregation) so one step size suits
-every column; the weights are mapped back to raw features at the end.
+Every step uses all rows, at every table size.  For the squared loss one
+aggregation of co-moments holds all that the steps need; for other losses
+each step is one aggregation.  Only the weight vector lives on the driver.
+Features are standardized internally (the training statistics come from one
+aggregation) so one step size suits every column; the weights are mapped
+back to raw features at the end.
 """
 
 from __future__ import annotations
@@ -14,42 +14,19 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regstack.functions.core import seeded_key, uniform_hash
-from regstack.operators.linear import LinearFit
+from regstack.operators.linear import LinearFit, moments
 from regstack.operators.prep import scaler_stats
 from regstack.session import cut_lineage
 
-TARGET_BATCH_ROWS = 65_536
 NO_CHANGE_STEPS = 5
 
 
-def _grad_fn(loss: str, epsilon: float):
-    def grad(r: np.ndarray):
-        # r = prediction - label; returns (dLoss/dprediction, loss)
-        if loss == "squared_error":
-            return r, 0.5 * r * r
-        if loss == "huber":
-            a = np.abs(r)
-            g = np.where(a <= epsilon, r, epsilon * np.sign(r))
-            lv = np.where(a <= epsilon, 0.5 * r * r, epsilon * a - 0.5 * epsilon**2)
-            return g, lv
-        a = np.abs(r)
-        g = np.where(a > epsilon, np.sign(r), 0.0)
-        return g, np.maximum(a - epsilon, 0.0)
-    return grad
-
-
 def descend(
-    batch_sums,
-    n: int,
+    gradient_sums,
     dim: int,
-    loss: str = "squared_error",
     penalty: str = "l2",
     alpha: float = 1e-4,
     l1_ratio: float = 0.15,
@@ -58,37 +35,24 @@ def descend(
     power_t: float = 0.25,
     max_iter: int = 1000,
     tol: float | None = 1e-3,
-    epsilon: float = 0.1,
-    seed: int = 42,
     step_cap: float | None = None,
 ) -> np.ndarray:
-    """Mini-batch gradient descent; ``batch_sums(w, shift, frac)`` returns the
-    gradient sums (bias last), the loss sum and the row count of one batch.
+    """Gradient descent; ``gradient_sums(w)`` returns the gradient sums over
+    all rows (bias last), the loss sum and the row count.
 
-    Rows carry a uniform number ``u``; step t uses rows whose shifted value
-    falls below the batch fraction, so batches are repeatable for a seed.
-    The per-sample rate of the schedule is scaled by the batch size and
+    The per-sample rate of the schedule is scaled by the row count and
     capped at a stable step for standardized inputs.
     """
-    if n == 0:
-        raise ValueError("cannot fit a model on zero rows")
-    frac = min(1.0, TARGET_BATCH_ROWS / n)
     cap = step_cap if step_cap is not None else 1.0 / dim
     w = np.zeros(dim)
     best = math.inf
     stale = 0
     eta_adaptive = eta0
-    golden = 0.6180339887498949
     for t in range(1, max_iter + 1):
-        shift = (t * golden) % 1.0
-        s = batch_sums(w.copy(), shift, frac)
-        if s is None:
-            continue
+        s = gradient_sums(w)
         cnt = s[-1]
-        if cnt == 0:
-            continue
         gmean = s[:dim] / cnt
-        batch_loss = s[dim] / cnt
+        mean_loss = s[dim] / cnt
         if learning_rate == "constant":
             eta = eta0
         elif learning_rate == "optimal":
@@ -105,7 +69,7 @@ def descend(
         if l1 > 0:
             w[:-1] = np.sign(w[:-1]) * np.maximum(np.abs(w[:-1]) - step * l1, 0.0)
         if tol is not None:
-            if batch_loss > best - tol:
+            if mean_loss > best - tol:
                 stale += 1
                 if stale >= NO_CHANGE_STEPS:
                     if learning_rate == "adaptive" and eta_adaptive > 1e-6:
@@ -115,18 +79,18 @@ def descend(
                         break
             else:
                 stale = 0
-            best = min(best, batch_loss)
+            best = min(best, mean_loss)
     return w
 
 
-def sql_batch_sums(data: DataFrame, dim: int, loss: str, epsilon: float):
-    """Gradient sums as plain aggregates over columns x0..x{dim-2}, y, u.
+def sql_gradient_sums(data: DataFrame, dim: int, loss: str, epsilon: float):
+    """Gradient sums as plain aggregates over columns x0..x{dim-2} and y.
 
     Stays inside whole-stage code generation: no Python on the executors.
     """
     xs = [F.col(f"x{i}") for i in range(dim - 1)]
 
-    def sums(w, shift, frac):
+    def sums(w):
         pred = F.lit(float(w[-1]))
         for c, wi in zip(xs, w[:-1]):
             pred = pred + c * F.lit(float(wi))
@@ -141,8 +105,7 @@ def sql_batch_sums(data: DataFrame, dim: int, loss: str, epsilon: float):
         else:
             g = F.when(a > epsilon, F.signum(r)).otherwise(F.lit(0.0))
             lv = F.greatest(a - F.lit(epsilon), F.lit(0.0))
-        pos = F.pmod(F.col("u") + F.lit(shift), F.lit(1.0))
-        batch = data.where(pos < F.lit(frac)).select(g.alias("g"), lv.alias("l"), *xs)
+        batch = data.select(g.alias("g"), lv.alias("l"), *xs)
         row = batch.agg(*[F.sum(F.col("g") * c) for c in xs], F.sum("g"), F.sum("l"),
                         F.count(F.lit(1))).first()
         vals = [0.0 if v is None else float(v) for v in row]
@@ -151,45 +114,10 @@ def sql_batch_sums(data: DataFrame, dim: int, loss: str, epsilon: float):
     return sums
 
 
-def pandas_batch_sums(data: DataFrame, dim: int, loss: str, epsilon: float):
-    """Gradient sums for wide rows ``x ARRAY<DOUBLE>`` (bias last), ``y``, ``u``.
-
-    Partial sums per Arrow batch come from numpy; MLlib's Summarizer adds
-    them with partial aggregation, so one vector reaches the driver.
-    """
-    grad = _grad_fn(loss, epsilon)
-
-    def sums(w, shift, frac):
-        def partial(batches):
-            for pdf in batches:
-                pos = (pdf["u"].to_numpy() + shift) % 1.0
-                keep = pos < frac
-                if not keep.any():
-                    continue
-                x = np.stack(pdf["x"].to_numpy()[keep])
-                y = pdf["y"].to_numpy()[keep]
-                g, lv = grad(x @ w - y)
-                out = np.concatenate([x.T @ g, [lv.sum(), float(keep.sum())]])
-                yield pd.DataFrame({"g": [out.tolist()]})
-
-        res = (
-            data.mapInPandas(partial, "g ARRAY<DOUBLE>")
-            .select(array_to_vector("g").alias("g"))
-            .select(Summarizer.sum(F.col("g")).alias("s"))
-            .first()
-        )
-        if res is None or res["s"] is None:
-            return None
-        return np.array(res["s"].toArray())
-
-    return sums
-
-
-def moment_batch_sums(m, stats: dict, features: Sequence[str]):
-    """Full-batch squared-loss gradients from one moment aggregation.
+def moment_gradient_sums(m, stats: dict, features: Sequence[str]):
+    """Squared-loss gradients from one moment aggregation.
 
-    When every step uses all rows and the loss is squared error, the
-    gradient in standardized space is a linear function of the centered
+    When the loss is squared error, the gradient in standardized space is a linear function of the centered
     co-moments, so the steps need no further pass over the data.  The
     updates are identical to aggregating the rows at every step.
     """
@@ -203,7 +131,7 @@ def moment_batch_sums(m, stats: dict, features: Sequence[str]):
     ey = m.mean[d]
     eyy = m.comoment[d, d] / n + ey * ey
 
-    def sums(w, shift, frac):
+    def sums(w):
         v, c = w[:-1], w[-1]
         gv = szz @ v + ez * c - szy
         gc = ez @ v + c - ey
@@ -214,36 +142,30 @@ def moment_batch_sums(m, stats: dict, features: Sequence[str]):
 
 
 def standardized_rows(
-    train: DataFrame, key: str, features: Sequence[str], label: str, seed: int
+    train: DataFrame, features: Sequence[str], label: str
 ) -> tuple[DataFrame, dict]:
     stats = scaler_stats(train, features)
     xs = [(F.col(c) - F.lit(stats[c][0])) / F.lit(stats[c][1]) for c in features]
     rows = train.select(
         *[x.alias(f"x{i}") for i, x in enumerate(xs)],
         F.col(label).cast("double").alias("y"),
-        uniform_hash(seeded_key(f"sgd:{seed}:", key)).alias("u"),
     )
     return cut_lineage(rows), stats
 
 
-def fit_sgd(train: DataFrame, key: str, features: Sequence[str], label: str, params: dict) -> LinearFit:
+def fit_sgd(train: DataFrame, features: Sequence[str], label: str, params: dict) -> LinearFit:
     """SGD regressor on raw features (standardized internally)."""
-    seed = int(params.get("random_state", 42))
     dim = len(features) + 1
     loss = params.get("loss", "squared_error")
-    eps = float(params.get("epsilon", 0.1))
-    from regstack.operators import linear
-
-    m = linear.moments(train, features, label)
-    if loss == "squared_error" and m.n <= TARGET_BATCH_ROWS:
+    if loss == "squared_error":
+        m = moments(train, features, label)
         stats = scaler_stats(train, features)
-        provider, n = moment_batch_sums(m, stats, features), int(m.n)
+        gradient_sums = moment_gradient_sums(m, stats, features)
     else:
-        rows, stats = standardized_rows(train, key, features, label, seed)
-        provider, n = sql_batch_sums(rows, dim, loss, eps), int(m.n)
+        rows, stats = standardized_rows(train, features, label)
+        gradient_sums = sql_gradient_sums(rows, dim, loss, float(params.get("epsilon", 0.1)))
     w = descend(
-        provider, n, dim,
-        loss=params.get("loss", "squared_error"),
+        gradient_sums, dim,
         penalty=params.get("penalty", "l2"),
         alpha=float(params.get("alpha", 1e-4)),
         l1_ratio=float(params.get("l1_ratio", 0.15)),
@@ -252,8 +174,6 @@ def fit_sgd(train: DataFrame, key: str, features: Sequence[str], label: str, par
         power_t=float(params.get("power_t", 0.25)),
         max_iter=int(params.get("max_iter", 1000)),
         tol=params.get("tol", 1e-3),
-        epsilon=float(params.get("epsilon", 0.1)),
-        seed=seed,
     )
     coef = np.array([w[i] / stats[c][1] for i, c in enumerate(features)])
     intercept = float(w[-1] - sum(w[i] * stats[c][0] / stats[c][1] for i, c in enumerate(features)))

@@ -81,6 +81,16 @@ def test_sgd_approaches_least_squares(spark, small):
     assert abs(r_sgd - r_ols) < 0.02
 
 
+def test_sgd_uses_every_row_of_a_large_table(spark):
+    """The slope of a made-up table of 200,000 rows comes out whole, for each kind of loss."""
+    x = F.pmod(F.xxhash64("id"), F.lit(1000)) / 100.0
+    table = spark.range(200_000).select("id", x.alias("x"), (3 * x + F.pmod("id", F.lit(7)) - 3 + 5).alias("y"))
+    for loss, steps in (("squared_error", "500"), ("huber", "60")):
+        params = {"loss": loss, "penalty": "none", "learning_rate": "constant", "tol": "0.0000001", "max_iter": steps, "epsilon": "30"}
+        fit = fit_model("sgd", params, table, "id", ["x"], "y").scorer.fit
+        assert abs(fit.coef[0] - 3) < 0.01 and abs(fit.intercept - 5) < 0.05
+
+
 def test_knn_matches_brute_force(spark, tiny):
     _, train, test = split_tracts(spark, tiny)
     tr, te = train.toPandas(), test.toPandas()
