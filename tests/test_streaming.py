@@ -3,6 +3,7 @@
 import pytest
 
 from regstack import streaming
+from regstack.streaming import snapshot
 from tests import oracle
 
 
@@ -36,3 +37,27 @@ def test_restart_gives_batch_result(spark, odd, tmp_path, job, table, sql):
     got = oracle.spark_rows(job(spark, odd, out_dir=out, source=str(flat), max_files_per_trigger=1))
     want = oracle.duck_rows(oracle.duck(odd), sql)
     assert oracle.same_rows(got, want), oracle.diff(got, want)
+
+
+def test_sink_keeps_the_latest_row_of_each_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshot, "COMPACT_AFTER", 3)
+    folder = f"file://{tmp_path}/state"
+    sink, want = snapshot.SnapshotSink(folder, ["k", "part"]), {}
+    assert sink.read(spark) is None
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 5, 6):
+        rows = {(k, None): batch_id * 10 + k for k in (batch_id, batch_id + 1, 0)}
+        sink(spark.createDataFrame([(*k, v) for k, v in rows.items()], "k long, part string, v long"), batch_id)
+        want |= rows
+        assert {(r.k, r.part): r.v for r in sink.read(spark).collect()} == want
+
+
+def test_sink_stops_when_its_state_cannot_be_read(spark, tmp_path):
+    sink = snapshot.SnapshotSink(f"file://{tmp_path}/state", ["k"])
+    sink(spark.range(3).withColumnRenamed("id", "k"), 0)
+    # A damaged commit file, made up for the test.
+    damaged = tmp_path / "state" / "_commits" / "part-damaged.parquet"
+    damaged.write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        sink(spark.range(1).withColumnRenamed("id", "k"), 1)
+    damaged.write_bytes(next(f for f in damaged.parent.glob("part-*.parquet") if f != damaged).read_bytes())
+    assert sink.read(spark).count() == 3
