@@ -30,6 +30,8 @@ BINS = 64
 # Quantiles of losses come from sketches with a rank error of 1 / this.
 QUANTILE_ACCURACY = 100_000
 ROWS_PER_TRAINING_PARTITION = 250_000
+# Boosting recomputes the trees since the last checkpoint, which is cheaper than caching every round.
+ROUNDS_PER_CHECKPOINT = 10
 VEC = "_features"
 
 
@@ -225,7 +227,8 @@ def _boost_loop(laid, features, label, loss, lr, rounds, depth, seed, alpha, sub
         weights.append(lr)
         data = m.setPredictionCol("_p").transform(data).withColumn(
             "_f", F.col("_f") + F.lit(lr) * F.col("_p")).drop("_p")
-        data = cut_lineage(data) if (t + 1) % 10 == 0 else data.cache()
+        if (t + 1) % ROUNDS_PER_CHECKPOINT == 0:
+            data = cut_lineage(data)
     total = sum(m.featureImportances.toArray() for m in members)
     return TreeModel("gradient_boosting", list(features), members, weights, init, "sum",
                      importances=list(total / (total.sum() or 1.0)))
@@ -246,13 +249,10 @@ def fit_adaboost(train, features, label, params, key, n) -> TreeModel:
     data = assemble(training_layout(train, key, n), features).select(VEC, label)
     data = cut_lineage(data.withColumn("_w", F.lit(1.0 / max(n, 1))))
     members, weights = [], []
-    prev = None
     for t in range(rounds):
         dt = DecisionTreeRegressor(featuresCol=VEC, labelCol=label, weightCol="_w",
                                    maxDepth=3, seed=seed + t, maxBins=BINS)
         m = dt.fit(data)
-        if prev is not None:
-            prev.unpersist()
         scored = m.setPredictionCol("_p").transform(data).withColumn(
             "_e", F.abs(F.col(label) - F.col("_p")))
         # Largest error and weighted loss sums in one pass; the exponential
@@ -286,8 +286,7 @@ def fit_adaboost(train, features, label, params, key, n) -> TreeModel:
         # Weights are rescaled by this round's total so they never underflow.
         nxt = scored.select(VEC, label, (F.col("_w") / F.lit(agg["sw"]) * F.pow(
             F.lit(beta), (F.lit(1.0) - lcol) * F.lit(lr))).alias("_w"))
-        prev = data
-        data = cut_lineage(nxt) if (t + 1) % 10 == 0 else nxt.cache()
+        data = cut_lineage(nxt) if (t + 1) % ROUNDS_PER_CHECKPOINT == 0 else nxt
     total = sum(w * m.featureImportances.toArray() for m, w in zip(members, weights))
     return TreeModel("adaboost", list(features), members, weights, 0.0, "median",
                      importances=list(total / (total.sum() or 1.0)))
