@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstack.operators import cache, evaluate, registry, results, runs
-from regstack.sources.tables import read_table
+from regstack.session import cut_lineage
+from regstack.sources.tables import read_saved, read_table, with_saved
 
 # The experiment and model name the registered examples act on.
 DEFAULT_EXPERIMENT = "price_model_sweep"
@@ -17,9 +18,14 @@ def _runs(spark, d):
     return read_table(spark, d, "runs")
 
 
-def leaderboard(spark: SparkSession, tables_dir: str, k: int = 5, metric: str = "r2_score") -> DataFrame:
-    """Top k finished runs of each experiment by a metric, ranked from 1."""
-    return results.leaderboard(_runs(spark, tables_dir), k, metric)
+def leaderboard(spark: SparkSession, tables_dir: str, k: int = 5, metric: str = "r2_score",
+                tombstone_dir: str | None = None) -> DataFrame:
+    """Top k finished runs of each experiment by a metric, ranked from 1.
+
+    Runs that ``prune_runs`` marked deleted in ``tombstone_dir`` are left out.
+    """
+    visible = runs.visible_runs(_runs(spark, tables_dir), read_saved(spark, tombstone_dir))
+    return results.leaderboard(visible, k, metric)
 
 
 def algorithm_family(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,10 +176,14 @@ def diff_runs(spark: SparkSession, tables_dir: str, run_a: str | None = None,
 def register_best(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_EXPERIMENT,
                   name: str = DEFAULT_MODEL_NAME, metric: str = "r2_score", ascending: bool = False,
                   registry_dir: str | None = None) -> DataFrame:
-    """Best run registered as the next version of a model; snapshot appended."""
-    versions = read_table(spark, tables_dir, "model_versions")
+    """Best run registered as the next version of a model.
+
+    The version is appended to ``registry_dir``; versions found there count.
+    """
+    versions = with_saved(read_table(spark, tables_dir, "model_versions"), registry_dir)
     new = registry.register_best(_runs(spark, tables_dir), versions, experiment, name, metric,
                                  ascending)
+    new = cut_lineage(new)  # the version must not be counted again once it is saved
     _write_snapshot(spark, new.withColumn("creation_time", F.current_timestamp()), registry_dir,
                     "append")
     return new

@@ -22,7 +22,7 @@ from regstack.operators.specs import resolve_params
 from regstack.plans.common import FEATURES, KEY, TARGET, tracts
 from regstack.session import work_dir
 from regstack.sources import model_store
-from regstack.sources.tables import read_table
+from regstack.sources.tables import read_table, with_saved
 
 
 def persisted_split(spark: SparkSession, tables_dir: str, out_dir: str, test_size: float = 0.2,
@@ -159,9 +159,12 @@ def experiment_sweep_job(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def cached_training_job(spark: SparkSession, tables_dir: str, data_hash: str | None = None,
                         out_dir: str | None = None, threads: int = 8) -> DataFrame:
-    """Reuse cached fits by content key; train and append only the misses."""
+    """Reuse cached fits by content key; train and append only the misses.
+
+    Fits that an earlier call appended under ``out_dir`` are reused as well.
+    """
     out_dir = out_dir or work_dir(spark, "cached-training")
-    fc = read_table(spark, tables_dir, "fit_cache")
+    fc = with_saved(read_table(spark, tables_dir, "fit_cache"), f"{out_dir}/fit_cache_appended")
     data_hash = data_hash or cache.default_data_hash(fc) or ""
     specs_df = sweep.plain_specs(read_table(spark, tables_dir, "sweep_specs"))
     keyed = cache.spec_keys(specs_df.withColumn("name", F.col("model")), data_hash)
@@ -174,7 +177,7 @@ def cached_training_job(spark: SparkSession, tables_dir: str, data_hash: str | N
     out = [(r["cache_key"], r["model"], "cached", r["cached_metrics"].get("r2_score"),
             r["cached_metrics"].get("rmse")) for r in hits]
     if misses:
-        _, train, test, _ = persisted_split(spark, tables_dir, out_dir)
+        _, train, test, _ = persisted_split(spark, tables_dir, work_dir(spark, "cached-training-split"))
         n_train, n_test = train.count(), test.count()
         specs = [(r["cache_key"], r["model"], [(e["key"], e["value"]) for e in r["e"]])
                  for r in misses]

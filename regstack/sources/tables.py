@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Feature columns of the tract table, in table order, and its target.
@@ -16,3 +17,21 @@ TRACT_KEY = "tract_id"
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; Catalyst prunes and pushes down."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def with_saved(table: DataFrame, folder: str | None) -> DataFrame:
+    """The table and the rows that jobs have appended under ``folder``, if there are any yet."""
+    saved = read_saved(table.sparkSession, folder)
+    return table if saved is None else table.unionByName(saved, allowMissingColumns=True)
+
+
+def read_saved(spark: SparkSession, folder: str | None) -> DataFrame | None:
+    """The rows saved under ``folder``; None when nothing was saved there."""
+    if folder is None:
+        return None
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from regstack.operators import cache
-from regstack.plans import jobs
+from regstack.plans import analytics, jobs
 
 
 def _tables(spark, base, tmp_path, specs, cache_rows=None):
@@ -46,6 +46,18 @@ def test_cached_training_job(spark, tiny, tmp_path):
     assert {r["model_name"] for r in added} == {"linear_regression", "decision_tree"}
     for r in added:
         assert os.path.isdir(r["model_path"])
+    again = {r["cache_key"]: r["source"] for r in jobs.cached_training_job(spark, folder, "v1", out_dir).collect()}
+    assert again == {k: "cached" if r["source"] == "trained" else r["source"] for k, r in rows.items()}
+
+
+def test_saved_versions_and_deletions_are_read_back(spark, tiny, tmp_path):
+    registry_dir, tombstones = f"file://{tmp_path}/registry", f"file://{tmp_path}/deleted"
+    first, second = (analytics.register_best(spark, tiny, registry_dir=registry_dir).first() for _ in range(2))
+    assert second["version"] == first["version"] + 1 and second["run_id"] == first["run_id"]
+    gone = {r["run_id"] for r in analytics.prune_runs(spark, tiny, 1, dry_run=False, tombstone_dir=tombstones).collect()}
+    before = {r["run_id"] for r in analytics.leaderboard(spark, tiny).collect()}
+    after = {r["run_id"] for r in analytics.leaderboard(spark, tiny, tombstone_dir=tombstones).collect()}
+    assert before & gone and after and not after & gone
 
 
 def test_model_sweep_records_failures(spark, tiny, tmp_path):
