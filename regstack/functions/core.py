@@ -49,6 +49,11 @@ def finite(c: str | Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
+def is_number(c: str | Column) -> Column:
+    """True when the value is neither null, NaN nor infinite."""
+    return F.coalesce(F.abs(col_of(c)) < F.lit(float("inf")), F.lit(False))
+
+
 def nan_to_null(c: str | Column) -> Column:
     c = col_of(c)
     return F.when(~F.isnan(c), c)

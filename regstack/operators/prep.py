@@ -7,12 +7,15 @@ partitioning, file order or the engine that computes them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regstack.functions.core import finite, seeded_key, uniform_hash
+from regstack.operators.ranking import rank_within
 
 TEST_SIZE_RANGE = (0.05, 0.5)
 FOLDS_RANGE = (2, 20)
@@ -68,6 +71,23 @@ def assign_split(
     )
 
 
+def split_newest(df: DataFrame, time: str, key: str, test_size: float = 0.2) -> tuple[DataFrame, DataFrame, int, int]:
+    """Training and test rows with their counts: the newest ``ceil(test_size * n)`` rows are held out.
+
+    Rows are ordered by time, then key.  Only the first test row's position
+    reaches the driver; the ranking that finds it is distributed.
+    """
+    at = F.unix_micros(time)
+    n = df.count()
+    n_test = math.ceil(Fraction(str(check_test_size(test_size))) * n)
+    if n == 0:
+        return df, df, 0, 0
+    ranked = rank_within(df.select(time, key), [], [at, F.col(key)])
+    start, first_key = ranked.where(F.col("rank") == n - n_test + 1).select(at, key).first()
+    held_out = (at > start) | ((at == start) & (F.col(key) >= first_key))
+    return df.where(~held_out), df.where(held_out), n - n_test, n_test
+
+
 def assign_folds(df: DataFrame, key: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Add ``fold`` = floor(U('fold:' || seed || ':' || key) * k), in 0..k-1."""
     check_folds(k)

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regstack.functions.core import family_of, finite, metric_value, nan_to_null
+from regstack.functions.core import family_of, finite, is_number, metric_value, nan_to_null
 from regstack.operators.ranking import top_k_within
+from regstack.session import cut_lineage
 
 FINISHED = "FINISHED"
 # Metrics where a higher value is better; every other metric ranks ascending.
@@ -372,3 +373,43 @@ SELECT experiment, count(*) AS n_runs, avg(v) AS r2_mean, stddev_samp(v) AS r2_s
        arg_min(run_id, (-v, run_id)) FILTER (WHERE family = 'other') AS best_other
 FROM c GROUP BY experiment
 """
+
+
+def sweep_report_by_family(fits: DataFrame) -> DataFrame:
+    """Box-plot statistics and the best run of each family in each sweep.
+
+    Copies of a fit count once.  Quantiles come from a distributed ranking, as
+    one wide grid may hold a large share of all fits.  A family without scored
+    fits keeps its row, with null statistics.
+    """
+    from regstack.operators.ranking import exact_quantiles
+
+    fits = cut_lineage(fits.dropDuplicates(["run_id"]).select(
+        F.struct("sweep_id", family_of("model_type").alias("family")).alias("part"), "run_id", "run_name",
+        "model_type", F.when((F.col("status") == "success") & is_number("r2_score"), F.col("r2_score")).alias("r2")))
+    scored = F.col("r2").isNotNull()
+    best = F.min(F.when(scored, F.struct((-F.col("r2")).alias("k"), "run_id", "run_name", "model_type")))
+    totals = fits.groupBy("part").agg(F.count(F.lit(1)).alias("n_fits"), F.count("r2").alias("n_scored"),
+                                      best.alias("best"))
+    box = exact_quantiles(fits.where(scored), "part", "r2", "run_id", [0.0, 0.25, 0.5, 0.75, 1.0])
+    box = box.toDF("part", "n", "min", "q1", "median", "q3", "max").drop("n")
+    return totals.join(box, "part", "left").select(
+        "part.sweep_id", "part.family", "n_fits", "n_scored", "min", "q1", "median", "q3", "max",
+        F.col("best.run_id").alias("best_run_id"), F.col("best.run_name").alias("best_run_name"),
+        F.col("best.model_type").alias("best_model_type"))
+
+
+SWEEP_REPORT_BY_FAMILY_SQL = f"""
+WITH f AS (
+  SELECT any_value(sweep_id) AS sweep_id, run_id, first(run_name) AS run_name, first(model_type) AS model_type,
+         first(CASE WHEN status = 'success' AND isfinite(r2_score) THEN r2_score END) AS r2
+  FROM sweep_results GROUP BY run_id
+)
+SELECT sweep_id, {FAMILY_CASE_SQL.format(m="model_type")} AS family, count(*) AS n_fits, count(r2) AS n_scored,
+       min(r2) AS min, quantile_cont(r2, 0.25) AS q1, quantile_cont(r2, 0.5) AS median,
+       quantile_cont(r2, 0.75) AS q3, max(r2) AS max,
+       arg_min(run_id, (-r2, run_id)) FILTER (r2 IS NOT NULL) AS best_run_id,
+       arg_min({{'n': run_name}}, (-r2, run_id)) FILTER (r2 IS NOT NULL).n AS best_run_name,
+       arg_min({{'m': model_type}}, (-r2, run_id)) FILTER (r2 IS NOT NULL).m AS best_model_type
+FROM f GROUP BY 1, 2
+"""

@@ -93,6 +93,59 @@ FROM r JOIN m USING (run_id)
 """
 
 
+ENDED = ("FINISHED", "FAILED", "KILLED")
+
+
+def rebuild_run_store(log: DataFrame, headers: DataFrame) -> DataFrame:
+    """Run-store rows of all runs that are not deleted.
+
+    The header record with the greatest ``seq`` is a run's current state; the
+    log gives its params, tags, metrics and model path.  A run without log
+    records has empty maps; log records without a header give no row.
+    """
+    head = headers.groupBy("run_id").agg(
+        F.max(F.struct("seq", "experiment", "run_name", "parent_run_id", "status", "artifact_uri",
+                       "lifecycle_stage")).alias("h"),
+        F.min(F.struct("seq", "ts")).alias("first"),
+        F.min(F.when(F.col("status").isin(*ENDED), F.struct("seq", "ts"))).alias("end"))
+    head = head.where(F.col("h.lifecycle_stage") == "active")
+    logged = runs_from_log(log).select("run_id", "params", "metrics", "tags", "artifacts")
+
+    def filled(name: str, value_type: str) -> Column:
+        return F.coalesce(F.col(name), F.create_map().cast(f"map<string,{value_type}>")).alias(name)
+
+    return head.join(logged, "run_id", "left").select(
+        "run_id", "h.experiment", "h.run_name", "h.parent_run_id", "h.status", "h.artifact_uri",
+        metric_value("artifacts", "model").alias("model_path"), F.col("first.ts").alias("start_time"),
+        F.when(F.col("h.status").isin(*ENDED), F.col("end.ts")).alias("end_time"),
+        filled("metrics", "double"), filled("params", "string"), filled("tags", "string"))
+
+
+REBUILD_RUN_STORE_SQL = """
+WITH w AS (
+  SELECT run_id, kind, key,
+         arg_max(value, (ts, coalesce(step, -9223372036854775808), value)) AS value
+  FROM run_log GROUP BY run_id, kind, key
+), m AS (
+  SELECT run_id, max(value) FILTER (kind = 'artifact' AND key = 'model') AS model_path,
+    map_from_entries(list({'k': key, 'v': value}) FILTER (kind = 'param')) AS params,
+    map_from_entries(list({'k': key, 'v': TRY_CAST(trim(value) AS DOUBLE)}) FILTER (kind = 'metric')) AS metrics,
+    map_from_entries(list({'k': key, 'v': value}) FILTER (kind = 'tag')) AS tags
+  FROM w GROUP BY run_id
+), h AS (
+  SELECT run_id, arg_max({'e': experiment, 'n': run_name, 'p': parent_run_id, 's': status, 'a': artifact_uri,
+                          'l': lifecycle_stage}, seq) AS h,
+         arg_min(ts, seq) AS start_time,
+         arg_min(ts, seq) FILTER (status IN ('FINISHED', 'FAILED', 'KILLED')) AS ended
+  FROM run_status_log GROUP BY run_id
+)
+SELECT h.run_id, h.e AS experiment, h.n AS run_name, h.p AS parent_run_id, h.s AS status, h.a AS artifact_uri,
+       model_path, start_time, CASE WHEN h.s IN ('FINISHED', 'FAILED', 'KILLED') THEN ended END AS end_time,
+       coalesce(metrics, MAP {}) AS metrics, coalesce(params, MAP {}) AS params, coalesce(tags, MAP {}) AS tags
+FROM h LEFT JOIN m USING (run_id) WHERE h.l = 'active'
+"""
+
+
 def metric_history(log: DataFrame) -> DataFrame:
     """Per (run, key, step): latest value, records at the step, best so far."""
     m = log.where(F.col("kind") == "metric").select(

@@ -10,15 +10,19 @@ default a new folder under the session's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regstack.functions.core import is_number
 from regstack.operators import cache, evaluate, prep, registry, sweep
 from regstack.operators.models import fit_model
 from regstack.operators.selection import fold_scores
-from regstack.operators.specs import resolve_params
+from regstack.operators.specs import DEFAULTS, resolve_params
 from regstack.plans.common import FEATURES, KEY, TARGET, tracts
 from regstack.session import work_dir
 from regstack.sources import model_store
@@ -91,6 +95,64 @@ def train_configured_model(spark: SparkSession, tables_dir: str, model: str = "r
         "cv_r2_std DOUBLE, r2_score DOUBLE, rmse DOUBLE, mae DOUBLE, mape DOUBLE"))
 
 
+def train_chosen_columns(spark: SparkSession, tables_dir: str, target: str = "nox",
+                         features: Sequence[str] | None = ("indus", "dis", "age", "rad", "tax"),
+                         test_size: float = 0.2, shuffle: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Least squares on a chosen target and features, scored on the newest rows.
+
+    Without ``features`` all other tract columns are used.  ``shuffle`` holds
+    out a hashed sample instead.  The fitted model is saved under ``out_dir``.
+    Invalid settings raise before any data is read.
+    """
+    columns = [*FEATURES, TARGET]
+    features = list(features or [c for c in columns if c != target])
+    unknown = sorted({target, *features} - set(columns))
+    if unknown:
+        raise ValueError(f"unknown columns: {', '.join(unknown)}")
+    if target in features:
+        raise ValueError(f"target column {target!r} is also listed as a feature")
+    prep.check_test_size(test_size)
+    out_dir = out_dir or work_dir(spark, "chosen-columns")
+    t = tracts(spark, tables_dir).select(KEY, "recorded_at", target, *features)
+    usable = t.where(reduce(and_, [is_number(c) for c in (target, *features)]))
+    if shuffle:
+        split = prep.assign_split(usable, KEY, test_size)
+        train, test = (split.where(F.col("split") == s).drop("split") for s in ("train", "test"))
+        n_train, n_test = train.count(), test.count()
+    else:
+        train, test, n_train, n_test = prep.split_newest(usable, "recorded_at", KEY, test_size)
+    fitted = fit_model("linear_regression", {}, train, KEY, features, target, n_train)
+    model_store.save_model(fitted, f"{out_dir}/models", f"linear_regression_{target}")
+    scored = fitted.transform(test, "_pred").agg(F.min("recorded_at").alias("test_from"),
+                                                 *evaluate.metric_aggs(target, "_pred"))
+    return scored.select(
+        F.lit(target).alias("target"), F.lit(len(features)).alias("n_features"),
+        F.lit(t.count() - n_train - n_test).cast("bigint").alias("n_unusable"),
+        F.lit(n_train).cast("bigint").alias("n_train"), F.lit(n_test).cast("bigint").alias("n_test"),
+        "test_from", F.col("r2").alias("r2_score"), "rmse", "mae", "mape")
+
+
+def model_library(spark: SparkSession, tables_dir: str, out_dir: str | None = None, threads: int = 8) -> DataFrame:
+    """Fit and save every kind of regressor, load the folder back and compare both on the test rows."""
+    out_dir = out_dir or work_dir(spark, "model-library")
+    _, train, test, counts = persisted_split(spark, tables_dir, out_dir)
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        models = dict(zip(DEFAULTS, pool.map(lambda name: fit_model(
+            name, {}, train, KEY, FEATURES, TARGET, counts.get("train", 0)), DEFAULTS)))
+        list(pool.map(lambda name: model_store.save_model(models[name], f"{out_dir}/models", name), models))
+    loaded = model_store.load_all_models(f"{out_dir}/models")
+
+    def compare(name: str) -> tuple:
+        both = loaded[name].transform(models[name].transform(test, "before"), "after")
+        row = both.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("before").eqNullSafe(F.col("after"))).alias(
+            "different"), *evaluate.metric_aggs(TARGET, "after")).first()
+        return name, row["rows"], row["different"], row["r2"]
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        rows = list(pool.map(compare, models))
+    return spark.createDataFrame(rows, "model_type STRING, n_scored BIGINT, n_different BIGINT, r2_score DOUBLE")
+
+
 def simple_forest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scheduled job: validate, train a 100-tree forest, score, save the model."""
     out_dir = out_dir or work_dir(spark, "simple-forest")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstack.operators import evaluate, linear
 from regstack.operators.models import fit_model
 from regstack.plans.common import FEATURES, KEY, TARGET, split_tracts, terms_frame, tracts
+from regstack.session import cut_lineage
 
 
 def _coefficients(spark, tables_dir, model, params):
@@ -145,6 +148,27 @@ def feature_importance_top(spark: SparkSession, tables_dir: str, model: str = "r
     return evaluate.top_importances(spark, FEATURES, imp, k)
 
 
+# Tree models whose importances are compared, with their settings.
+COMPARED_TREES = {
+    "decision_tree": {"max_depth": 10},
+    "random_forest": {"n_estimators": 100, "max_depth": 10},
+    "extra_trees": {"n_estimators": 100, "max_depth": 10},
+    "gradient_boosting": {"n_estimators": 100, "max_depth": 5, "learning_rate": 0.1},
+    "adaboost": {"n_estimators": 50, "learning_rate": 1.0},
+}
+
+
+def tree_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance and rank of every feature in each kind of tree model, side by side."""
+    train = cut_lineage(split_tracts(spark, tables_dir)[1])
+    n = train.count()
+    with ThreadPoolExecutor(len(COMPARED_TREES)) as pool:
+        fits = pool.map(lambda m: fit_model(m, COMPARED_TREES[m], train, KEY, FEATURES, TARGET, n), COMPARED_TREES)
+        rows = [(fit.model_type, feature, float(share), rank) for fit in fits for rank, (feature, share) in enumerate(
+            sorted(zip(FEATURES, fit.importances), key=lambda x: (-x[1], x[0])), 1)]
+    return spark.createDataFrame(rows, "model_type STRING, feature STRING, importance DOUBLE, rank INT")
+
+
 def batch_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares fitted on training rows, applied to every tract row."""
     _, train, _ = split_tracts(spark, tables_dir)

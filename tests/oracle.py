@@ -36,7 +36,8 @@ def _norm(v, places: int):
             return "NaN"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return round(v, places) + 0.0
+        # Rounded twice, so that values half-way between two digits do not part on their last bit.
+        return round(round(v, 12), places) + 0.0
     if isinstance(v, decimal.Decimal):
         return _norm(float(v), places) if v != v.to_integral_value() else int(v)
     if isinstance(v, dt.datetime):

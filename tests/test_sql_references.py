@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from regstack.operators import cache, evaluate, prep, registry, results, runs, sweep, telemetry
-from regstack.plans import analytics, data, jobs, telemetry as tplans
+from regstack.operators import audit, cache, evaluate, prep, registry, results, runs, sweep, telemetry
+from regstack.plans import analytics, audits, data, jobs, telemetry as tplans
 from regstack.sources import landing
 from regstack import streaming
 from tests import oracle
@@ -67,6 +67,13 @@ CASES = [
     ("stream_task_state", streaming.stream_task_state, streaming.STREAM_TASK_STATE_SQL),
     ("stream_prediction_metrics", streaming.stream_prediction_metrics,
      streaming.STREAM_PREDICTION_METRICS_SQL),
+    ("production_model_audit", audits.production_model_audit, audit.PRODUCTION_MODEL_AUDIT_SQL),
+    ("reproducibility_audit", audits.reproducibility_audit, audit.REPRODUCIBILITY_AUDIT_SQL),
+    ("challenger_comparison", audits.challenger_comparison, audit.CHALLENGER_COMPARISON_SQL),
+    ("error_by_segment", audits.error_by_segment, audit.ERROR_BY_SEGMENT_SQL),
+    ("data_drift", audits.data_drift, audit.DATA_DRIFT_SQL),
+    ("sweep_report_by_family", audits.sweep_report_by_family, results.SWEEP_REPORT_BY_FAMILY_SQL),
+    ("rebuild_run_store", audits.rebuild_run_store, runs.REBUILD_RUN_STORE_SQL),
 ]
 
 
