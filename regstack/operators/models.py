@@ -79,8 +79,10 @@ def fit_model(
         info["terms"] = fit.terms()
     elif model == "decision_tree":
         scorer = trees.fit_decision_tree(train, feats, label, p, key, n_train)
-    elif model in ("random_forest", "bagging"):
-        scorer = trees.fit_random_forest(train, feats, label, p, key, n_train, model)
+    elif model == "random_forest":
+        scorer = trees.fit_random_forest(train, feats, label, p, key, n_train)
+    elif model == "bagging":
+        scorer = trees.fit_bagging(train, feats, label, p, key, n_train)
     elif model == "gradient_boosting":
         scorer = trees.fit_gradient_boosting(train, feats, label, p, key, n_train)
     elif model == "adaboost":

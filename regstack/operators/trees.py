@@ -13,16 +13,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstack.operators.prep import all_finite
-from regstack.session import cut_lineage
+from regstack.session import cut_lineage, work_dir
 
 MAX_SUPPORTED_DEPTH = 30
 # Candidate thresholds per feature (quantile bins) of every tree model.
@@ -144,6 +145,33 @@ def _n_leaves_of(tree_model) -> int:
     return (tree_model.numNodes + 1) // 2
 
 
+def stop_small_nodes(model, min_samples_split: int, min_samples_leaf: int):
+    """The fitted tree or forest with nodes of fewer than ``min_samples_split`` rows turned into leaves.
+
+    MLlib has no such setting, but it stores every node's row count and mean,
+    so the saved nodes are cut and loaded back.
+    """
+    if min_samples_split <= 2 * min_samples_leaf:  # both children hold min_samples_leaf rows anyway
+        return model
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    whole, cut = work_dir(spark, "tree"), work_dir(spark, "tree-cut")
+    model.write().save(whole)
+    nodes = spark.read.parquet(f"{whole}/data")
+    forest = "nodeData" in nodes.columns
+    fields = nodes.schema["nodeData"].dataType.names if forest else nodes.columns
+    at = "nodeData." if forest else ""
+    small = F.col(f"{at}rawCount") < min_samples_split
+    kept = [(F.when(small, F.lit(-1)).otherwise(F.col(at + c)) if c in ("leftChild", "rightChild")
+             else F.col(at + c)).alias(c) for c in fields]
+    nodes.select("treeID", F.struct(*kept).alias("nodeData")).write.parquet(f"{cut}/data") if forest else (
+        nodes.select(*kept).write.parquet(f"{cut}/data"))
+    for part in ("metadata", "treesMetadata") if forest else ("metadata",):
+        copy = spark.read.text if part == "metadata" else spark.read.parquet
+        out = copy(f"{whole}/{part}").coalesce(1).write
+        out.text(f"{cut}/{part}") if part == "metadata" else out.parquet(f"{cut}/{part}")
+    return type(model).load(cut)
+
+
 def fit_decision_tree(train: DataFrame, features, label: str, params: dict, key: str, n: int) -> TreeModel:
     depth = depth_of(params.get("max_depth"))
     leaf = int(params.get("min_samples_leaf", 1))
@@ -152,37 +180,56 @@ def fit_decision_tree(train: DataFrame, features, label: str, params: dict, key:
         featuresCol=VEC, labelCol=label, maxDepth=depth, minInstancesPerNode=leaf,
         maxBins=BINS, seed=int(params.get("random_state", 42)),
     )
-    m = dt.fit(data)
+    m = stop_small_nodes(dt.fit(data), int(params.get("min_samples_split", 2)), leaf)
     return TreeModel("decision_tree", list(features), [m],
                      importances=list(m.featureImportances.toArray()),
                      depth=m.depth, n_leaves=_n_leaves_of(m))
 
 
-def fit_random_forest(train, features, label, params, key, n, model_type="random_forest") -> TreeModel:
+def fit_random_forest(train, features, label, params, key, n) -> TreeModel:
     data = assemble(training_layout(train, key, n, spread=True), features)
-    if model_type == "bagging":
-        strategy = feature_subset(params.get("max_features", 1.0), len(features))
-        rf = RandomForestRegressor(
-            featuresCol=VEC, labelCol=label, numTrees=int(params["n_estimators"]),
-            maxDepth=MAX_SUPPORTED_DEPTH, featureSubsetStrategy=strategy,
-            subsamplingRate=float(params.get("max_samples", 1.0)),
-            bootstrap=bool(params.get("bootstrap", True)),
-            seed=int(params.get("random_state", 42)), maxBins=BINS, maxMemoryInMB=1024,
-        )
-    else:
-        rf = RandomForestRegressor(
-            featuresCol=VEC, labelCol=label, numTrees=int(params["n_estimators"]),
-            maxDepth=depth_of(params.get("max_depth")),
-            minInstancesPerNode=int(params.get("min_samples_leaf", 1)),
-            featureSubsetStrategy=feature_subset(params.get("max_features"), len(features)),
-            bootstrap=bool(params.get("bootstrap", True)),
-            seed=int(params.get("random_state", 42)), maxBins=BINS, maxMemoryInMB=1024,
-        )
-    m = rf.fit(data)
-    return TreeModel(model_type, list(features), [m],
+    leaf = int(params.get("min_samples_leaf", 1))
+    rf = RandomForestRegressor(
+        featuresCol=VEC, labelCol=label, numTrees=int(params["n_estimators"]),
+        maxDepth=depth_of(params.get("max_depth")), minInstancesPerNode=leaf,
+        featureSubsetStrategy=feature_subset(params.get("max_features"), len(features)),
+        bootstrap=bool(params.get("bootstrap", True)),
+        seed=int(params.get("random_state", 42)), maxBins=BINS, maxMemoryInMB=1024,
+    )
+    m = stop_small_nodes(rf.fit(data), int(params.get("min_samples_split", 2)), leaf)
+    return TreeModel("random_forest", list(features), [m],
                      importances=list(m.featureImportances.toArray()))
 
 
+def fit_bagging(train, features, label, params, key, n) -> TreeModel:
+    """Trees of full depth, each on its own sample of the rows and, if asked, of the features.
+
+    A tree that sees only some features is fitted with the others held
+    constant, so it never splits on them and can score whole rows.
+    """
+    count, seed = int(params["n_estimators"]), int(params.get("random_state", 42))
+    repeated = bool(params.get("bootstrap_features", False))
+    drawn = max(1, round(float(params.get("max_features", 1.0)) * len(features)))
+    laid = training_layout(train, key, n, spread=True)
+
+    def forest(trees: int, start: int) -> RandomForestRegressor:
+        return RandomForestRegressor(
+            featuresCol=VEC, labelCol=label, numTrees=trees, maxDepth=MAX_SUPPORTED_DEPTH, featureSubsetStrategy="all",
+            subsamplingRate=float(params.get("max_samples", 1.0)), bootstrap=bool(params.get("bootstrap", True)),
+            seed=start, maxBins=BINS, maxMemoryInMB=1024)
+
+    if drawn == len(features) and not repeated:
+        m = forest(count, seed).fit(assemble(laid, features))
+        return TreeModel("bagging", list(features), [m], importances=list(m.featureImportances.toArray()))
+    laid, rng, members = cut_lineage(laid), np.random.default_rng(seed), []
+    for t in range(count):
+        seen = {features[i] for i in rng.choice(len(features), drawn, replace=repeated)}
+        masked = laid.select(label, *[F.col(c) if c in seen else F.lit(0.0).alias(c) for c in features])
+        members.append(forest(1, seed + t).fit(assemble(masked, features)))
+    shares = sum(m.featureImportances.toArray() for m in members) / count
+    return TreeModel("bagging", list(features), members, [1.0 / count] * count, 0.0, "sum", importances=list(shares))
+
+
 def fit_gradient_boosting(train, features, label, params, key, n) -> TreeModel:
     """Stagewise boosting from a constant start.
 
@@ -206,7 +253,7 @@ def _boost_loop(laid, features, label, loss, lr, rounds, depth, seed, alpha, sub
     init = float(laid.agg(start).first()[0])
     data = assemble(laid, features).select(VEC, label).withColumn("_f", F.lit(init))
     data = cut_lineage(data)
-    members, weights = [], []
+    members, weights, gains = [], [], np.zeros(len(features))
     for t in range(rounds):
         r = F.col(label) - F.col("_f")
         if loss == "quantile":
@@ -225,13 +272,16 @@ def _boost_loop(laid, features, label, loss, lr, rounds, depth, seed, alpha, sub
         m = dt.fit(fit_rows)
         members.append(m)
         weights.append(lr)
-        data = m.setPredictionCol("_p").transform(data).withColumn(
-            "_f", F.col("_f") + F.lit(lr) * F.col("_p")).drop("_p")
-        if (t + 1) % ROUNDS_PER_CHECKPOINT == 0:
+        data = m.setPredictionCol(f"_p{t}").transform(data).withColumn("_f", F.col("_f") + F.lit(lr) * F.col(f"_p{t}"))
+        if (t + 1) % ROUNDS_PER_CHECKPOINT == 0 or t + 1 == rounds:
             data = cut_lineage(data)
-    total = sum(m.featureImportances.toArray() for m in members)
+            # A tree's leaves hold means, so it lowers the squared error by the variance of its predictions.
+            new = range(t - t % ROUNDS_PER_CHECKPOINT, t + 1)
+            lowered = data.agg(*[F.var_pop(f"_p{i}") for i in new]).first()
+            gains += sum(v * members[i].featureImportances.toArray() for i, v in zip(new, lowered))
+            data = data.select(VEC, label, "_f")
     return TreeModel("gradient_boosting", list(features), members, weights, init, "sum",
-                     importances=list(total / (total.sum() or 1.0)))
+                     importances=list(gains / (gains.sum() or 1.0)))
 
 
 def fit_adaboost(train, features, label, params, key, n) -> TreeModel:
