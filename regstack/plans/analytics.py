@@ -225,13 +225,6 @@ def cache_key(spark: SparkSession, tables_dir: str, data_hash: str | None = None
     return cache.cache_keys(read_table(spark, tables_dir, "sweep_specs"), data_hash)
 
 
-def pending_fits(spark: SparkSession, tables_dir: str, data_hash: str | None = None) -> DataFrame:
-    """Cache hits and misses of the sweep specs for one data version."""
-    fc = read_table(spark, tables_dir, "fit_cache")
-    data_hash = data_hash or cache.default_data_hash(fc) or ""
-    return cache.pending_fits(read_table(spark, tables_dir, "sweep_specs"), fc, data_hash)
-
-
 def resolve_results(spark: SparkSession, tables_dir: str, data_hash: str | None = None) -> DataFrame:
     """Fresh result, else cached, else unknown, per distinct spec."""
     fc = read_table(spark, tables_dir, "fit_cache")

@@ -24,7 +24,7 @@ from regstack.operators.models import fit_model
 from regstack.operators.selection import fold_scores
 from regstack.operators.specs import DEFAULTS, resolve_params
 from regstack.plans.common import FEATURES, KEY, TARGET, tracts
-from regstack.session import work_dir
+from regstack.session import cut_lineage, work_dir
 from regstack.sources import model_store
 from regstack.sources.tables import read_table, with_saved
 
@@ -132,13 +132,14 @@ def train_chosen_columns(spark: SparkSession, tables_dir: str, target: str = "no
         "test_from", F.col("r2").alias("r2_score"), "rmse", "mae", "mape")
 
 
-def model_library(spark: SparkSession, tables_dir: str, out_dir: str | None = None, threads: int = 8) -> DataFrame:
-    """Fit and save every kind of regressor, load the folder back and compare both on the test rows."""
+def model_library(spark: SparkSession, tables_dir: str, out_dir: str | None = None, threads: int = 8,
+                  names: Sequence[str] = tuple(DEFAULTS)) -> DataFrame:
+    """Fit and save each kind of regressor, load the folder back and compare both on the test rows."""
     out_dir = out_dir or work_dir(spark, "model-library")
     _, train, test, counts = persisted_split(spark, tables_dir, out_dir)
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        models = dict(zip(DEFAULTS, pool.map(lambda name: fit_model(
-            name, {}, train, KEY, FEATURES, TARGET, counts.get("train", 0)), DEFAULTS)))
+        models = dict(zip(names, pool.map(lambda name: fit_model(
+            name, {}, train, KEY, FEATURES, TARGET, counts.get("train", 0)), names)))
         list(pool.map(lambda name: model_store.save_model(models[name], f"{out_dir}/models", name), models))
     loaded = model_store.load_all_models(f"{out_dir}/models")
 
@@ -243,7 +244,8 @@ def cached_training_job(spark: SparkSession, tables_dir: str, data_hash: str | N
         n_train, n_test = train.count(), test.count()
         specs = [(r["cache_key"], r["model"], [(e["key"], e["value"]) for e in r["e"]])
                  for r in misses]
-        # Misses are independent fits: run them as concurrent Spark jobs.
+        # Misses are independent fits: run them as concurrent Spark jobs, the longest first.
+        specs = [spec for group in sweep.shared_fits(specs) for _, spec in group]
         with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
             results = list(pool.map(lambda sp: sweep.fit_and_score(
                 sp, train, test, KEY, FEATURES, TARGET, n_train, n_test,
@@ -268,6 +270,24 @@ def cached_training_job(spark: SparkSession, tables_dir: str, data_hash: str | N
                                       "r2_score DOUBLE, rmse DOUBLE")
 
 
+def pending_fits(spark: SparkSession, tables_dir: str, data_hash: str | None = None, out_dir: str | None = None,
+                 train: bool = False) -> DataFrame:
+    """Cache hits and misses of the sweep specs for one data version, as found before training.
+
+    With ``train`` the misses are then fitted and appended to the fit cache under
+    ``out_dir``, so that a later call finds them.  A spec with a list of
+    values is not one fit and stays a miss.
+    """
+    out_dir = out_dir or work_dir(spark, "cached-training")
+    fc = with_saved(read_table(spark, tables_dir, "fit_cache"), f"{out_dir}/fit_cache_appended")
+    data_hash = data_hash or cache.default_data_hash(fc) or ""
+    pending = cache.pending_fits(read_table(spark, tables_dir, "sweep_specs"), fc, data_hash)
+    if train:
+        pending = cut_lineage(pending)
+        cached_training_job(spark, tables_dir, data_hash, out_dir)
+    return pending
+
+
 def promote_best_model(spark: SparkSession, tables_dir: str, experiment: str = "price_model_sweep",
                        name: str = "price_model", metric: str = "r2_score", ascending: bool = False,
                        stage: str = "Production", archive_existing: bool = True,

@@ -50,6 +50,19 @@ def test_cached_training_job(spark, tiny, tmp_path):
     assert again == {k: "cached" if r["source"] == "trained" else r["source"] for k, r in rows.items()}
 
 
+def test_pending_fits_are_trained_once(spark, tiny, tmp_path):
+    folder = _tables(spark, tiny, tmp_path, [("ridge", {"alpha": "2.0"}, None), ("ridge", {"alpha": "1,2"}, None)])
+    first, second = (sorted(r["status"] for r in jobs.pending_fits(
+        spark, folder, "v1", f"{tmp_path}/out", train=True).collect()) for _ in range(2))
+    assert first == ["miss", "miss"] and second == ["hit", "miss"]
+
+
+def test_loaded_models_predict_the_same(spark, tiny):
+    rows = jobs.model_library(spark, tiny, names=["ridge", "decision_tree", "knn"]).collect()
+    assert {r["model_type"] for r in rows} == {"ridge", "decision_tree", "knn"}
+    assert all(r["n_different"] == 0 and r["n_scored"] > 0 and r["r2_score"] is not None for r in rows)
+
+
 def test_saved_versions_and_deletions_are_read_back(spark, tiny, tmp_path):
     registry_dir, tombstones = f"file://{tmp_path}/registry", f"file://{tmp_path}/deleted"
     first, second = (analytics.register_best(spark, tiny, registry_dir=registry_dir).first() for _ in range(2))

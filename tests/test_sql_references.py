@@ -27,7 +27,7 @@ CASES = [
     ("transition_stage", analytics.transition_stage, registry.TRANSITION_STAGE_SQL),
     ("promote_best_model", jobs.promote_best_model, registry.PROMOTE_BEST_MODEL_SQL),
     ("cache_key", analytics.cache_key, cache.CACHE_KEY_SQL),
-    ("pending_fits", analytics.pending_fits, cache.PENDING_FITS_SQL),
+    ("pending_fits", jobs.pending_fits, cache.PENDING_FITS_SQL),
     ("union_results", analytics.union_results, results.UNION_RESULTS_SQL),
     ("normalize_results", analytics.normalize_results, results.NORMALIZE_RESULTS_SQL),
     ("leaderboard", analytics.leaderboard, results.LEADERBOARD_SQL),
