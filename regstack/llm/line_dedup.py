@@ -1,10 +1,12 @@
 """Delete blocks of lines that a later document shares with an earlier one.
 
-A line that stands once in a document is rare enough to tie it to others: each
-such line links the document to the first one that has it once as well.  So a
-document has at most as many partners as lines, however many copies of them
-there are.  Every linked pair is aligned by patience diff, and what both have in
-common in the same order is deleted from the later document.
+Three things tie a document to the first one that has them as well: a line that
+stands once in it, the second and each further occurrence of a line, and two
+neighbouring lines.  The last find documents that agree in the order of lines
+which the first holder of each line has in another order.  So a document has at
+most twice as many partners as lines, however many copies of them there are.
+Every linked pair is aligned by patience diff, and what both have in common in
+the same order is deleted from the later document.
 """
 
 from __future__ import annotations
@@ -23,15 +25,41 @@ from regstack.session import cut_lineage
 from regstack.sources.tables import read_table
 
 
+def _numbered(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item, how often it stands in its text before, and in all."""
+    order = np.lexsort((hashes, rows))
+    new = np.r_[True, (np.diff(rows[order]) != 0) | (hashes[order][1:] != hashes[order][:-1])][: len(rows)]
+    first = np.flatnonzero(new)
+    group = np.cumsum(new) - 1
+    before, count = np.zeros(len(rows), np.uint64), np.zeros(len(rows), np.int64)
+    before[order] = np.arange(len(rows)) - first[group]
+    count[order] = np.diff(np.r_[first, len(rows)])[group]
+    return before, count
+
+
+def _links(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of all that ties a text to others; none comes twice in a text."""
+    before, count = _numbered(rows, hashes)
+    tied = (count == 1) | (before > 0)
+    beside = np.flatnonzero(rows[1:] == rows[:-1])
+    pairs = text.rolling(hashes, 2)[beside]
+    again, _ = _numbered(rows[beside], pairs)
+    owner = np.r_[rows[tied], rows[beside]]
+    links = text.mix(np.r_[hashes[tied], pairs] + np.r_[before[tied], again] * np.uint64(text.BASE))
+    order = np.argsort(owner, kind="stable")
+    return owner[order], links[order]
+
+
 def _lines(batch: pa.RecordBatch) -> dict:
-    """Hashes of each text's lines, without the blanks around them; lines without a word are left out."""
+    """Hashes of each text's lines, without the blanks around them, and its links; lines without a word are left out."""
     data, offsets = text.as_bytes(batch["text"])
     words, lines = text.split(data, offsets, text.PLAIN), text.split(data, offsets, text.LINES)
     low, high = np.searchsorted(words.start, lines.start), np.searchsorted(words.start, lines.end)
     filled = low < high
     hashes = text.span_hash(text.running_sums(data), words.start[low[filled]], words.end[high[filled] - 1])
-    at = np.r_[0, np.cumsum(np.bincount(text.owners(lines.first)[filled], minlength=batch.num_rows))].astype(np.int32)
-    return {"lines": pa.ListArray.from_arrays(at, pa.array(hashes.view(np.int64)))}
+    rows = text.owners(lines.first)[filled]
+    listed = lambda rows, values: pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32), pa.array(values.view(np.int64)))
+    return {"lines": listed(rows, hashes), "links": listed(*_links(rows, hashes))}
 
 
 def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -79,12 +107,13 @@ def shared_lines(docs: DataFrame) -> DataFrame:
     """Numbers of the lines that each document shares with earlier ones, packed by group of documents."""
     groups = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(spans.NULL_ID)).alias("doc"), "text")
-    rows = annotate(keyed, ["doc"], _lines, "lines array<long>").select("row.doc", "lines").filter("size(lines) > 0")
+    rows = annotate(keyed, ["doc"], _lines, "lines array<long>, links array<long>").select("row.doc", "lines", "links").filter("size(lines) > 0")
     rows = cut_lineage(rows.distinct())
 
-    once = rows.select("doc", F.explode("lines").alias("line")).groupBy("doc", "line").count().filter("count = 1")
-    first = cut_lineage(once.groupBy("line").agg(F.min("doc").alias("earlier"), F.count("*").alias("n")).filter("n > 1"))  # its own exchange lets Spark split a common line
-    pairs = once.join(first, "line").filter("doc > earlier").select("doc", "earlier").distinct()
+    links = rows.select("doc", F.explode("links").alias("link"))
+    first = cut_lineage(links.groupBy("link").agg(F.min("doc").alias("earlier"), F.count("*").alias("n")).filter("n > 1"))  # its own exchange lets Spark split a common line
+    pairs = links.join(first, "link").filter("doc > earlier").select("doc", "earlier").distinct()
+    rows = rows.select("doc", "lines")
     earlier = rows.select(F.col("doc").alias("earlier"), F.col("lines").alias("earlier_lines"))
     pairs = pairs.join(earlier, "earlier").join(rows, "doc")
 

@@ -42,6 +42,15 @@ def test_blocks_go_from_the_later_document(spark):
     assert got[7] == (4, 4, "")
 
 
+def test_copies_go_whatever_the_first_holders_of_their_lines_have(spark):
+    rows = [(1, "beta\nalpha"), (2, "alpha\nbeta\nown"), (3, "new\nalpha\nbeta"), (4, "twice\ntwice\nmore\nmore"), (5, "twice\ntwice\nmore\nmore")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.row.doc_id: (r.n_removed, r.kept) for r in remove_shared_lines(docs, ["doc_id"]).collect()}
+    assert got[1] == (0, rows[0][1]) and got[4] == (0, rows[3][1])
+    assert got[3] == (2, "new")
+    assert got[5] == (4, "")
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b\nc"), (4, "a b\nd"), (4, "a b\nd"), (5, None), (6, ""), (7, "c")], "doc_id long, text string")
     docs = docs.selectExpr("*", "CAST(9 AS BIGINT) AS n_chars", "3 AS kept", "4 AS doc")
