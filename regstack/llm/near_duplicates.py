@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from regstack.llm import text
 from regstack.llm.annotate import annotate
@@ -128,6 +128,11 @@ def _compare(similarity: float):
     return compare
 
 
+def _keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """The columns, behind the id and a hash of the text, which name a document together."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("key"), F.xxhash64("text").alias("content"), *columns)
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, block: int = BLOCK) -> DataFrame:
     """Group documents by the Jaccard similarity of their sets of five consecutive words.
 
@@ -139,22 +144,30 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
     Null texts and texts without words have no links and are classes of their
     own.  Repeated rows are copies of each other.  A null ``doc_id`` comes before
-    all others.  Other columns are ignored.
+    all others.  Different texts without an id, or under the same one, are
+    documents of their own.  Other columns are ignored.
     """
-    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("key"), "text")
-    signed = cut_lineage(annotate(keyed, ["key"], _signature(prefix_depth(similarity, recall)), "class long, n_words long, nodes array<long>").select("row.key", "class", "n_words", "nodes"))
-    classes = signed.filter("n_words > 0").groupBy("class", "n_words").agg(F.min("key").alias("node"), F.count("*").alias("copies"), F.first("nodes").alias("nodes"))
-    classes = cut_lineage(classes)
+    shown = lambda c: F.when(c != NULL_ID, c)
+    return _grouped(docs, similarity, recall, block).select(shown(F.col("key")).alias("doc_id"), shown(F.col("least.key")).alias("copy_of"), shown(F.col("top.key")).alias("class_id"), "n_links")
+
+
+def _grouped(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, block: int = BLOCK) -> DataFrame:
+    """``key`` and ``content`` of each document, the same of its first copy (``least``) and of its class (``top``), and ``n_links``."""
+    keyed = _keyed(docs, "text")
+    signed = annotate(keyed, ["key", "content"], _signature(prefix_depth(similarity, recall)), "class long, n_words long, nodes array<long>")
+    signed = cut_lineage(signed.select("row.key", "row.content", "class", "n_words", "nodes"))
+    classes = signed.filter("n_words > 0").groupBy("class", "n_words").agg(F.min(F.struct("key", "content")).alias("least"), F.count("*").alias("copies"), F.first("nodes").alias("nodes"))
+    classes = cut_lineage(classes.orderBy("least").withColumn("node", F.monotonically_increasing_id()))  # numbers in the order of the documents
 
     placed = classes.select("node", F.explode("nodes").alias("at"))
     met = placed.groupBy("at").agg(F.min("node").alias("least"), F.count("*").alias("n")).filter("n > 1")
     groups = components(placed.join(met, "at").select(F.col("node").alias("u"), F.col("least").alias("v")))
     groups = groups.union(groups.select("root", "root").distinct())
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    members = groups.join(blocks, "root").join(classes.select("node", "class", "copies"), "node")
+    members = groups.join(blocks, "root").join(classes.select("node", "least.*", F.col("class").alias("expected"), "copies"), "node")
     members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
 
-    chosen = keyed.join(members.withColumnRenamed("class", "expected"), F.col("key") == F.col("node"))
+    chosen = keyed.join(members, ["key", "content"])
     sets = annotate(chosen, ["node", "root", "copies", "block", "blocks", "expected"], _sets, "class long, shingles binary").filter("class = row.expected")
     other = F.explode(F.expr("sequence(0, row.blocks - 1)"))
     paired = sets.select("row.node", "row.root", "row.copies", "row.block", "shingles", other.alias("other"))
@@ -163,20 +176,21 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
     roots = components(linked.select(F.col("node").alias("u"), F.col("root").alias("v")))
     links = linked.groupBy("node").agg(F.sum("links").cast("long").alias("links"))
-    found = classes.select("class", "n_words", "node", "copies").join(links, "node", "left").join(roots, "node", "left")
-    out = signed.select("key", "class", "n_words").join(found, ["class", "n_words"], "left")
-    shown = lambda c: F.when(c != NULL_ID, c)
+    tops = roots.join(classes.select(F.col("node").alias("root"), F.col("least").alias("top")), "root").select("node", "top")
+    found = classes.select("class", "n_words", "node", "least", "copies").join(links, "node", "left").join(tops, "node", "left")
+    out = signed.select("key", "content", "class", "n_words").join(found, ["class", "n_words"], "left")
+    own = F.struct("key", "content")
     return out.select(
-        shown(F.col("key")).alias("doc_id"), shown(F.coalesce("node", "key")).alias("copy_of"), shown(F.coalesce("root", "node", "key")).alias("class_id"),
+        "key", "content", F.coalesce("least", own).alias("least"), F.coalesce("top", "least", own).alias("top"),
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
     )
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each class of near duplicates, the one with the smallest id, with all its columns."""
-    kept = near_duplicates(docs).filter("doc_id <=> class_id").select(F.coalesce("doc_id", F.lit(NULL_ID)).alias("kept_key")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("kept_key")).join(kept, "kept_key")
-    first = Window.partitionBy("kept_key").orderBy(F.col("row.text").asc_nulls_last())
+    kept = _grouped(docs).filter("key = top.key AND content = top.content").select("key", "content").distinct()
+    rows = _keyed(docs, F.struct("*").alias("row")).join(kept, ["key", "content"])
+    first = Window.partitionBy("key", "content").orderBy(F.col("row.text").asc_nulls_last())
     return rows.withColumn("copy", F.row_number().over(first)).filter("copy = 1").select("row.*")
 
 

@@ -49,6 +49,14 @@ def test_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_without_an_own_id_stay_apart(spark):
+    rows = [(None, "a b c d e f"), (None, "quite other words stand here"), (3, "Quite other words stand here!"), (3, "u v w x y z"), (4, "U v w x y z"), (None, None)]  # made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.class_id or 0, r.n_links) for r in near_duplicates(docs).collect())
+    assert got == [(0, 0, 0), (0, 0, 0), (0, 0, 1), (3, 0, 1), (3, 3, 1), (4, 3, 1)]
+    assert {tuple(r) for r in keep_one_of_each(docs).collect()} == {rows[0], rows[1], rows[3], rows[5]}
+
+
 def test_components_of_a_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 105), (105, 103), (7, 7)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "u long, v long")).collect()}
