@@ -106,7 +106,7 @@ def aligned(first: list[int], second: list[int]) -> list[int]:
 def shared_lines(docs: DataFrame) -> DataFrame:
     """Numbers of the lines that each document shares with earlier ones, packed by group of documents."""
     groups = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(spans.NULL_ID)).alias("doc"), "text")
+    keyed = spans.keyed(docs, "text").select(F.struct("key", "content").alias("doc"), "text")
     rows = annotate(keyed, ["doc"], _lines, "lines array<long>, links array<long>").select("row.doc", "lines", "links").filter("size(lines) > 0")
     rows = cut_lineage(rows.distinct())
 
@@ -120,12 +120,12 @@ def shared_lines(docs: DataFrame) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, line = [], []
-            for d, first, second in zip(*(batch[c].to_pylist() for c in ("doc", "earlier_lines", "lines")), strict=True):
+            for d, (first, second) in enumerate(zip(batch["earlier_lines"].to_pylist(), batch["lines"].to_pylist(), strict=True)):
                 found = aligned(first, second)
                 doc += [d] * len(found)
                 line += found
             if doc:
-                yield spans.by_group(*spans.runs(np.array(doc, np.int64), np.array(line, np.int64), 1), groups)
+                yield spans.by_group(*spans.runs(spans.named(batch["doc"])[doc], np.array(line, np.int64), 1), groups)
 
     return pairs.mapInArrow(align, "bucket int, doc binary, start binary")
 
@@ -139,8 +139,9 @@ def remove_shared_lines(docs: DataFrame, keep: list[str]) -> DataFrame:
     ``n_removed`` and ``kept`` (the rest of the text, unchanged).
 
     A null text has no lines and becomes empty.  A null ``doc_id`` comes before
-    all others.  Rows that share a ``doc_id`` are copies of one document: what is
-    deleted in one is deleted in all, and they do not empty each other.
+    all others.  Different texts without an id, or under the same one, are
+    documents of their own, in the order of a hash of their text.  Rows with equal
+    id and text are copies of one document and do not empty each other.
     """
 
     def cut(body: bytes, found: np.ndarray) -> tuple:

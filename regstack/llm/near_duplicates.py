@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from regstack.llm import text
 from regstack.llm.annotate import annotate
 from regstack.llm.components import components
-from regstack.llm.spans import NULL_ID
+from regstack.llm.spans import NULL_ID, keyed
 from regstack.session import cut_lineage
 from regstack.sources.tables import read_table
 
@@ -128,11 +128,6 @@ def _compare(similarity: float):
     return compare
 
 
-def _keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
-    """The columns, behind the id and a hash of the text, which name a document together."""
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("key"), F.xxhash64("text").alias("content"), *columns)
-
-
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, block: int = BLOCK) -> DataFrame:
     """Group documents by the Jaccard similarity of their sets of five consecutive words.
 
@@ -153,8 +148,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
 def _grouped(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, block: int = BLOCK) -> DataFrame:
     """``key`` and ``content`` of each document, the same of its first copy (``least``) and of its class (``top``), and ``n_links``."""
-    keyed = _keyed(docs, "text")
-    signed = annotate(keyed, ["key", "content"], _signature(prefix_depth(similarity, recall)), "class long, n_words long, nodes array<long>")
+    texts = keyed(docs, "text")
+    signed = annotate(texts, ["key", "content"], _signature(prefix_depth(similarity, recall)), "class long, n_words long, nodes array<long>")
     signed = cut_lineage(signed.select("row.key", "row.content", "class", "n_words", "nodes"))
     classes = signed.filter("n_words > 0").groupBy("class", "n_words").agg(F.min(F.struct("key", "content")).alias("least"), F.count("*").alias("copies"), F.first("nodes").alias("nodes"))
     classes = cut_lineage(classes.orderBy("least").withColumn("node", F.monotonically_increasing_id()))  # numbers in the order of the documents
@@ -167,7 +162,7 @@ def _grouped(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RE
     members = groups.join(blocks, "root").join(classes.select("node", "least.*", F.col("class").alias("expected"), "copies"), "node")
     members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
 
-    chosen = keyed.join(members, ["key", "content"])
+    chosen = texts.join(members, ["key", "content"])
     sets = annotate(chosen, ["node", "root", "copies", "block", "blocks", "expected"], _sets, "class long, shingles binary").filter("class = row.expected")
     other = F.explode(F.expr("sequence(0, row.blocks - 1)"))
     paired = sets.select("row.node", "row.root", "row.copies", "row.block", "shingles", other.alias("other"))
@@ -189,7 +184,7 @@ def _grouped(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RE
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each class of near duplicates, the one with the smallest id, with all its columns."""
     kept = _grouped(docs).filter("key = top.key AND content = top.content").select("key", "content").distinct()
-    rows = _keyed(docs, F.struct("*").alias("row")).join(kept, ["key", "content"])
+    rows = keyed(docs, F.struct("*").alias("row")).join(kept, ["key", "content"])
     first = Window.partitionBy("key", "content").orderBy(F.col("row.text").asc_nulls_last())
     return rows.withColumn("copy", F.row_number().over(first)).filter("copy = 1").select("row.*")
 

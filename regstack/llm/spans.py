@@ -1,4 +1,9 @@
-"""Removal of repeated spans from the texts that hold them."""
+"""Removal of repeated spans from the texts that hold them.
+
+A document is named by two numbers, its id and a hash of its text, so that
+different texts without an id, or under the same one, stay apart.  Arrays of
+documents have a row of both for each; documents are ordered by them.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DataType, StructType
 
 from regstack.llm import text
@@ -15,8 +20,24 @@ NULL_ID = -(1 << 63)
 KINDS = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
 
 
-def ids(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["doc_id"].fill_null(NULL_ID).to_numpy()
+def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """The columns, behind ``key`` and ``content``, which name a document together."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("key"), F.xxhash64("text").alias("content"), *columns)
+
+
+def named(batch: pa.RecordBatch | pa.StructArray) -> np.ndarray:
+    """The documents of a batch with the columns of keyed()."""
+    column = batch.field if isinstance(batch, pa.StructArray) else batch.column
+    return np.stack([column("key").to_numpy(), column("content").to_numpy()], 1)
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The documents that a binary column holds."""
+    return text.unpacked(column, np.int64)[0].reshape(-1, 2)
+
+
+def _differ(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a[:, 0] != b[:, 0]) | (a[:, 1] != b[:, 1])
 
 
 def later(first_key: np.ndarray, second_key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -27,29 +48,29 @@ def later(first_key: np.ndarray, second_key: np.ndarray, doc: np.ndarray, start:
     several[1:] |= same
     several[:-1] |= same
     order = order[several]
-    order = order[np.lexsort((start[order], doc[order], second_key[order], first_key[order]))]
+    order = order[np.lexsort((start[order], doc[order, 1], doc[order, 0], second_key[order], first_key[order]))]
     a, b, d, s = first_key[order], second_key[order], doc[order], start[order]
     new = np.ones(len(order), bool)
     new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
     earliest = np.flatnonzero(new)[np.cumsum(new) - 1]
     out = np.zeros(len(first_key), bool)
-    out[order] = (d != d[earliest]) | (s != s[earliest])
+    out[order] = _differ(d, d[earliest]) | (s != s[earliest])
     return out
 
 
 def runs(doc: np.ndarray, start: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, begin and end of what the windows cover, joined where they meet."""
-    order = np.lexsort((start, doc))
+    order = np.lexsort((start, doc[:, 1], doc[:, 0]))
     doc, start = doc[order], start[order]
     new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + size)
+    new[1:] = _differ(doc[1:], doc[:-1]) | (start[1:] > start[:-1] + size)
     first = np.flatnonzero(new)
     return doc[first], start[first], start[np.r_[first[1:], len(doc)] - 1] + size if len(doc) else start
 
 
 def by_group(doc: np.ndarray, begin: np.ndarray, end: np.ndarray, groups: int) -> pa.RecordBatch:
     """Pack spans into one row for each group of documents."""
-    group = doc % groups
+    group = (doc[:, 0] + doc[:, 1]) % groups
     order = np.argsort(group, kind="stable")
     full, rows = np.unique(group[order], return_inverse=True)
     places = np.stack([begin, end], 1)[order].astype(np.int32).ravel()
@@ -58,11 +79,14 @@ def by_group(doc: np.ndarray, begin: np.ndarray, end: np.ndarray, groups: int) -
 
 def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All spans of each document of a group, in one row."""
-    held = [(text.unpacked(b["doc"], np.int64)[0], text.unpacked(b["start"], np.int32)[0].reshape(-1, 2)) for b in batches]
+    held = [(unpacked(b["doc"]), text.unpacked(b["start"], np.int32)[0].reshape(-1, 2)) for b in batches]
     doc, places = (np.concatenate(x) for x in zip(*held, strict=True))
-    order = np.argsort(doc, kind="stable")
-    named, rows = np.unique(doc[order], return_inverse=True)
-    yield pa.record_batch({"doc": named, "found": text.lists(np.repeat(rows, 2), len(named), places[order].ravel())})
+    order = np.lexsort((doc[:, 1], doc[:, 0]))
+    doc = doc[order]
+    new = np.ones(len(doc), bool)
+    new[1:] = _differ(doc[1:], doc[:-1])
+    first = doc[new]
+    yield pa.record_batch({"key": first[:, 0].copy(), "content": first[:, 1].copy(), "found": text.lists(np.cumsum(new) - 1, len(first), places[order])})
 
 
 def covered(found: np.ndarray, length: int) -> np.ndarray:
@@ -90,8 +114,8 @@ def rewrite(docs: DataFrame, removed: DataFrame, keep: list[str], fields: str, c
             types = [KINDS[f.dataType.typeName()] for f in schema.fields[1:]]
             yield pa.record_batch({"row": batch["row"]} | {n: pa.array(v, t) for n, v, t in zip(names, zip(*rows), types, strict=True)})
 
-    found = removed.groupBy("bucket").applyInArrow(by_document, "doc long, found binary")
-    source = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("key"), F.col("text").cast("binary").alias("text"))
+    found = removed.groupBy("bucket").applyInArrow(by_document, "key long, content long, found binary")
+    source = keyed(docs, F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col("text").cast("binary").alias("text"))
     schema = StructType([source.schema["row"], *DataType.fromDDL(fields).fields])
-    joined = source.join(found, F.col("key") == F.col("doc"), "left").select("row", "text", "found")
+    joined = source.join(found, ["key", "content"], "left").select("row", "text", "found")
     return joined.mapInArrow(apply, schema)

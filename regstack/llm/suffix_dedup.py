@@ -55,7 +55,7 @@ def _chunks(batch: pa.RecordBatch, sketch: tuple, size: int, gram: int) -> dict[
     length = end - begin + size - 1
     doc = np.searchsorted(offsets, begin, "right") - 1
     return {
-        "anchor": anchor, "hash": text.span_hash(text.running_sums(data), begin, begin + length), "doc": spans.ids(batch)[doc],
+        "anchor": anchor, "hash": text.span_hash(text.running_sums(data), begin, begin + length), "doc": spans.named(batch)[doc],
         "start": begin - offsets[doc], "size": length, "again": (count > 1) | (high - low > 8), "body": data[_places(begin, length)],
     }
 
@@ -67,7 +67,7 @@ def _chosen(chunks: dict[str, np.ndarray], rows: np.ndarray) -> dict[str, np.nda
 
 def _sort_suffixes(chunks: dict[str, np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, begin and end of each run of bytes that repeats an earlier window."""
-    chunks = _chosen(chunks, np.lexsort((chunks["start"], chunks["doc"])))
+    chunks = _chosen(chunks, np.lexsort((chunks["start"], chunks["doc"][:, 1], chunks["doc"][:, 0])))
     begin, windows = np.cumsum(chunks["size"]) - chunks["size"], chunks["size"] - size + 1
     places = _places(begin, windows)
     gone = np.zeros(len(chunks["body"]) + 1, np.int8)
@@ -82,7 +82,6 @@ def _sort_suffixes(chunks: dict[str, np.ndarray], size: int) -> tuple[np.ndarray
 def repeated_strings(docs: DataFrame, size: int = SIZE, bits: int = count_min.BITS) -> DataFrame:
     """Spans of bytes covered by strings of ``size`` that also start earlier, packed by group of documents."""
     gram = max(1, min(_GRAM, size // 2))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def anchors_of(batch: pa.RecordBatch) -> np.ndarray:
@@ -90,7 +89,7 @@ def repeated_strings(docs: DataFrame, size: int = SIZE, bits: int = count_min.BI
         anchors, grams = count_min.window_anchors(text.PLAIN.value[data], offsets, size, gram)
         return grams[count_min.occurrences(anchors, grams)]
 
-    sketch = count_min.repeated_anchors(docs, anchors_of, bits)
+    sketch = count_min.repeated_anchors(docs.select("text"), anchors_of, bits)
 
     def whole(chunks: dict[str, np.ndarray]) -> tuple[pa.RecordBatch, dict[str, np.ndarray]]:
         """Settle chunks that repeat from end to end; the others go on."""
@@ -126,7 +125,7 @@ def repeated_strings(docs: DataFrame, size: int = SIZE, bits: int = count_min.BI
             if len(known):
                 yield known.select(["bucket", "doc", "start"])
             rest = batch.filter(batch["anchor"].is_valid())
-            held.append({k: text.unpacked(rest[k], kind)[0] for k, kind in _KINDS.items()})
+            held.append({k: text.unpacked(rest[k], kind)[0] for k, kind in _KINDS.items()} | {"doc": spans.unpacked(rest["doc"])})
         known, chunks = whole({k: np.concatenate([h[k] for h in held]) for k in _KINDS})
         yield known
         _, single = np.unique(np.stack([chunks["hash"], chunks["size"].astype(np.uint64)]), axis=1, return_index=True) if len(chunks["hash"]) else (0, np.zeros(0, np.int64))
@@ -142,7 +141,7 @@ def repeated_strings(docs: DataFrame, size: int = SIZE, bits: int = count_min.BI
             at = to
 
     schema = "bucket int, " + ", ".join(f"{k} binary" for k in _KINDS)
-    return docs.mapInArrow(candidates, schema).groupBy("bucket").applyInArrow(resolve, "bucket int, doc binary, start binary")
+    return spans.keyed(docs, "text").mapInArrow(candidates, schema).groupBy("bucket").applyInArrow(resolve, "bucket int, doc binary, start binary")
 
 
 def remove_repeated_strings(docs: DataFrame, size: int = SIZE, bits: int = count_min.BITS) -> DataFrame:
@@ -154,9 +153,10 @@ def remove_repeated_strings(docs: DataFrame, size: int = SIZE, bits: int = count
     runs) and ``kept`` (the remaining bytes, which may cut characters).
 
     A null text is empty; a text shorter than ``size`` stays.  A null ``doc_id``
-    comes before all others.  Rows that share a ``doc_id`` are copies of one
-    document: what is removed in one is removed in all, and strings at the same
-    place in them do not remove each other.  Other columns are ignored.
+    comes before all others.  Different texts without an id, or under the same
+    one, are documents of their own, in the order of a hash of their text.  Rows
+    with equal id and text are copies of one document and do not remove each
+    other's bytes.  Other columns are ignored.
     ``size`` must be 16 or more, and no more than ``suffixes.DEPTH``.
     """
     if not 16 <= size <= suffixes.DEPTH:

@@ -171,8 +171,8 @@ def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray
 
 
 def lists(rows: np.ndarray, size: int, values: np.ndarray) -> pa.Array:
-    """Binary column with the packed values of each of ``size`` rows; ``rows`` is sorted."""
-    offsets = np.searchsorted(rows, np.arange(size + 1)) * values.dtype.itemsize
+    """Binary column with the packed values of each of ``size`` rows; ``rows`` is sorted.  A value may be a row of numbers."""
+    offsets = np.searchsorted(rows, np.arange(size + 1)) * values.dtype.itemsize * (values.shape[1] if values.ndim > 1 else 1)
     return pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(packed(values))])
 
 

@@ -28,7 +28,6 @@ _FLUSH = 3_000_000
 def repeated_windows(docs: DataFrame, size: int = WINDOW, bits: int = count_min.BITS) -> DataFrame:
     """Spans of words covered by windows of ``size`` that also start earlier, packed by group of documents."""
     gram = max(1, min(_GRAM, size // 2))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def split(batch: pa.RecordBatch) -> text.Words:
         return text.split(*text.as_bytes(batch["text"]), text.PLAIN)
@@ -38,7 +37,7 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW, bits: int = count_min.
         anchors, grams = count_min.window_anchors(words.hash, words.first, size, gram)
         return grams[count_min.occurrences(anchors, grams)]
 
-    sketch = count_min.repeated_anchors(docs, anchors_of, bits)
+    sketch = count_min.repeated_anchors(docs.select("text"), anchors_of, bits)
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def emit(held: list[tuple]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +64,7 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW, bits: int = count_min.
             if not len(at):
                 continue
             doc = text.owners(words.first)[at]
-            held.append((anchors[at], text.rolling(words.hash, size)[at], text.rolling(words.hash, size, _SECOND)[at], spans.ids(batch)[doc], at - words.first[doc]))
+            held.append((anchors[at], text.rolling(words.hash, size)[at], text.rolling(words.hash, size, _SECOND)[at], spans.named(batch)[doc], at - words.first[doc]))
             count += len(at)
             if count >= _FLUSH:
                 yield from emit(held)
@@ -80,12 +79,12 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW, bits: int = count_min.
             if len(known):
                 yield known.select(["bucket", "doc", "start"])
             rest = batch.filter(batch["a"].is_valid())
-            held.append([text.unpacked(rest[k], kind)[0] for k, kind in (("a", np.uint64), ("b", np.uint64), ("doc", np.int64), ("start", np.int32))])
-        a, b, doc, start = map(np.concatenate, zip(*held, strict=True))
+            held.append([text.unpacked(rest[k], kind)[0] for k, kind in (("a", np.uint64), ("b", np.uint64), ("start", np.int32))] + [spans.unpacked(rest["doc"])])
+        a, b, start, doc = map(np.concatenate, zip(*held, strict=True))
         later = spans.later(a, b, doc, start)
         yield spans.by_group(*spans.runs(doc[later], start[later], size), buckets)
 
-    return docs.mapInArrow(candidates, "bucket int, a binary, b binary, doc binary, start binary").groupBy("bucket").applyInArrow(resolve, "bucket int, doc binary, start binary")
+    return spans.keyed(docs, "text").mapInArrow(candidates, "bucket int, a binary, b binary, doc binary, start binary").groupBy("bucket").applyInArrow(resolve, "bucket int, doc binary, start binary")
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, bits: int = count_min.BITS) -> DataFrame:
@@ -96,10 +95,10 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, bits: int = co
     ``n_removed`` and ``kept`` (the remaining words joined by one space).
 
     A null or empty text has no words.  A text shorter than ``size`` words stays.
-    A null ``doc_id`` comes before all others.  Rows that share a ``doc_id`` are
-    copies of one document: a place removed in one is removed in all, and
-    windows at the same place in them do not remove each other.  Other columns
-    are ignored.
+    A null ``doc_id`` comes before all others.  Different texts without an id, or
+    under the same one, are documents of their own, in the order of a hash of
+    their text.  Rows with equal id and text are copies of one document and do
+    not remove each other's words.  Other columns are ignored.
     """
 
     def cut(body: bytes, found: np.ndarray) -> tuple:

@@ -51,6 +51,12 @@ def test_copies_go_whatever_the_first_holders_of_their_lines_have(spark):
     assert got[5] == (4, "")
 
 
+def test_texts_without_an_own_id_are_compared(spark):
+    docs = spark.createDataFrame([(None, "alpha\nbeta"), (None, "alpha\nbeta\nown"), (None, "other\ntext"), (5, "a\nb"), (5, "c\nd\na\nb")], "doc_id long, text string")
+    got = [(r.n_lines, r.n_removed) for r in remove_shared_lines(docs, ["doc_id"]).collect()]
+    assert sorted(n for _, n in got) == [0, 0, 0, 2, 2]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b\nc"), (4, "a b\nd"), (4, "a b\nd"), (5, None), (6, ""), (7, "c")], "doc_id long, text string")
     docs = docs.selectExpr("*", "CAST(9 AS BIGINT) AS n_chars", "3 AS kept", "4 AS doc")

@@ -55,3 +55,11 @@ def test_suffix_order(monkeypatch, bucket):
     assert sorted(order) == list(places)
     heads = [body[i : i + 100] for i in order]
     assert heads == sorted(heads)
+
+
+def test_texts_without_an_own_id_stay_apart(spark):
+    shared, own, other = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("s", 40), ("t", 50), ("u", 90)))  # made up for the test
+    docs = spark.createDataFrame([(None, shared), (None, own + shared), (None, other)], "doc_id long, text string")
+    got = {r.n_bytes: (r.n_removed, bytes(r.kept).decode()) for r in remove_repeated_strings(docs, bits=16).collect()}
+    assert got[len(other)] == (0, other)
+    assert sorted([got[len(shared)], got[len(own + shared)]]) in ([(0, shared), (len(shared), own)], [(0, own + shared), (len(shared), "")])

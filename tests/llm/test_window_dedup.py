@@ -32,3 +32,14 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_repeated_passages(docs, bits=16).collect())
     assert got == [(0, 30, 0), (4, 30, 30), (4, 30, 30), (5, 0, 0)]
     assert remove_repeated_passages(docs.limit(0), bits=16).count() == 0
+
+
+def test_texts_without_an_own_id_stay_apart(spark):
+    shared, own = (" ".join(f"{c}{i}" for i in range(30)) for c in "st")  # made up for the test
+    other = " ".join(f"u{i}" for i in range(70))
+    rows = [(None, shared), (None, own + " " + shared), (None, other), (7, "own words " + shared), (7, other + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.n_words: (r.n_removed, r.kept) for r in remove_repeated_passages(docs, bits=16).collect()}
+    assert got[70] == (0, other)
+    assert sorted([got[30], got[60]]) in ([(0, shared), (30, own)], [(0, own + " " + shared), (30, "")])
+    assert got[32] == (30, "own words") and got[71] == (70, "end")
