@@ -3,7 +3,9 @@
 Every paragraph gives points for its length and its commas to the elements
 around it, most to the nearest.  An element's points are discounted by the
 share of its text that is in links.  The best element is the article's
-container; siblings that score well beside it belong to the article too.
+container; siblings that score well beside it belong to the article too.  If
+there are any, or a title or paragraph directly beside the container, the
+article goes on around it, and all that is not mostly links is kept there.
 Elements that are navigation, advertising, forms, notices or comments by their
 tag or their names take no part.
 """
@@ -138,12 +140,15 @@ def main_text(html: str) -> str:
     chosen = {best} | {n for n in range(1, count) if page.parent[n] == page.parent[best] and page.tag[best] not in ("article", "main", "body") and scores[n] > _SIBLING_SHARE * scores[best]}
     if not scores[best]:
         return ""
+    around = page.parent[best]
+    beside = [page.tag[node] in ("p", "h1") and holder == around and page.tag[best] not in ("article", "body") for (node, _, _), holder in zip(page.blocks, holders, strict=True)]
+    goes_on = page.tag[best] not in ("article", "main", "body") and (len(chosen) > 1 or any(beside))
     kept = []
-    for (node, body, _), holder in zip(page.blocks, holders, strict=True):
-        beside = page.tag[node] in ("p", "h1") and holder == page.parent[best] and page.tag[best] not in ("article", "body")
-        while node > 0 and node not in chosen:
+    for (node, body, in_links), near in zip(page.blocks, beside, strict=True):
+        wanted = chosen | {around} if goes_on and 2 * in_links <= len(body) else chosen
+        while node > 0 and node not in wanted:
             node = page.parent[node]
-        if node > 0 or beside:
+        if node > 0 or near:
             kept.append(body)
     return " ".join(kept)
 

@@ -32,3 +32,12 @@ def test_odd_rows(spark):
     got = sorted((r.row.page_id or 0, r.row.text, r.text) for r in extract_text(pages, ["page_id", "text"]).collect())
     assert got == [(0, 1, ""), (1, 1, LONG), (1, 1, LONG), (2, 1, "")]
     assert extract_text(pages.limit(0), ["url"]).count() == 0
+
+
+def test_article_in_several_divs_is_whole():
+    long = "A sentence, with commas, that goes on for a while, and then some more. " * 6  # made up for the test
+    page = f"""<body><div><a href="/">Home page of the site</a></div><div id="page"><h1>Title</h1><div><p>{long}</p><p>{long}</p></div>
+    <h2>Further</h2><pre>x = 1</pre><ul><li>first item</li><li><a href="/b">another page</a></li></ul>
+    <table><tr><td>cell</td></tr></table><section><p>The end.</p></section></div></body>"""
+    body = " ".join(long.split())
+    assert main_text(page) == f"Title {body} {body} Further x = 1 first item cell The end."
