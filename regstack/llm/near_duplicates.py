@@ -1,10 +1,9 @@
 """Link documents whose sets of word n-grams are similar, and group them.
 
 Documents with the same words are one class, and only one of each goes on.  Its
-MinHash signature is the label in several prefix trees, an LSH forest.  The
-prefixes that two documents must share are shortened from the full label until
-pairs at the threshold are found with the target recall.  Documents that meet in
-a tree are candidates; all pairs among connected candidates are then compared
+MinHash signature consists of bands of one fixed length, the longest with which
+pairs at the threshold are found with the target recall.  Documents that agree in
+a whole band are candidates; all pairs among connected candidates are then compared
 exactly, in blocks of bounded size, so that a group of any size is spread over
 many tasks and its pairs are counted but never written.
 """
@@ -25,14 +24,14 @@ from regstack.sources.tables import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.9999
-TREES = 25
+BANDS = 25
 FULL_DEPTH = 10
 BLOCK = 256
 _TILE = 4096
 
 
-def prefix_depth(similarity: float, recall: float, trees: int = TREES, full: int = FULL_DEPTH) -> int:
-    """The longest prefix that pairs of this similarity share in at least one tree with the target recall."""
+def prefix_depth(similarity: float, recall: float, trees: int = BANDS, full: int = FULL_DEPTH) -> int:
+    """The longest bands of which pairs of this similarity share at least one with the target recall."""
     depth = full
     while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
         depth -= 1
@@ -61,23 +60,23 @@ def _class(words: text.Words) -> np.ndarray:
 
 
 def _signature(depth: int):
-    """The forest's prefixes of each text: one number for a tree and the node reached in it."""
+    """The bands of each text's signature: one number for a band and what it holds."""
     rng = np.random.default_rng(5)
-    factors = rng.integers(1, 1 << 31, (TREES, depth), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    shifts = rng.integers(0, 1 << 32, (TREES, depth), dtype=np.uint32)
+    factors = rng.integers(1, 1 << 31, (BANDS, depth), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    shifts = rng.integers(0, 1 << 32, (BANDS, depth), dtype=np.uint32)
 
     def sign(batch: pa.RecordBatch) -> dict:
         words = text.split(*text.as_bytes(batch["text"]), text.FOLDED)
         rows, hashes = _shingles(words)
         named, begin = np.unique(rows, return_index=True)
-        nodes = np.zeros((batch.num_rows, TREES), np.uint64)
+        nodes = np.zeros((batch.num_rows, BANDS), np.uint64)
         small = (hashes >> np.uint64(32)).astype(np.uint32)
-        for tree in range(TREES if len(named) else 0):
-            node = np.full(len(named), tree + 1, np.uint64)
-            for factor, shift in zip(factors[tree], shifts[tree], strict=True):
+        for band in range(BANDS if len(named) else 0):
+            node = np.full(len(named), band + 1, np.uint64)
+            for factor, shift in zip(factors[band], shifts[band], strict=True):
                 node = text.mix(node * np.uint64(text.BASE) + np.minimum.reduceat(small * factor + shift, begin))
-            nodes[named, tree] = node
-        at = np.r_[0, np.cumsum(np.where(np.diff(words.first) > 0, TREES, 0))].astype(np.int32)
+            nodes[named, band] = node
+        at = np.r_[0, np.cumsum(np.where(np.diff(words.first) > 0, BANDS, 0))].astype(np.int32)
         return {"class": _class(words), "n_words": np.diff(words.first), "nodes": pa.ListArray.from_arrays(at, pa.array(nodes[named].ravel().view(np.int64)))}
 
     return sign
