@@ -9,10 +9,13 @@ that lie across blocks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from regstack.llm import text
@@ -20,10 +23,28 @@ from regstack.llm import text
 KINDS = {2: np.uint16, 4: np.uint32}
 
 
-def read_token_blocks(spark: SparkSession, path: str, block_bytes: int = 1 << 20) -> DataFrame:
-    """Flat token files as rows of ``file``, ``block`` and ``tokens``; files are below 2 GB."""
-    files = spark.read.format("binaryFile").load(path).filter("length > 0").select("path", "content", F.explode(F.expr(f"sequence(0, (length - 1) div {block_bytes})")).alias("block"))
-    return files.select(F.col("path").alias("file"), "block", F.expr(f"substring(content, CAST(block * {block_bytes} + 1 AS INT), {block_bytes})").alias("tokens"))
+def opened(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path in there."""
+    if path.startswith(("file:", "/")):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+
+
+def read_token_blocks(spark: SparkSession, path: str | list[str], block_bytes: int = 1 << 20) -> DataFrame:
+    """Flat token files of any size as rows of ``file``, ``block`` and ``tokens``; each task reads only its blocks."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                system, name = opened(row["file"])
+                with system.open_input_file(name) as file:
+                    tokens = file.read_at(min(block_bytes, row["length"] - row["block"] * block_bytes), row["block"] * block_bytes)
+                yield pa.record_batch({"file": [row["file"]], "block": pa.array([row["block"]], pa.int64()), "tokens": pa.array([tokens], pa.binary())})
+
+    files = spark.read.format("binaryFile").load(path).filter("length > 0")
+    blocks = files.select(F.col("path").alias("file"), "length", F.explode(F.expr(f"sequence(0, (length - 1) div {block_bytes})")).alias("block"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return blocks.repartition(tasks, "file", "block").mapInArrow(read, "file string, block long, tokens binary")
 
 
 def document_tokens(blocks: DataFrame, separator: int, width: int = 2) -> DataFrame:

@@ -19,6 +19,17 @@ def test_round_trip_of_flat_files(spark, tmp_path, block_bytes):
     assert got["b.bin"] == [(i, n, True) for i, n in enumerate(lengths["b.bin"])] + [(40, 5, False)]
 
 
+def test_files_are_not_loaded_whole(spark, tmp_path):
+    np.array([1, 2, 0] * 100, "<u2").tofile(tmp_path / "a b.bin")
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, 100)
+    try:
+        found = document_tokens(read_token_blocks(spark, f"file://{tmp_path}", 64), 0).collect()
+    finally:
+        spark.conf.unset(limit)
+    assert [r.n_tokens for r in found] == [2] * 100
+
+
 def test_odd_rows(spark):
     pack = lambda *ids: np.array(ids, "<u4").tobytes()
     rows = [(None, 0, pack(5, 5)), (None, 1, None), (None, 2, pack()), (None, 3, pack(5, 9, 9)), ("x", None, pack(9))]
