@@ -179,3 +179,8 @@ def lists(rows: np.ndarray, size: int, values: np.ndarray) -> pa.Array:
 def per_text(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
     """How many flags are set in each text; ``first`` has where each text begins, and the end."""
     return np.diff(np.r_[0, np.cumsum(flags)][first])
+
+
+def as_long_rows(column: pa.Array, width: int) -> np.ndarray:
+    """Lists of ``width`` long numbers each, as rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
