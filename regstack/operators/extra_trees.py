@@ -13,8 +13,7 @@ Spark merges the partial sums of the tasks.  Labels are summed as whole
 numbers of a small unit, so sums are exact and a seed gives the same trees
 however the rows are partitioned.
 
-The driver holds the trees.  Their size is bounded by the depth limit; trees
-are grown in groups, so that one level has about ``OPEN_NODES`` nodes at
+The driver holds the trees.  They are grown in groups, so that one level has about ``OPEN_NODES`` nodes at
 most, or those of a single tree.
 """
 
@@ -30,25 +29,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regstack.operators.prep import all_finite
-from regstack.operators.trees import MAX_SUPPORTED_DEPTH
 from regstack.session import cut_lineage
 
 OPEN_NODES = 250_000
+# Depth of trees that grow until their leaves cannot be split.
+NO_LIMIT = 1 << 30
 
 # Node columns: split feature (-1 in a leaf), threshold, left child (the right one follows), mean label.
 Nodes = dict[str, np.ndarray]
 
 
-def _new_nodes(n: int) -> Nodes:
+def new_nodes(n: int) -> Nodes:
     return {"feature": np.full(n, -1), "threshold": np.zeros(n), "child": np.zeros(n, np.int64),
             "value": np.zeros(n)}
 
 
-def _joined(parts: Sequence[Nodes]) -> Nodes:
+def joined(parts: Sequence[Nodes]) -> Nodes:
     return {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
 
 
-def _leaves(x: np.ndarray, nodes: Nodes, roots: np.ndarray) -> np.ndarray:
+def leaves(x: np.ndarray, nodes: Nodes, roots: np.ndarray) -> np.ndarray:
     """The node that each row (down) reaches in each tree (across)."""
     at = np.tile(roots, (len(x), 1))
     rows = np.arange(len(x))[:, None]
@@ -61,7 +61,31 @@ def _leaves(x: np.ndarray, nodes: Nodes, roots: np.ndarray) -> np.ndarray:
         at = np.where(inner, nodes["child"][at] + right, at)
 
 
-class ExtraTreesModel:
+class NodeTrees:
+    """Trees kept as one table of nodes and the place of each root."""
+
+    nodes: Nodes
+    roots: np.ndarray
+
+    @property
+    def n_trees(self) -> int:
+        return len(self.roots)
+
+    @property
+    def n_leaves(self) -> int:
+        return int((self.nodes["feature"] < 0).sum())
+
+    @property
+    def depth(self) -> int:
+        """Levels of splits in the deepest tree."""
+        at, levels = self.roots, -1
+        while len(at):
+            inner = at[self.nodes["feature"][at] >= 0]
+            at, levels = np.r_[self.nodes["child"][inner], self.nodes["child"][inner] + 1], levels + 1
+        return levels
+
+
+class ExtraTreesModel(NodeTrees):
     def __init__(self, features: Sequence[str], nodes: Nodes, roots: Sequence[int],
                  importances: list[float] | None = None):
         self.features = list(features)
@@ -69,10 +93,6 @@ class ExtraTreesModel:
         self.roots = np.asarray(roots, np.int64)
         self.importances = importances
 
-    @property
-    def n_trees(self) -> int:
-        return len(self.roots)
-
     def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         """Mean of the trees' leaf values, in one pass."""
         nodes, roots = self.nodes, self.roots
@@ -82,7 +102,7 @@ class ExtraTreesModel:
             found = pd.Series(np.nan, index=x.index, dtype=object).where(x.notna(), None)
             known = x[x.notna()]
             if len(known):
-                found[known.index] = nodes["value"][_leaves(np.stack(known.to_list()), nodes, roots)].mean(axis=1)
+                found[known.index] = nodes["value"][leaves(np.stack(known.to_list()), nodes, roots)].mean(axis=1)
             return found
 
         x = F.array(*[F.col(c).cast("double") for c in self.features])
@@ -106,7 +126,7 @@ def _per_node(rows: DataFrame, nodes: Nodes, n_trees: int, start: int, columns:
         for batch in batches:
             if batch.num_rows:
                 x = batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)
-                row, tree = np.nonzero((at := _leaves(x, nodes, roots)) >= start)
+                row, tree = np.nonzero((at := leaves(x, nodes, roots)) >= start)
                 node = at[row, tree] - start
                 seen[node] = True
                 add(totals, x, batch["y"].to_numpy(), row, node)
@@ -152,7 +172,7 @@ def _left_sums(rows: DataFrame, nodes: Nodes, n_trees: int, start: int, threshol
 def _grow(rows: DataFrame, d: int, n_trees: int, depth: int, leaf_min: int, split_min: int,
           rng: np.random.Generator) -> tuple[Nodes, np.ndarray]:
     """The trees' nodes, roots first, and the gain of each feature in each tree."""
-    nodes, start, tree = _new_nodes(n_trees), 0, np.arange(n_trees)
+    nodes, start, tree = new_nodes(n_trees), 0, np.arange(n_trees)
     gains = np.zeros((n_trees, d))
     for level in range(depth + 1):
         t = _ranges(rows, nodes, n_trees, start, d)
@@ -177,7 +197,7 @@ def _grow(rows: DataFrame, d: int, n_trees: int, depth: int, leaf_min: int, spli
         nodes["threshold"][start + split] = drawn[best, split]
         end = len(nodes["feature"])
         nodes["child"][start + split] = end + 2 * np.arange(len(split))
-        nodes, start, tree = _joined([nodes, _new_nodes(2 * len(split))]), end, np.repeat(tree[split], 2)
+        nodes, start, tree = joined([nodes, new_nodes(2 * len(split))]), end, np.repeat(tree[split], 2)
     return nodes, gains
 
 
@@ -186,7 +206,7 @@ def fit_extra_trees(
     max_depth=10, min_samples_leaf: int = 1, min_samples_split: int = 2, seed: int = 42,
 ) -> ExtraTreesModel:
     """Fit on rows without nulls or NaN; every tree sees every row."""
-    depth = min(int(max_depth or MAX_SUPPORTED_DEPTH), MAX_SUPPORTED_DEPTH)
+    depth = int(max_depth or NO_LIMIT)
     rows = cut_lineage(train.select(F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
                                     F.col(label).cast("double").alias("y")))
     n, low, high = rows.agg(F.count("*"), F.min("y"), F.max("y")).first()
@@ -195,7 +215,7 @@ def fit_extra_trees(
     # The sum of all labels stays below 2^62 units.
     unit = (high - low) / 2.0 ** min(40, 61 - math.ceil(math.log2(n))) or 1.0
     rows = rows.select("x", F.rint((F.col("y") - low) / unit).cast("long").alias("y"))
-    group = max(1, int(OPEN_NODES // min(2.0**depth, n)))
+    group = max(1, int(OPEN_NODES // min(2.0**min(depth, 60), n)))
     parts, roots, gains, offset = [], [], [], 0
     for first in range(0, int(n_estimators), group):
         n_trees = min(group, int(n_estimators) - first)
@@ -209,4 +229,4 @@ def fit_extra_trees(
         offset += len(nodes["feature"])
     gain = np.concatenate(gains)
     shares = (gain / np.maximum(gain.sum(axis=1, keepdims=True), 1e-300)).mean(axis=0)
-    return ExtraTreesModel(features, _joined(parts), roots, list(shares / (shares.sum() or 1.0)))
+    return ExtraTreesModel(features, joined(parts), roots, list(shares / (shares.sum() or 1.0)))

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regstack.operators import linear, trees
+from regstack.operators import boosting, linear, trees
 from regstack.operators.prep import all_finite
 from regstack.operators.specs import resolve_params
 
@@ -78,15 +78,13 @@ def fit_model(
         scorer = LinearScorer(fit)
         info["terms"] = fit.terms()
     elif model == "decision_tree":
-        scorer = trees.fit_decision_tree(train, feats, label, p, key, n_train)
+        scorer = boosting.fit_decision_tree(train, feats, label, p, key, n_train)
     elif model == "random_forest":
         scorer = trees.fit_random_forest(train, feats, label, p, key, n_train)
     elif model == "bagging":
         scorer = trees.fit_bagging(train, feats, label, p, key, n_train)
-    elif model == "gradient_boosting":
-        scorer = trees.fit_gradient_boosting(train, feats, label, p, key, n_train)
-    elif model == "adaboost":
-        scorer = trees.fit_adaboost(train, feats, label, p, key, n_train)
+    elif model in boosting.MODELS:
+        [(scorer, _)] = boosting.fit_boosted([(model, p)], train, feats, label, key, n_train)
     elif model == "extra_trees":
         from regstack.operators.extra_trees import fit_extra_trees
 
@@ -103,6 +101,12 @@ def fit_model(
         scorer = ExactKNN(train, key, feats, label, p["n_neighbors"], p["weights"], p["p"])
     else:
         raise ValueError(model)
+    return as_regressor(model, p, scorer, time.perf_counter() - t0, info)
+
+
+def as_regressor(model: str, params: dict, scorer: Any, seconds: float, info: dict | None = None) -> FittedRegressor:
+    """A regressor with what its scorer tells about itself."""
+    info = dict(info or {})
     if hasattr(scorer, "importances") and scorer.importances is not None:
         info["importances"] = scorer.importances
     if hasattr(scorer, "n_trees"):
@@ -110,4 +114,4 @@ def fit_model(
     for attr in ("depth", "n_leaves"):
         if getattr(scorer, attr, None) is not None:
             info[attr] = getattr(scorer, attr)
-    return FittedRegressor(model, p, scorer, time.perf_counter() - t0, info)
+    return FittedRegressor(model, params, scorer, seconds, info)

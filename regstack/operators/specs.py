@@ -30,7 +30,7 @@ DEFAULTS: dict[str, dict] = {
     "extra_trees": {"n_estimators": 100, "max_depth": 10, "min_samples_split": 2,
                     "min_samples_leaf": 1, "random_state": 42},
     "gradient_boosting": {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 5,
-                          "min_samples_leaf": 1, "subsample": 1.0,
+                          "min_samples_split": 2, "min_samples_leaf": 1, "subsample": 1.0,
                           "loss": "squared_error", "alpha": 0.9, "random_state": 42},
     "adaboost": {"n_estimators": 50, "learning_rate": 1.0, "loss": "linear",
                  "random_state": 42},
@@ -41,8 +41,9 @@ DEFAULTS: dict[str, dict] = {
     "knn": {"n_neighbors": 5, "weights": "uniform", "p": 2},
 }
 
-# Parameters that pick a method but not a result; accepted and ignored.
-IGNORED = {"solver", "selection", "algorithm", "leaf_size", "n_jobs", "verbose",
+# Parameters that pick a method but not a result (a seed does nothing to a fit without
+# randomness); accepted and ignored.
+IGNORED = {"random_state", "solver", "selection", "algorithm", "leaf_size", "n_jobs", "verbose",
            "warm_start", "shuffle", "cache_size"}
 
 # Allowed ranges: (low, high, low_open, high_open); None means unbounded.
@@ -68,6 +69,8 @@ RANGES: dict[str, dict[str, tuple]] = {
     "gradient_boosting": {"n_estimators": (10, 1000, False, False),
                           "learning_rate": (0, 1, True, False),
                           "max_depth": (1, 50, False, False),
+                          "min_samples_split": (2, 100, False, False),
+                          "min_samples_leaf": (1, 100, False, False),
                           "subsample": (0, 1, True, False)},
     "adaboost": {"n_estimators": (10, 500, False, False),
                  "learning_rate": (0, 10, True, False)},
@@ -154,17 +157,19 @@ def _check_range(model: str, key: str, v):
 def resolve_params(model_name: str, params: dict | None = None) -> tuple[str, dict]:
     """Overlay params on registry defaults; return (model, typed params).
 
-    Raises ``SpecError`` for an unknown model, a null value, a non-numeric
-    number or a value out of range.
+    Raises ``SpecError`` for an unknown model or parameter, a null value, a
+    non-numeric number or a value out of range.
     """
     model = normalize_model_name(model_name)
     if model not in DEFAULTS:
         raise SpecError(f"unknown model {model_name!r}; known: {', '.join(DEFAULTS)}")
     out = dict(DEFAULTS[model])
     for key, value in (params or {}).items():
-        if key in IGNORED:
-            continue
-        default = DEFAULTS[model].get(key)
+        if key not in DEFAULTS[model]:
+            if key in IGNORED:
+                continue
+            raise SpecError(f"{model}: unknown parameter {key!r}; known: {', '.join(DEFAULTS[model])}")
+        default = DEFAULTS[model][key]
         v = _convert(model, key, value, default)
         if key in CHOICES.get(model, {}) and v not in CHOICES[model][key]:
             raise SpecError(f"{model}: {key}={v!r} is not one of {CHOICES[model][key]}")

@@ -1,5 +1,4 @@
-"""Tree estimators: MLlib trees with parameter translation, plus AdaBoost.R2
-and boosting loops for losses MLlib lacks.
+"""Forests and bagged trees: MLlib trees with parameter translation.
 
 All fitting runs on the executors; the driver holds tree models only.
 Training rows are laid out by a hash of the row key into a partition count
@@ -15,10 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +24,7 @@ from regstack.session import cut_lineage, work_dir
 MAX_SUPPORTED_DEPTH = 30
 # Candidate thresholds per feature (quantile bins) of every tree model.
 BINS = 64
-# Quantiles of losses come from sketches with a rank error of 1 / this.
-QUANTILE_ACCURACY = 100_000
 ROWS_PER_TRAINING_PARTITION = 250_000
-# Boosting recomputes the trees since the last checkpoint, which is cheaper than caching every round.
-ROUNDS_PER_CHECKPOINT = 10
 VEC = "_features"
 
 
@@ -83,10 +75,8 @@ class TreeModel:
     members: list = field(default_factory=list)
     weights: list = field(default_factory=list)
     init: float = 0.0
-    combine: str = "single"  # single | sum | median
+    combine: str = "single"  # single | sum
     importances: list | None = None
-    depth: int | None = None
-    n_leaves: int | None = None
 
     @property
     def n_trees(self) -> int:
@@ -95,11 +85,6 @@ class TreeModel:
             return len(m.trees) if hasattr(m, "trees") else 1
         return len(self.members)
 
-    def first_members(self, n: int) -> TreeModel:
-        """The model that a fit of only ``n`` boosting rounds would have given."""
-        return TreeModel(self.model_type, self.features, self.members[:n], self.weights[:n],
-                         self.init, self.combine)
-
     def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         ok = all_finite(self.features)
         data = assemble(df, self.features)
@@ -112,39 +97,12 @@ class TreeModel:
         for i, m in enumerate(self.members):
             data = m.setPredictionCol(f"_p{i}").transform(data)
             cols.append(f"_p{i}")
-        if self.combine == "sum":
-            expr = F.lit(self.init)
-            for c, w in zip(cols, self.weights):
-                expr = expr + F.col(c) * F.lit(float(w))
-        else:
-            expr = weighted_median([F.col(c) for c in cols], self.weights)
+        expr = F.lit(self.init)
+        for c, w in zip(cols, self.weights):
+            expr = expr + F.col(c) * F.lit(float(w))
         return data.withColumn(out, F.when(ok, expr)).drop(VEC, *cols)
 
 
-def weighted_median(values, weights):
-    """sklearn-style weighted median: first sorted value whose cumulative
-    weight reaches half the total."""
-    total = float(sum(weights))
-    pairs = F.array_sort(
-        F.array(*[F.struct(v.alias("v"), F.lit(float(w)).alias("w")) for v, w in zip(values, weights)])
-    )
-    init = F.struct(F.lit(0.0).alias("cum"), F.lit(None).cast("double").alias("res"))
-    acc = F.aggregate(
-        pairs,
-        init,
-        lambda a, e: F.struct(
-            (a["cum"] + e["w"]).alias("cum"),
-            F.when(a["res"].isNull() & (a["cum"] + e["w"] >= F.lit(0.5 * total)), e["v"])
-            .otherwise(a["res"]).alias("res"),
-        ),
-    )
-    return acc["res"]
-
-
-def _n_leaves_of(tree_model) -> int:
-    return (tree_model.numNodes + 1) // 2
-
-
 def stop_small_nodes(model, min_samples_split: int, min_samples_leaf: int):
     """The fitted tree or forest with nodes of fewer than ``min_samples_split`` rows turned into leaves.
 
@@ -172,20 +130,6 @@ def stop_small_nodes(model, min_samples_split: int, min_samples_leaf: int):
     return type(model).load(cut)
 
 
-def fit_decision_tree(train: DataFrame, features, label: str, params: dict, key: str, n: int) -> TreeModel:
-    depth = depth_of(params.get("max_depth"))
-    leaf = int(params.get("min_samples_leaf", 1))
-    data = assemble(training_layout(train, key, n, spread=True), features)
-    dt = DecisionTreeRegressor(
-        featuresCol=VEC, labelCol=label, maxDepth=depth, minInstancesPerNode=leaf,
-        maxBins=BINS, seed=int(params.get("random_state", 42)),
-    )
-    m = stop_small_nodes(dt.fit(data), int(params.get("min_samples_split", 2)), leaf)
-    return TreeModel("decision_tree", list(features), [m],
-                     importances=list(m.featureImportances.toArray()),
-                     depth=m.depth, n_leaves=_n_leaves_of(m))
-
-
 def fit_random_forest(train, features, label, params, key, n) -> TreeModel:
     data = assemble(training_layout(train, key, n, spread=True), features)
     leaf = int(params.get("min_samples_leaf", 1))
@@ -228,115 +172,3 @@ def fit_bagging(train, features, label, params, key, n) -> TreeModel:
         members.append(forest(1, seed + t).fit(assemble(masked, features)))
     shares = sum(m.featureImportances.toArray() for m in members) / count
     return TreeModel("bagging", list(features), members, [1.0 / count] * count, 0.0, "sum", importances=list(shares))
-
-
-def fit_gradient_boosting(train, features, label, params, key, n) -> TreeModel:
-    """Stagewise boosting from a constant start.
-
-    Every round fits an MLlib tree to the gradient of the loss and adds it,
-    shrunk by the learning rate, the first tree included.
-    """
-    loss = params.get("loss", "squared_error")
-    lr = float(params["learning_rate"])
-    rounds = int(params["n_estimators"])
-    depth = depth_of(params.get("max_depth", 5))
-    seed = int(params.get("random_state", 42))
-    sub = float(params.get("subsample", 1.0))
-    laid = training_layout(train, key, n)
-    return _boost_loop(laid, features, label, loss, lr, rounds, depth, seed,
-                       float(params.get("alpha", 0.9)), sub, int(params.get("min_samples_leaf", 1)))
-
-
-def _boost_loop(laid, features, label, loss, lr, rounds, depth, seed, alpha, sub, leaf) -> TreeModel:
-    start = F.avg(label) if loss == "squared_error" else F.percentile_approx(
-        label, alpha if loss == "quantile" else 0.5, QUANTILE_ACCURACY)
-    init = float(laid.agg(start).first()[0])
-    data = assemble(laid, features).select(VEC, label).withColumn("_f", F.lit(init))
-    data = cut_lineage(data)
-    members, weights, gains = [], [], np.zeros(len(features))
-    for t in range(rounds):
-        r = F.col(label) - F.col("_f")
-        if loss == "quantile":
-            grad = F.when(r > 0, F.lit(alpha)).otherwise(F.lit(alpha - 1.0))
-        elif loss == "squared_error":
-            grad = r
-        elif loss == "absolute_error":
-            grad = F.signum(r)
-        else:
-            delta = data.agg(F.percentile_approx(F.abs(r), alpha, QUANTILE_ACCURACY)).first()[0] or 0.0
-            grad = F.when(F.abs(r) <= delta, r).otherwise(F.lit(delta) * F.signum(r))
-        step = data.withColumn("_g", grad)
-        dt = DecisionTreeRegressor(featuresCol=VEC, labelCol="_g", maxDepth=depth,
-                                   seed=seed + t, maxBins=BINS, minInstancesPerNode=leaf)
-        fit_rows = step.sample(False, sub, seed + t) if sub < 1.0 else step
-        m = dt.fit(fit_rows)
-        members.append(m)
-        weights.append(lr)
-        data = m.setPredictionCol(f"_p{t}").transform(data).withColumn("_f", F.col("_f") + F.lit(lr) * F.col(f"_p{t}"))
-        if (t + 1) % ROUNDS_PER_CHECKPOINT == 0 or t + 1 == rounds:
-            data = cut_lineage(data)
-            # A tree's leaves hold means, so it lowers the squared error by the variance of its predictions.
-            new = range(t - t % ROUNDS_PER_CHECKPOINT, t + 1)
-            lowered = data.agg(*[F.var_pop(f"_p{i}") for i in new]).first()
-            gains += sum(v * members[i].featureImportances.toArray() for i, v in zip(new, lowered))
-            data = data.select(VEC, label, "_f")
-    return TreeModel("gradient_boosting", list(features), members, weights, init, "sum",
-                     importances=list(gains / (gains.sum() or 1.0)))
-
-
-def fit_adaboost(train, features, label, params, key, n) -> TreeModel:
-    """AdaBoost.R2 (Drucker 1997) over depth-3 weighted MLlib trees.
-
-    Per round: fit a tree to the weighted rows, take the largest absolute
-    error, the weighted average loss, stop when it reaches 0.5, and reweight
-    rows by beta^((1-L)*learning_rate).  The model predicts the weighted
-    median of the trees with weights learning_rate*ln(1/beta).
-    """
-    rounds = int(params["n_estimators"])
-    lr = float(params["learning_rate"])
-    loss = params.get("loss", "linear")
-    seed = int(params.get("random_state", 42))
-    data = assemble(training_layout(train, key, n), features).select(VEC, label)
-    data = cut_lineage(data.withColumn("_w", F.lit(1.0 / max(n, 1))))
-    members, weights = [], []
-    for t in range(rounds):
-        dt = DecisionTreeRegressor(featuresCol=VEC, labelCol=label, weightCol="_w",
-                                   maxDepth=3, seed=seed + t, maxBins=BINS)
-        m = dt.fit(data)
-        scored = m.setPredictionCol("_p").transform(data).withColumn(
-            "_e", F.abs(F.col(label) - F.col("_p")))
-        # Largest error and weighted loss sums in one pass; the exponential
-        # loss needs the largest error first, so it takes a second pass.
-        agg = scored.agg(F.max("_e").alias("big"), F.sum("_w").alias("sw"),
-                         F.sum(F.col("_w") * F.col("_e")).alias("swe"),
-                         F.sum(F.col("_w") * F.col("_e") * F.col("_e")).alias("swe2")).first()
-        big = agg["big"] or 0.0
-        if big <= 0:
-            members.append(m)
-            weights.append(1.0)
-            break
-        frac = F.col("_e") / F.lit(big)
-        lcol = {"linear": frac, "square": frac * frac,
-                "exponential": F.lit(1.0) - F.exp(-frac)}[loss]
-        if loss == "linear":
-            lbar = agg["swe"] / big / agg["sw"]
-        elif loss == "square":
-            lbar = agg["swe2"] / (big * big) / agg["sw"]
-        else:
-            lbar = scored.agg(F.sum(F.col("_w") * lcol) / F.sum("_w")).first()[0]
-        lbar = float(lbar)
-        if lbar >= 0.5:
-            if not members:
-                members.append(m)
-                weights.append(1.0)
-            break
-        beta = max(lbar / (1.0 - lbar), 1e-300)
-        members.append(m)
-        weights.append(lr * math.log(1.0 / beta))
-        # Weights are rescaled by this round's total so they never underflow.
-        nxt = scored.select(VEC, label, (F.col("_w") / F.lit(agg["sw"]) * F.pow(
-            F.lit(beta), (F.lit(1.0) - lcol) * F.lit(lr))).alias("_w"))
-        data = cut_lineage(nxt) if (t + 1) % ROUNDS_PER_CHECKPOINT == 0 else nxt
-    total = sum(w * m.featureImportances.toArray() for m, w in zip(members, weights))
-    return TreeModel("adaboost", list(features), members, weights, 0.0, "median",
-                     importances=list(total / (total.sum() or 1.0)))

@@ -182,7 +182,7 @@ def simple_forest_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def model_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                threads: int = 8) -> DataFrame:
+                threads: int = 4) -> DataFrame:
     """Fit each distinct plain spec on one split; per-spec metrics and timings."""
     out_dir = out_dir or work_dir(spark, "model-sweep")
     specs = sweep.collect_specs(sweep.plain_specs(read_table(spark, tables_dir, "sweep_specs")))
@@ -196,7 +196,7 @@ def param_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def experiment_sweep_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         threads: int = 8) -> DataFrame:
+                         threads: int = 4) -> DataFrame:
     """Expand, fit every distinct spec on one persisted split, rank, summarize.
 
     Writes ``split/``, per-run ``predictions/``, ``results/`` and
@@ -221,7 +221,7 @@ def experiment_sweep_job(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def cached_training_job(spark: SparkSession, tables_dir: str, data_hash: str | None = None,
-                        out_dir: str | None = None, threads: int = 8) -> DataFrame:
+                        out_dir: str | None = None, threads: int = 4) -> DataFrame:
     """Reuse cached fits by content key; train and append only the misses.
 
     Fits that an earlier call appended under ``out_dir`` are reused as well.
@@ -241,17 +241,12 @@ def cached_training_job(spark: SparkSession, tables_dir: str, data_hash: str | N
             r["cached_metrics"].get("rmse")) for r in hits]
     if misses:
         _, train, test, _ = persisted_split(spark, tables_dir, work_dir(spark, "cached-training-split"))
-        n_train, n_test = train.count(), test.count()
-        specs = [(r["cache_key"], r["model"], [(e["key"], e["value"]) for e in r["e"]])
-                 for r in misses]
-        # Misses are independent fits: run them as concurrent Spark jobs, the longest first.
-        specs = [spec for group in sweep.shared_fits(specs) for _, spec in group]
-        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-            results = list(pool.map(lambda sp: sweep.fit_and_score(
-                sp, train, test, KEY, FEATURES, TARGET, n_train, n_test,
-                model_dir=f"{out_dir}/models"), specs))
+        specs = {r["cache_key"]: (r["cache_key"], r["model"], [(e["key"], e["value"]) for e in r["e"]])
+                 for r in misses}
         new_rows = []
-        for (key, model, entries), res in zip(specs, results):
+        for res in sweep.fit_specs(list(specs.values()), train, test, KEY, FEATURES, TARGET,
+                                   model_dir=f"{out_dir}/models", threads=threads):
+            key, model, entries = specs[res[0]]
             if res[2] != "success":
                 out.append((key, model, "unknown", None, None))
                 continue
@@ -271,12 +266,12 @@ def cached_training_job(spark: SparkSession, tables_dir: str, data_hash: str | N
 
 
 def pending_fits(spark: SparkSession, tables_dir: str, data_hash: str | None = None, out_dir: str | None = None,
-                 train: bool = False) -> DataFrame:
+                 train: bool = True) -> DataFrame:
     """Cache hits and misses of the sweep specs for one data version, as found before training.
 
-    With ``train`` the misses are then fitted and appended to the fit cache under
-    ``out_dir``, so that a later call finds them.  A spec with a list of
-    values is not one fit and stays a miss.
+    The misses are then fitted and appended to the fit cache under ``out_dir``, so
+    that a later call finds them; without ``train`` they are only listed.  A spec
+    with a list of values is not one fit and stays a miss.
     """
     out_dir = out_dir or work_dir(spark, "cached-training")
     fc = with_saved(read_table(spark, tables_dir, "fit_cache"), f"{out_dir}/fit_cache_appended")

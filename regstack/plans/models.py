@@ -106,6 +106,21 @@ def gradient_boosting_report(spark: SparkSession, tables_dir: str, **params) ->
     return _test_report(spark, tables_dir, "gradient_boosting", params, [("n_trees", "INT")])
 
 
+def prediction_intervals(spark: SparkSession, tables_dir: str, quantiles=(0.1, 0.5, 0.9), **params) -> DataFrame:
+    """A price range for every test row: boosted trees for three quantiles, grown in the same jobs."""
+    from regstack.operators.boosting import fit_boosted
+    from regstack.operators.specs import resolve_params
+
+    specs = [resolve_params("gradient_boosting", {"loss": "quantile", "alpha": q} | params) for q in quantiles]
+    _, train, test = split_tracts(spark, tables_dir)
+    names, scored = [], test
+    for i, (model, _) in enumerate(fit_boosted(specs, train, FEATURES, TARGET, KEY, train.count())):
+        names.append(f"_q{i}")
+        scored = model.transform(scored, names[-1])
+    low, middle, high = (F.array_sort(F.array(*names))[i] for i in range(3))
+    return scored.select(KEY, F.col(TARGET).alias("actual"), low.alias("lower"), middle.alias("median"), high.alias("upper"))
+
+
 def adaboost_report(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     """AdaBoost.R2 over depth-3 trees: rounds kept and test metrics."""
     return _test_report(spark, tables_dir, "adaboost", params, [("n_trees", "INT")])

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from regstack.operators import extra_trees, ranking, runs, specs, sweep, trees
+from regstack.operators import boosting, extra_trees, ranking, runs, specs, sweep
 from regstack.operators.models import fit_model
 from regstack.plans import jobs
 from regstack.sources import landing, model_store
@@ -22,16 +22,21 @@ def predictions(model, rows):
     return np.array([r.p for r in model.transform(rows, "p").orderBy("id").select("p").collect()])
 
 
+def boosted(rows, name, **params):
+    [(model, _)] = boosting.fit_boosted([(name, specs.DEFAULTS[name] | params)], rows, FEATURES, "y", "id", 400)
+    return model
+
+
 def test_every_boosted_tree_is_shrunk(rows):
-    model = trees.fit_gradient_boosting(rows, FEATURES, "y", {"n_estimators": 1, "learning_rate": 0.1}, "id", 400)
+    model = boosted(rows, "gradient_boosting", n_estimators=1, learning_rate=0.1)
     y = np.array([r.y for r in rows.orderBy("id").collect()])
     assert np.ptp(predictions(model, rows)) <= 0.1 * np.ptp(y) + 1e-9
     assert len(model.importances) == 2 and sum(model.importances) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("fit", [trees.fit_gradient_boosting, trees.fit_adaboost])
-def test_first_rounds_equal_a_shorter_fit(rows, fit):
-    long, short = (fit(rows, FEATURES, "y", {"n_estimators": n, "learning_rate": 0.5}, "id", 400) for n in (4, 2))
+@pytest.mark.parametrize("name", ["gradient_boosting", "adaboost"])
+def test_first_rounds_equal_a_shorter_fit(rows, name):
+    long, short = (boosted(rows, name, n_estimators=n, learning_rate=0.5) for n in (4, 2))
     assert np.allclose(predictions(long.first_members(2), rows), predictions(short, rows))
 
 
@@ -63,7 +68,7 @@ def test_depth_zero_is_no_limit():
     assert specs.resolve_params("decision_tree", {"max_depth": 0})[1]["max_depth"] is None
 
 
-@pytest.mark.parametrize("name", ["svr", "knn", "extra_trees"])
+@pytest.mark.parametrize("name", ["svr", "knn", "extra_trees", "gradient_boosting", "adaboost", "decision_tree"])
 def test_stored_model_predicts_the_same(rows, tmp_path, name):
     model = fit_model(name, {}, rows, "id", FEATURES, "y")
     model_store.save_model(model, f"file://{tmp_path}", name)

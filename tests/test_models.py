@@ -158,3 +158,13 @@ def test_svr_is_repeatable(spark, tiny):
     a = plans.svr_report(spark, tiny).first()
     assert a["mae"] <= a["rmse"]
     assert a == plans.svr_report(spark, tiny).first()
+
+
+def test_price_ranges_hold_most_prices(spark, small):
+    import numpy as np
+
+    rows = plans.prediction_intervals(spark, small, n_estimators=25, learning_rate=0.3).collect()
+    assert all(r.lower <= r.median <= r.upper for r in rows) and len({r.tract_id for r in rows}) == len(rows) > 500
+    inside = np.mean([r.lower <= r.actual <= r.upper for r in rows])
+    low, high = np.quantile([r.actual for r in rows], [0.1, 0.9])
+    assert 0.55 <= inside <= 0.95 and np.mean([r.upper - r.lower for r in rows]) < high - low
