@@ -1,7 +1,7 @@
 """Model registry operations over ``model_versions`` snapshots.
 
-Changes never rewrite a table in place: they return the new snapshot, and
-the plans write it as a new folder (one writer at a time).
+Changes never rewrite a table in place: they return the rows after the change,
+and the plans commit them to a store.
 """
 
 from __future__ import annotations
@@ -41,6 +41,13 @@ def register_best(runs: DataFrame, versions: DataFrame, experiment: str, name: s
         F.lit("None").alias("current_stage"), "run_id")
 
 
+def next_versions(best: DataFrame, versions: DataFrame, stage: str = "Production") -> DataFrame:
+    """The next version of the model named like each run's experiment."""
+    top = versions.groupBy("name").agg(F.max("version").alias("_v"))
+    return best.select(F.col("experiment").alias("name"), "run_id").join(top, "name", "left").select(
+        "name", (F.coalesce(F.col("_v"), F.lit(0)) + 1).cast("int").alias("version"), F.lit(stage).alias("current_stage"), "run_id")
+
+
 REGISTER_BEST_SQL = """
 WITH b AS (
   SELECT run_id FROM runs WHERE experiment = 'price_model_sweep'

@@ -352,6 +352,12 @@ def prune_candidates(runs: DataFrame, keep_top_n: int = 10, metric: str = "r2_sc
         "experiment", "run_id", F.col("rank").cast("bigint"))
 
 
+def ranked_runs(runs: DataFrame, metric: str = "r2_score") -> DataFrame:
+    """``experiment``, ``run_id``, ``value`` of the metric (null if missing or NaN) and ``rank`` in the experiment."""
+    ranked = rank_within(runs.select("experiment", "run_id", "metrics"), ["experiment"], _sort_key(metric, False))
+    return ranked.select("experiment", "run_id", nan_to_null(metric_value("metrics", metric)).alias("value"), "rank")
+
+
 PRUNE_RUNS_SQL = """
 SELECT experiment, run_id, rank FROM (
   SELECT experiment, run_id, row_number() OVER (PARTITION BY experiment ORDER BY
@@ -362,13 +368,6 @@ SELECT experiment, run_id, rank FROM (
 """
 
 
-def visible_runs(runs: DataFrame, tombstones: DataFrame | None) -> DataFrame:
-    """Runs not marked deleted (anti join on run_id)."""
-    if tombstones is None:
-        return runs
-    return runs.join(tombstones.select("run_id"), "run_id", "left_anti")
-
-
 Filter = tuple[str, str, object]
 _OPS = {
     "=": lambda a, b: a == b, "==": lambda a, b: a == b, "!=": lambda a, b: a != b,

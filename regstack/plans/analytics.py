@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from regstack.operators import cache, evaluate, registry, results, runs
 from regstack.session import cut_lineage
-from regstack.sources.tables import read_saved, read_table, with_saved
+from regstack.sources.store import change, current_store
+from regstack.sources.tables import read_table
 
 # The experiment and model name the registered examples act on.
 DEFAULT_EXPERIMENT = "price_model_sweep"
@@ -18,14 +19,9 @@ def _runs(spark, d):
     return read_table(spark, d, "runs")
 
 
-def leaderboard(spark: SparkSession, tables_dir: str, k: int = 5, metric: str = "r2_score",
-                tombstone_dir: str | None = None) -> DataFrame:
-    """Top k finished runs of each experiment by a metric, ranked from 1.
-
-    Runs that ``prune_runs`` marked deleted in ``tombstone_dir`` are left out.
-    """
-    visible = runs.visible_runs(_runs(spark, tables_dir), read_saved(spark, tombstone_dir))
-    return results.leaderboard(visible, k, metric)
+def leaderboard(spark: SparkSession, tables_dir: str, k: int = 5, metric: str = "r2_score") -> DataFrame:
+    """Top k finished runs of each experiment by a metric, ranked from 1."""
+    return results.leaderboard(_runs(spark, tables_dir), k, metric)
 
 
 def algorithm_family(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,17 +136,19 @@ def experiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prune_runs(spark: SparkSession, tables_dir: str, keep_top_n: int = 10, metric: str = "r2_score",
-               ascending: bool = False, dry_run: bool = True, tombstone_dir: str | None = None) -> DataFrame:
-    """Runs below the top N of their experiment; optionally mark them deleted."""
-    cand = runs.prune_candidates(_runs(spark, tables_dir), keep_top_n, metric, ascending)
-    if not dry_run:
-        if tombstone_dir is None:
-            from regstack.session import work_dir
+               ascending: bool = False, dry_run: bool = True) -> DataFrame:
+    """Runs below the top N of their experiment; unless ``dry_run``, they are marked deleted in the session's store."""
+    def below() -> DataFrame:
+        return runs.prune_candidates(_runs(spark, tables_dir), keep_top_n, metric, ascending)
+
+    if dry_run:
+        return below()
 
-            tombstone_dir = work_dir(spark, "run-tombstones")
-        cand.select("run_id", F.current_timestamp().alias("deleted_at")).write.mode("append").parquet(
-            tombstone_dir)
-    return cand
+    def make():
+        gone = cut_lineage(below())
+        return [change(gone, "deleted", run_id=F.col("run_id"))], gone
+
+    return current_store(spark).commit(make)
 
 
 def search_runs(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_EXPERIMENT,
@@ -174,50 +172,90 @@ def diff_runs(spark: SparkSession, tables_dir: str, run_a: str | None = None,
 
 
 def register_best(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_EXPERIMENT,
-                  name: str = DEFAULT_MODEL_NAME, metric: str = "r2_score", ascending: bool = False,
-                  registry_dir: str | None = None) -> DataFrame:
-    """Best run registered as the next version of a model.
+                  name: str = DEFAULT_MODEL_NAME, metric: str = "r2_score", ascending: bool = False) -> DataFrame:
+    """Best run registered as the next version of a model, in the session's store."""
+    def make():
+        new = cut_lineage(registry.register_best(_runs(spark, tables_dir), _versions(spark, tables_dir), experiment, name,
+                                                 metric, ascending))
+        return [*_new_models(spark, tables_dir, new), _new_versions(new)], new
+
+    return current_store(spark).commit(make)
 
-    The version is appended to ``registry_dir``; versions found there count.
-    """
-    versions = with_saved(read_table(spark, tables_dir, "model_versions"), registry_dir)
-    new = registry.register_best(_runs(spark, tables_dir), versions, experiment, name, metric,
-                                 ascending)
-    new = cut_lineage(new)  # the version must not be counted again once it is saved
-    _write_snapshot(spark, new.withColumn("creation_time", F.current_timestamp()), registry_dir,
-                    "append")
-    return new
 
+def _versions(spark, d):
+    return read_table(spark, d, "model_versions")
 
-def _write_snapshot(spark, df, folder, mode="errorifexists"):
-    if folder is None:
-        from regstack.session import work_dir
 
-        folder = work_dir(spark, "model-registry")
-    df.write.mode(mode).parquet(folder)
-    return folder
+def _new_versions(rows: DataFrame) -> DataFrame:
+    return change(rows, "version", name=F.col("name"), version=F.col("version"), stage=F.col("current_stage"), run_id=F.col("run_id"))
+
+
+def _new_models(spark, d, rows: DataFrame) -> list[DataFrame]:
+    known = read_table(spark, d, "registered_models").select("name")
+    return [change(rows.join(known, "name", "left_anti"), "model", name=F.col("name"))]
+
+
+def _moved(rows: DataFrame) -> DataFrame:
+    return change(rows, "stage", name=F.col("name"), version=F.col("version"), stage=F.col("current_stage"))
 
 
 def list_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered models with version counts and their latest version."""
-    return registry.list_models(read_table(spark, tables_dir, "registered_models"),
-                                read_table(spark, tables_dir, "model_versions"))
+    return registry.list_models(read_table(spark, tables_dir, "registered_models"), _versions(spark, tables_dir))
 
 
 def transition_stage(spark: SparkSession, tables_dir: str, name: str | None = None,
                      version: int | None = None, stage: str = "Production",
-                     archive_existing: bool = True, registry_dir: str | None = None) -> DataFrame:
-    """Move a version to a stage (default: newest version of the busiest model)."""
-    versions = read_table(spark, tables_dir, "model_versions")
-    if name is None or version is None:
-        picked = registry.default_transition(versions)
-        if picked is None:
-            raise LookupError("model_versions is empty")
-        name, version = picked
-    out = registry.transition_stage(versions, name, version, stage, archive_existing)
-    others = versions.where(F.col("name") != name)
-    _write_snapshot(spark, others.unionByName(out.withColumn("name", F.lit(name)), True), registry_dir)
-    return out.select("version", "current_stage", "run_id")
+                     archive_existing: bool = True) -> DataFrame:
+    """Move a version to a stage (default: newest version of the busiest model), in the session's store."""
+    def make():
+        versions, which = _versions(spark, tables_dir), (name, version)
+        if None in which:
+            which = registry.default_transition(versions)
+            if which is None:
+                raise LookupError("model_versions is empty")
+        after = cut_lineage(registry.transition_stage(versions, *which, stage, archive_existing))
+        return [_moved(after)], after.select("version", "current_stage", "run_id")
+
+    return current_store(spark).commit(make)
+
+
+def promote_best_model(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_EXPERIMENT,
+                       name: str = DEFAULT_MODEL_NAME, metric: str = "r2_score", ascending: bool = False,
+                       stage: str = "Production", archive_existing: bool = True) -> DataFrame:
+    """Register the best run as the next version and move it to a stage, in one commit; all versions afterwards."""
+    def make():
+        before = _versions(spark, tables_dir)
+        after = cut_lineage(registry.promote_best(_runs(spark, tables_dir), before, experiment, name, metric, ascending,
+                                                  stage, archive_existing))
+        new = after.join(before.where(F.col("name") == name).select("version").distinct(), "version", "left_anti")
+        return [*_new_models(spark, tables_dir, new), _new_versions(new), _moved(after)], after
+
+    return current_store(spark).commit(make)
+
+
+def release_cycle(spark: SparkSession, tables_dir: str, keep_top_n: int = 10) -> DataFrame:
+    """Promote each experiment's best run to Production and delete the runs below the top ones, in one commit.
+
+    One row per experiment: the registered run and version (null without a scored
+    run), the versions archived, and the runs kept and deleted.
+    """
+    def make():
+        ranked = cut_lineage(runs.ranked_runs(_runs(spark, tables_dir)))
+        versions = cut_lineage(_versions(spark, tables_dir))
+        new = cut_lineage(registry.next_versions(ranked.where("rank = 1 AND value IS NOT NULL"), versions))
+        archived = cut_lineage(versions.where("current_stage = 'Production'").join(new.select("name"), "name", "left_semi")
+                               .withColumn("current_stage", F.lit("Archived")))
+        gone = ranked.where(F.col("rank") > keep_top_n)
+        counts = ranked.groupBy(F.col("experiment")).agg(F.count_if(F.col("rank") <= keep_top_n).alias("n_kept"),
+                                                         F.count_if(F.col("rank") > keep_top_n).alias("n_deleted"))
+        old = archived.groupBy(F.col("name").alias("experiment")).agg(F.count("*").alias("n_archived"))
+        report = counts.join(new.withColumnRenamed("name", "experiment"), "experiment", "left").join(old, "experiment", "left")
+        report = report.select("experiment", "run_id", "version", F.coalesce("n_archived", F.lit(0)).alias("n_archived"), "n_kept", "n_deleted")
+        changes = [*_new_models(spark, tables_dir, new), _new_versions(new), _moved(archived), change(gone, "deleted", run_id=F.col("run_id"))]
+        return changes, report
+
+    return current_store(spark).commit(make)
 
 
 def cache_key(spark: SparkSession, tables_dir: str, data_hash: str | None = None) -> DataFrame:

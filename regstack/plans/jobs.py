@@ -283,21 +283,6 @@ def pending_fits(spark: SparkSession, tables_dir: str, data_hash: str | None = N
     return pending
 
 
-def promote_best_model(spark: SparkSession, tables_dir: str, experiment: str = "price_model_sweep",
-                       name: str = "price_model", metric: str = "r2_score", ascending: bool = False,
-                       stage: str = "Production", archive_existing: bool = True,
-                       out_dir: str | None = None) -> DataFrame:
-    """Register the best run as the next version and move it to a stage."""
-    runs = read_table(spark, tables_dir, "runs")
-    versions = read_table(spark, tables_dir, "model_versions")
-    out = registry.promote_best(runs, versions, experiment, name, metric, ascending, stage,
-                                archive_existing)
-    out_dir = out_dir or work_dir(spark, "registry-snapshot")
-    others = versions.where(F.col("name") != name).select(*registry.VERSION_COLS)
-    others.unionByName(out).write.mode("errorifexists").parquet(out_dir)
-    return spark.read.parquet(out_dir).where(F.col("name") == name)
-
-
 def score_with_best(spark: SparkSession, tables_dir: str, experiment: str = "price_model_sweep",
                     metric: str = "r2_score", ascending: bool = False, name: str | None = None,
                     stage: str | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from regstack.sources.store import as_committed
+
 # Feature columns of the tract table, in table order, and its target.
 TRACT_FEATURES: tuple[str, ...] = (
     "crim", "zn", "indus", "chas", "nox", "rm", "age",
@@ -15,8 +17,8 @@ TRACT_KEY = "tract_id"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``; Catalyst prunes and pushes down."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<tables_dir>/<name>.parquet``, with the changes of the session's store if it has one."""
+    return as_committed(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"), name)
 
 
 def with_saved(table: DataFrame, folder: str | None) -> DataFrame:

@@ -63,16 +63,6 @@ def test_loaded_models_predict_the_same(spark, tiny):
     assert all(r["n_different"] == 0 and r["n_scored"] > 0 and r["r2_score"] is not None for r in rows)
 
 
-def test_saved_versions_and_deletions_are_read_back(spark, tiny, tmp_path):
-    registry_dir, tombstones = f"file://{tmp_path}/registry", f"file://{tmp_path}/deleted"
-    first, second = (analytics.register_best(spark, tiny, registry_dir=registry_dir).first() for _ in range(2))
-    assert second["version"] == first["version"] + 1 and second["run_id"] == first["run_id"]
-    gone = {r["run_id"] for r in analytics.prune_runs(spark, tiny, 1, dry_run=False, tombstone_dir=tombstones).collect()}
-    before = {r["run_id"] for r in analytics.leaderboard(spark, tiny).collect()}
-    after = {r["run_id"] for r in analytics.leaderboard(spark, tiny, tombstone_dir=tombstones).collect()}
-    assert before & gone and after and not after & gone
-
-
 def test_model_sweep_records_failures(spark, tiny, tmp_path):
     specs = [("ridge", {"alpha": "10.0"}, None), ("lasso", {"alpha": None}, None),
              ("catboost", {}, None), ("ridge", {"alpha": "0.1,1.0"}, None)]

@@ -25,7 +25,7 @@ CASES = [
     ("register_best", analytics.register_best, registry.REGISTER_BEST_SQL),
     ("list_models", analytics.list_models, registry.LIST_MODELS_SQL),
     ("transition_stage", analytics.transition_stage, registry.TRANSITION_STAGE_SQL),
-    ("promote_best_model", jobs.promote_best_model, registry.PROMOTE_BEST_MODEL_SQL),
+    ("promote_best_model", analytics.promote_best_model, registry.PROMOTE_BEST_MODEL_SQL),
     ("cache_key", analytics.cache_key, cache.CACHE_KEY_SQL),
     ("pending_fits", jobs.pending_fits, cache.PENDING_FITS_SQL),
     ("union_results", analytics.union_results, results.UNION_RESULTS_SQL),
