@@ -7,7 +7,9 @@ container; siblings that score well beside it belong to the article too.  If
 there are any, or a title or paragraph directly beside the container, the
 article goes on around it, and all that is not mostly links is kept there.
 Elements that are navigation, advertising, forms, notices or comments by their
-tag or their names take no part.
+tag or their names take no part.  But names like ``has-sidebar`` also stand on
+wrappers of whole pages: a block that holds a title or an article and most of
+the page's points keeps them, whatever its name.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from regstack.llm import text
 from regstack.llm.annotate import annotate
 from regstack.sources.tables import read_table
 
-_SKIPPED = frozenset("script style noscript template nav footer aside form button select textarea iframe object svg math canvas dialog menu head".split())
+_SKIPPED = frozenset("script style noscript template nav footer aside button select textarea iframe object svg math canvas dialog menu head".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -44,7 +46,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.parent, self.tag, self.skipped = [-1, 0], ["", "body"], [False, False]
+        self.parent, self.tag, self.skipped, self.doubtful = [-1, 0], ["", "body"], [False, False], [False, False]
         self.open = [0, 1]
         self.blocks: list[tuple[int, str, int]] = []
         self.parts: list[str] = []
@@ -78,14 +80,17 @@ class _Page(HTMLParser):
             return
         above = self.open[-1]
         skipped = self.skipped[above] or tag in _SKIPPED or tag == "header" and not any(self.tag[n] == "article" for n in self.open)
+        doubtful = False
         if not skipped and attrs and tag not in ("body", "html", "article", "main"):
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-            skipped = not _UNLIKELY.isdisjoint(_NAME.findall(names)) or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
+            doubtful = not _UNLIKELY.isdisjoint(_NAME.findall(names))
+            skipped = doubtful and tag not in _BLOCKS or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         elif not skipped and tag == "article":
             skipped = any(k in ("class", "id") and v and not {"comment", "comments"}.isdisjoint(_NAME.findall(v.lower())) for k, v in attrs)
         self.parent.append(above)
         self.tag.append(tag)
         self.skipped.append(skipped)
+        self.doubtful.append(doubtful or tag == "form")
         self.open.append(len(self.tag) - 1)
         self.links += tag == "a"
 
@@ -111,27 +116,46 @@ class _Page(HTMLParser):
         self._end_block()
 
 
+def _wanted_blocks(page: _Page) -> list[tuple[int, str, int]]:
+    """The blocks outside of doubtful elements; one that is the page's wrapper is none."""
+    count = len(page.tag)
+    prose, titled = [0.0] * count, [tag in ("article", "main", "h1") and not doubt for tag, doubt in zip(page.tag, page.doubtful, strict=True)]
+    for node, body, in_links in page.blocks:
+        prose[node] += max(len(body) - in_links, 0)
+    for node in range(count - 1, 0, -1):  # elements come after those around them
+        prose[page.parent[node]] += prose[node]
+        titled[page.parent[node]] |= titled[node]
+    left_out = [False] * count
+    for node in range(1, count):
+        left_out[node] = left_out[page.parent[node]] or page.doubtful[node] and not (titled[node] and 2 * prose[node] > prose[0])
+    return [block for block in page.blocks if not left_out[block[0]]]
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, joined by one space."""
     page = _Page()
     page.feed(_BROKEN_TAG.sub("", html))
     page.close()
-    count = len(page.tag)
+    blocks, count = _wanted_blocks(page), len(page.tag)
     points, length, linked = [0.0] * count, [0] * count, [0] * count
+    block_of = [0] * count
+    for node in range(1, count):
+        block_of[node] = node if page.tag[node] in _BLOCKS else block_of[page.parent[node]]
     holders = []
-    for node, body, in_links in page.blocks:
-        while page.tag[node] not in _BLOCKS and node:
-            node = page.parent[node]
+    for node, body, in_links in blocks:
+        node = block_of[node]
         holder = page.parent[node] if page.tag[node] not in ("div", "section", "article", "main", "body", "td", "") else node
         holders.append(holder)
-        score = 1 + body.count(",") + min(len(body) / 100, 3)
-        above, share = holder, 1.0
-        while above > 0:
-            points[above] += score * share
-            length[above] += len(body)
-            linked[above] += min(in_links, len(body))
-            above, share = page.parent[above], share / 2
+        points[holder] += 1 + body.count(",") + min(len(body) / 100, 3)
+        length[holder] += len(body)
+        linked[holder] += min(in_links, len(body))
+    for node in range(count - 1, 0, -1):
+        above = page.parent[node]
+        points[above] += points[node] / 2
+        length[above] += length[node]
+        linked[above] += linked[node]
     scores = [p * (1 - k / n) if n else 0.0 for p, n, k in zip(points, length, linked, strict=True)]
+    scores[0] = 0.0
     best = max(range(count), key=lambda n: scores[n])
     above = best
     while above > 0:
@@ -141,16 +165,16 @@ def main_text(html: str) -> str:
     if not scores[best]:
         return ""
     around = page.parent[best]
-    beside = [page.tag[node] in ("p", "h1") and holder == around and page.tag[best] not in ("article", "body") for (node, _, _), holder in zip(page.blocks, holders, strict=True)]
+    beside = [page.tag[node] in ("p", "h1") and holder == around and page.tag[best] not in ("article", "body") for (node, _, _), holder in zip(blocks, holders, strict=True)]
     goes_on = page.tag[best] not in ("article", "main", "body") and (len(chosen) > 1 or any(beside))
-    kept = []
-    for (node, body, in_links), near in zip(page.blocks, beside, strict=True):
-        wanted = chosen | {around} if goes_on and 2 * in_links <= len(body) else chosen
-        while node > 0 and node not in wanted:
-            node = page.parent[node]
-        if node > 0 or near:
-            kept.append(body)
-    return " ".join(kept)
+    inside, about = [False] * count, [False] * count
+    for node in range(1, count):
+        inside[node] = node in chosen or inside[page.parent[node]]
+        about[node] = inside[node] or node == around or about[page.parent[node]]
+    return " ".join(
+        body for (node, body, in_links), near in zip(blocks, beside, strict=True)
+        if near or (about if goes_on and 2 * in_links <= len(body) else inside)[node]
+    )
 
 
 def extract_text(pages: DataFrame, keep: list[str]) -> DataFrame:

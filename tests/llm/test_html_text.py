@@ -1,3 +1,5 @@
+import time
+
 from regstack.llm.html_text import extract_text, main_text
 
 # All pages here are made up for the test.
@@ -41,3 +43,18 @@ def test_article_in_several_divs_is_whole():
     <table><tr><td>cell</td></tr></table><section><p>The end.</p></section></div></body>"""
     body = " ".join(long.split())
     assert main_text(page) == f"Title {body} {body} Further x = 1 first item cell The end."
+
+
+def test_wrappers_keep_their_article():
+    article = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>"
+    side = f'<div class="sidebar"><p>{LONG}</p></div>'
+    for page in (f'<body><div class="page has-sidebar">{article}{side}</div></body>', f"<body><form action=/><div>{article}</div>{side}</form></body>", f'<body><div id="with-nav"><div class="no-comments"><article>{article}</article></div>{side}</div></body>'):
+        assert main_text(page) == f"Title {LONG} {LONG}"
+    comments = f'<div class="comments">{f"<p>{LONG}</p>" * 9}</div>'
+    assert main_text(f"<body><div>{article}</div>{comments}</body>") == f"Title {LONG} {LONG}"
+
+
+def test_deep_pages_take_little_time():
+    began = time.perf_counter()
+    assert LONG in main_text(f"<body>{'<div><p>a, b' * 20_000}<p>{LONG}</p>")
+    assert time.perf_counter() - began < 10
