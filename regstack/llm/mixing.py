@@ -67,23 +67,47 @@ def _slots(source: Source, block: int) -> int:
     return rounds * -(-source.source_size // block) + -(-rest // block)
 
 
-def draw(slots: list[int], shard_slots: int, seed: int) -> Iterator[tuple[int, int, int, int]]:
-    """For each shard and source: the first slot number and how many slots, drawn by what is left of each source."""
-    rng = np.random.default_rng(seed)
-    left = np.array(slots, np.int64)
-    used = np.zeros_like(left)
-    shard = 0
-    while left.sum():
-        open_slots = min(shard_slots, int(left.sum()))
-        counts = np.zeros_like(left)
-        while open_slots:
-            rest = left - counts
-            counts += np.minimum(rng.multinomial(open_slots, rest / rest.sum()), rest)
-            open_slots = min(shard_slots, int(left.sum())) - int(counts.sum())
-        yield from ((shard, int(s), int(used[s]), int(counts[s])) for s in np.flatnonzero(counts))
-        used += counts
-        left -= counts
-        shard += 1
+def _take(rng: np.random.Generator, left: np.ndarray, slots: int) -> np.ndarray:
+    """How many of ``slots`` each source fills: multinomial draws by what is left of each, never more than that."""
+    counts = np.zeros_like(left)
+    while slots > counts.sum():
+        rest = left - counts
+        counts += np.minimum(rng.multinomial(slots - counts.sum(), rest / rest.sum()), rest)
+    return counts
+
+
+def draw(shard: int, slots: np.ndarray, shard_slots: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first slot number and the slots of each source in one shard.
+
+    All slots are dealt to the two halves of the shards, then to the halves of
+    those, with a seed for every range.  So a task finds the counts of its
+    shards from the totals alone, and all tasks agree.
+    """
+    left, used = slots, np.zeros_like(slots)
+    low, high = 0, -(-int(slots.sum()) // shard_slots)
+    while high - low > 1:
+        middle = (low + high) // 2
+        first = _take(np.random.default_rng([seed, low, high]), left, (middle - low) * shard_slots)
+        if shard < middle:
+            left, high = first, middle
+        else:
+            left, used, low = left - first, used + first, middle
+    return used, left
+
+
+def _shards(spark: SparkSession, sources: list[Source], block: int, shard_slots: int, seed: int) -> DataFrame:
+    """For each shard and source, the run of slots that the source fills."""
+    slots = np.array([_slots(s, block) for s in sources], np.int64)
+    size, target = (np.array(v, np.int64) for v in ([s.source_size for s in sources], [round(s.target) for s in sources]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch["id"].to_pylist():
+                first, n = draw(shard, slots, shard_slots, seed)
+                stream = np.flatnonzero(n)
+                yield pa.record_batch({"shard": np.full(len(stream), shard, np.int32), "stream": stream.astype(np.int32), "first": first[stream], "n": n[stream], "source_size": size[stream], "to_take": target[stream]})
+
+    return spark.range(-(-int(slots.sum()) // shard_slots)).mapInArrow(run, "shard int, stream int, first long, n long, source_size long, to_take long")
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -150,14 +174,14 @@ def plan_mix(docs: DataFrame, block: int = BLOCK_WORDS, shard_slots: int = SHARD
     first = first.withColumn("first", F.sum("bucket_size").over(Window.partitionBy("stream").orderBy("bucket")) - F.col("bucket_size")).drop("bucket_size")
     placed = cut_lineage(placed.join(first, ["stream", "bucket"]).withColumn("begin", F.col("first") + F.col("before")).drop("bucket", "before", "first"))
 
-    drawn = [(*d, sources[d[1]].source_size, round(sources[d[1]].target)) for d in draw([_slots(s, block) for s in sources], shard_slots, seed)]
-    slots = spark.createDataFrame(drawn, "shard int, stream int, first long, n long, source_size long, to_take long")
+    slots = _shards(spark, sources, block, shard_slots, seed)
     slots = slots.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).select("shard", "stream", "source_size", "to_take", F.explode(F.expr("sequence(first, first + n - 1)")).alias("slot"))
     slots = slots.mapInArrow(lambda batches: _filled(batches, block, seed), "stream int, shard int, slot long, block long, words long")
 
     parts = placed.filter("size > 0").select("stream", "begin", "size", F.explode(F.expr(f"sequence(begin div {block}, (begin + size - 1) div {block})")).alias("block"))
     low, high = F.greatest("begin", F.col("block") * block), F.least(F.col("begin") + F.col("size"), F.col("block") * block + F.col("words"))
-    taken = parts.join(slots, ["stream", "block"]).filter(high > low)
+    # Spark knows the slots' size only before they are dealt out, and would broadcast any number of them.
+    taken = parts.join(slots.hint("merge"), ["stream", "block"]).filter(high > low)
     return placed, taken.select("stream", "begin", "shard", "slot", (low - F.col("begin")).alias("at"), (high - low).alias("words"))
 
 

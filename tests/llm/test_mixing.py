@@ -22,6 +22,24 @@ def test_permutation_is_one():
     assert list(out) != sorted(out)
 
 
+def test_shards_share_out_every_slot():
+    slots = np.array([1000, 3, 0, 377])
+    found = [mixing.draw(shard, slots, 64, 5) for shard in range(22)]
+    assert [int(n.sum()) for _, n in found] == [64] * 21 + [36]
+    begin = np.cumsum([np.zeros(4, int), *(n for _, n in found)], axis=0)
+    assert (begin[-1] == slots).all() and all((first == b).all() for (first, _), b in zip(found, begin))
+    large = mixing.draw(12345, np.array([10**13, 10**12]), 1 << 14, 0)[1]
+    assert large.sum() == 1 << 14 and abs(large[0] / large.sum() - 10 / 11) < 0.02
+
+
+def test_slots_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x", 1)], "doc_id long, text string, source string, slot int")
+    _, taken = mixing.plan_mix(docs)
+    plan = taken._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert taken.agg({"words": "sum"}).first()[0] == 4
+
+
 def test_mix_keeps_targets_and_texts(spark):
     rows = texts.documents(count=120)
     rows += [rows[5], (None, "x y z", None, None, 5)]
