@@ -135,6 +135,8 @@ def near_words(words: DataFrame) -> DataFrame:
     dealt = dealt.join(parts, ["side", "bucket"]).withColumn("own", F.pmod(F.xxhash64("word"), "parts").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     dealt = dealt.select("side", "bucket", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "word", "n")
+    # Words are small but searching them is not, so tasks are dealt by buckets, not by bytes.
+    dealt = dealt.repartition(buckets // 2 + 1, "side", "bucket", "a", "b")
     found = dealt.groupBy("side", "bucket", "a", "b").applyInArrow(_search, "word string, near long, best_n long, best string")
     found = found.groupBy("word").agg(F.sum("near").alias("n_near"), F.min(F.struct((-F.col("best_n")).alias("n"), "best")).alias("most"))
     return found.select("word", "n_near", (-F.col("most.n")).alias("best_n"), "most.best")
