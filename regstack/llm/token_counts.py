@@ -2,9 +2,9 @@
 
 A flat file holds the token ids of many documents, each ended by a separator,
 and may be cut into blocks anywhere.  Every block is searched for separators on
-its own.  A running count over the blocks of a file then gives each block its
-place and the last separator before it, which joins the two ends of documents
-that lie across blocks.
+its own.  A running count over the totals of a file's blocks then gives each
+block its place and the last separator before it, which joins the two ends of
+documents that lie across blocks.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from regstack.llm import text
+from regstack.session import cut_lineage
 
 KINDS = {2: np.uint16, 4: np.uint32}
 
@@ -57,7 +58,7 @@ def document_tokens(blocks: DataFrame, separator: int, width: int = 2) -> DataFr
 
     Two separators in a row hold a document of no tokens.  A null or empty block
     has no tokens.  A null ``file`` is a file, and a null ``block`` comes first.
-    Repeated rows are blocks of their own.
+    Repeated rows are blocks of their own.  A last token that breaks off is left out.
     """
     kind = KINDS[width]
 
@@ -69,17 +70,21 @@ def document_tokens(blocks: DataFrame, separator: int, width: int = 2) -> DataFr
             begin = np.searchsorted(at, first).astype(np.int32)
             yield pa.record_batch({"file": batch["file"], "block": batch["block"], "length": np.diff(first), "ends": pa.ListArray.from_arrays(begin, pa.array(at - first[row], pa.int64()))})
 
-    source = blocks.select(F.col("file").cast("string").alias("file"), F.col("block").cast("long").alias("block"), F.col("tokens").alias("tokens"))
+    over = F.length("tokens") % width
+    tokens = F.when(over > 0, F.substring("tokens", F.lit(1), F.length("tokens") - over)).otherwise(F.col("tokens"))
+    source = blocks.select(F.col("file").cast("string").alias("file"), F.col("block").cast("long").alias("block"), tokens.alias("tokens"))
     found = source.mapInArrow(search, "file string, block long, length long, ends array<long>")
+    found = cut_lineage(found.withColumn("row", F.monotonically_increasing_id()))
     before = Window.partitionBy("file").orderBy("block", "length").rowsBetween(Window.unboundedPreceding, -1)
-    placed = found.withColumn("start", F.coalesce(F.sum("length").over(before), F.lit(0)))
-    placed = placed.withColumn("documents", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
-    last_end = F.when(F.size("ends") > 0, F.col("start") + F.element_at("ends", -1))
-    placed = placed.withColumn("last", last_end).withColumn("open", F.coalesce(F.last("last", ignorenulls=True).over(before), F.lit(-1)) + 1)
+    totals = found.select("file", "block", "length", "row", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last_end"))
+    placed = totals.withColumn("start", F.coalesce(F.sum("length").over(before), F.lit(0)))
+    placed = placed.withColumn("documents", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    placed = placed.withColumn("last", F.col("start") + F.col("last_end")).withColumn("open", F.coalesce(F.last("last", ignorenulls=True).over(before), F.lit(-1)) + 1)
 
     begins = F.expr("concat(array(open), transform(slice(ends, 1, size(ends) - 1), e -> start + e + 1))")
-    ended = placed.filter("size(ends) > 0").select("file", "documents", F.posexplode(F.arrays_zip(begins.alias("b"), F.expr("transform(ends, e -> start + e)").alias("e"))))
+    ended = found.filter("size(ends) > 0").select("row", "ends").join(placed.select("row", "file", "start", "documents", "open"), "row")
+    ended = ended.select("file", "documents", F.posexplode(F.arrays_zip(begins.alias("b"), F.expr("transform(ends, e -> start + e)").alias("e"))))
     ended = ended.select("file", (F.col("documents") + F.col("pos")).alias("document"), F.col("col.b").alias("first_token"), (F.col("col.e") - F.col("col.b")).alias("n_tokens"), F.lit(True).alias("ended"))
-    rest = placed.groupBy("file").agg(F.sum("length").alias("length"), F.sum(F.size("ends")).alias("document"), (F.coalesce(F.max("last"), F.lit(-1)) + 1).alias("first_token"))
+    rest = placed.groupBy("file").agg(F.sum("length").alias("length"), F.sum("n").alias("document"), (F.coalesce(F.max("last"), F.lit(-1)) + 1).alias("first_token"))
     rest = rest.filter("length > first_token").select("file", "document", "first_token", (F.col("length") - F.col("first_token")).alias("n_tokens"), F.lit(False).alias("ended"))
     return ended.unionByName(rest)

@@ -37,3 +37,8 @@ def test_odd_rows(spark):
     got = sorted(((r.file or "", r.document, r.first_token, r.n_tokens) for r in document_tokens(blocks, 9, width=4).collect()))
     assert got == [("", 0, 0, 3), ("", 1, 4, 0), ("x", 0, 0, 0)]
     assert document_tokens(blocks.limit(0), 9, width=4).count() == 0
+
+
+def test_broken_last_token_is_left_out(spark):
+    blocks = spark.createDataFrame([("f", 0, bytearray(b"\x05\x00\x01\x00\x07")), ("f", 1, bytearray(b"\x08"))], "file string, block long, tokens binary")
+    assert [(r.n_tokens, r.ended) for r in document_tokens(blocks, 1).collect()] == [(1, True)]
