@@ -60,3 +60,13 @@ def test_release_cycle(spark, tiny, store):
         assert row.run_id == first[name].run_id and row.n_deleted == 0 and row.n_kept == first[name].n_kept
         assert (row.version, row.n_archived) == ((first[name].version + 1, 1) if row.run_id else (None, 0))
     assert latest(spark, tiny, next(e for e, r in second.items() if r.run_id)).latest_stage == "Production"
+
+
+def test_only_missing_models_count_as_missing(spark, tmp_path):
+    from regstack.sources import model_store
+
+    (tmp_path / "model").write_text("made up for the test")
+    assert model_store.exists(f"file://{tmp_path}/model")
+    assert not model_store.exists(f"file://{tmp_path}/none") and not model_store.exists("nosuchstore://bucket/model")
+    with pytest.raises(Exception, match="URI|path"):
+        model_store.exists("file://[broken/model")
