@@ -6,11 +6,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regstack.functions.core import canonical_params_text, is_number, metric_value, nan_to_null
 from regstack.operators.evaluate import metric_aggs
+from regstack.operators.holdout import month_of
 from regstack.operators.ranking import exact_quantiles, rank_within
 from regstack.sources.tables import TRACT_FEATURES
 
@@ -59,6 +60,40 @@ WHERE current_stage = 'Production'
 """
 
 
+def production_error_trend(versions: DataFrame, predictions: DataFrame, tracts: DataFrame) -> DataFrame:
+    """Errors of every version in Production by the month in which its tracts were observed.
+
+    Predictions are reduced to one row per run and month before versions that
+    share a run each take their copy.  A version without usable predictions has no row.
+    """
+    live = versions.where((F.col("current_stage") == "Production") & F.col("run_id").isNotNull()).select(
+        "name", "version", "run_id")
+    error = F.col("actual") - F.col("predicted")
+    monthly = (predictions.where(_usable()).join(live.select("run_id").distinct(), "run_id", "left_semi")
+               .select("run_id", F.col("row_id").alias("tract_id"), error.alias("error"))
+               .join(tracts.select("tract_id", month_of("recorded_at").alias("month")), "tract_id")
+               .groupBy("run_id", "month").agg(
+                   F.count("error").alias("n"), F.avg("error").alias("mean_error"), F.avg(F.abs("error")).alias("mae"),
+                   F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse")))
+    before = F.lag("rmse").over(Window.partitionBy("name", "version").orderBy("month"))
+    return live.join(monthly, "run_id").select(
+        "name", "version", "month", "run_id", "n", "mean_error", "mae", "rmse", (F.col("rmse") - before).alias("rmse_change"))
+
+
+PRODUCTION_ERROR_TREND_SQL = """
+WITH e AS (
+  SELECT v.name, v.version, date_trunc('month', t.recorded_at AT TIME ZONE 'UTC')::DATE AS month, v.run_id,
+         p.actual - p.predicted AS e
+  FROM model_versions v JOIN predictions p ON p.run_id = v.run_id JOIN tracts t ON t.tract_id = p.row_id
+  WHERE v.current_stage = 'Production' AND isfinite(p.actual) AND isfinite(p.predicted)
+), m AS (
+  SELECT name, version, month, run_id, count(*) AS n, avg(e) AS mean_error, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse
+  FROM e GROUP BY ALL
+)
+SELECT *, rmse - lag(rmse) OVER (PARTITION BY name, version ORDER BY month) AS rmse_change FROM m
+"""
+
+
 def reproducibility_audit(runs: DataFrame) -> DataFrame:
     """Settings with several finished runs on one data version, and whether all scored the same."""
     r2, rmse = metric_value("metrics", "r2_score"), metric_value("metrics", "rmse")

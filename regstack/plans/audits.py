@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regstack.operators import audit, results, runs
+from regstack.operators import audit, comparison, holdout, results, runs
 from regstack.session import work_dir
-from regstack.sources.tables import read_table
+from regstack.sources.tables import TRACT_FEATURES, TRACT_TARGET, read_table
 
 
 def production_model_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,6 +15,28 @@ def production_model_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         "model_versions", "runs", "predictions")])
 
 
+def production_error_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly errors of every model version in Production, to see when a model starts to decay."""
+    return audit.production_error_trend(*[read_table(spark, tables_dir, t) for t in (
+        "model_versions", "predictions", "tracts")])
+
+
+def setting_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changing one hyperparameter does to R-squared when all else stays the same."""
+    return comparison.setting_effects(read_table(spark, tables_dir, "runs"))
+
+
+def top_models_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the mean of each experiment's three best models beats its members."""
+    return comparison.top_models_ensemble(read_table(spark, tables_dir, "runs"), read_table(spark, tables_dir, "predictions"))
+
+
+def retrain_backtest(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> DataFrame:
+    """A year of monthly retraining of a ridge model, next to a model never retrained."""
+    return holdout.retrain_backtest(read_table(spark, tables_dir, "tracts"), "recorded_at", TRACT_FEATURES,
+                                    TRACT_TARGET, "ridge", {"alpha": alpha})
+
+
 def reproducibility_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settings whose repeated runs on one data version should have scored the same."""
     return audit.reproducibility_audit(read_table(spark, tables_dir, "runs"))

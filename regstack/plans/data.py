@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regstack.operators import prep
+from regstack.operators import holdout, prep
 from regstack.plans.common import FEATURES, KEY, TARGET, tracts
 from regstack.session import work_dir
 from regstack.sources import landing
@@ -66,6 +66,24 @@ def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.file_manifest(_files(spark, tables_dir))
 
 
+def multipart_checksums(spark: SparkSession, tables_dir: str, part_bytes: int = 4096) -> DataFrame:
+    """Checksums of the landing files as an object store gives them to uploads in parts."""
+    return landing.multipart_checksums(_files(spark, tables_dir), part_bytes)
+
+
+def split_leakage(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test tracts whose observation is in the training set too; the other test tracts are written.
+
+    ``out_dir`` receives ``leaked/`` (the report) and ``test/`` (the clean test set).
+    """
+    out_dir = out_dir or work_dir(spark, "clean-test-set")
+    leaked, test = holdout.leaked_rows(tracts(spark, tables_dir), KEY, [*FEATURES, TARGET])
+    leaked.write.parquet(f"{out_dir}/leaked")
+    leaked = spark.read.parquet(f"{out_dir}/leaked")
+    test.join(leaked, KEY, "left_anti").write.parquet(f"{out_dir}/test")
+    return leaked
+
+
 def select_features(spark: SparkSession, tables_dir: str, target: str = TARGET,
                     features=None) -> DataFrame:
     """Row key, feature array and label of every tract row."""

@@ -270,3 +270,19 @@ SELECT path, md5, size_bytes, day, count(*) OVER (PARTITION BY day) AS day_files
        sum(size_bytes) OVER (PARTITION BY day) AS day_bytes, count(*) OVER (PARTITION BY md5) AS copies
 FROM b
 """
+
+
+def multipart_checksums(files: DataFrame, part_bytes: int = 4096) -> DataFrame:
+    """Checksum of each file as an object store forms it for an upload in parts.
+
+    The digests of the parts, in file order, are hashed once more and followed
+    by the number of parts.  An empty file has one empty part.
+    """
+    if part_bytes < 1:
+        raise ValueError(f"part_bytes must be 1 or more, got {part_bytes}")
+    size = F.length("content").cast("bigint")
+    n_parts = F.greatest(F.ceil(size / F.lit(part_bytes)), F.lit(1)).cast("int")
+    digests = F.transform(F.sequence(F.lit(0), n_parts - 1), lambda i: F.md5(
+        F.substring("content", (i.cast("bigint") * part_bytes + 1).cast("int"), F.lit(min(part_bytes, 2**31 - 1)))))
+    return files.select("path", size.alias("size_bytes"), n_parts.cast("bigint").alias("n_parts"), F.concat(
+        F.md5(F.unhex(F.array_join(digests, ""))), F.lit("-"), n_parts.cast("string")).alias("checksum"))

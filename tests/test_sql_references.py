@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from regstack.operators import audit, cache, evaluate, prep, registry, results, runs, sweep, telemetry
+from regstack.operators import audit, cache, comparison, evaluate, holdout, prep, registry, results, runs, sweep, telemetry
 from regstack.plans import analytics, audits, data, jobs, telemetry as tplans
 from regstack.sources import landing
 from regstack import streaming
@@ -68,6 +68,10 @@ CASES = [
     ("stream_prediction_metrics", streaming.stream_prediction_metrics,
      streaming.STREAM_PREDICTION_METRICS_SQL),
     ("production_model_audit", audits.production_model_audit, audit.PRODUCTION_MODEL_AUDIT_SQL),
+    ("production_error_trend", audits.production_error_trend, audit.PRODUCTION_ERROR_TREND_SQL),
+    ("setting_effects", audits.setting_effects, comparison.SETTING_EFFECTS_SQL),
+    ("top_models_ensemble", audits.top_models_ensemble, comparison.TOP_MODELS_ENSEMBLE_SQL),
+    ("split_leakage", data.split_leakage, holdout.SPLIT_LEAKAGE_SQL),
     ("reproducibility_audit", audits.reproducibility_audit, audit.REPRODUCIBILITY_AUDIT_SQL),
     ("challenger_comparison", audits.challenger_comparison, audit.CHALLENGER_COMPARISON_SQL),
     ("error_by_segment", audits.error_by_segment, audit.ERROR_BY_SEGMENT_SQL),
