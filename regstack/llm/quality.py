@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from regstack.llm import text
 from regstack.llm.annotate import annotate
+from regstack.session import work_dir
 from regstack.sources.tables import read_table
 
 #: Labelled rows that the classifier is fitted on, about; more labels are thinned by a hash of the id.
@@ -111,6 +113,18 @@ def _features(batch: pa.RecordBatch) -> dict:
     return {"bucket": pa.ListArray.from_arrays(at, pa.array(buckets[order], pa.int32())), "share": pa.ListArray.from_arrays(at, pa.array(shares[order], pa.float64()))}
 
 
+def _as_vectors(found: DataFrame) -> DataFrame:
+    """The rows with ``bucket`` and ``share`` as the sparse vector ``features``.
+
+    They are written with the layout that vectors have in storage and read back
+    as vectors, so no row passes through Python and a lost executor costs no refit.
+    """
+    features = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(BUCKETS).alias("size"), F.col("bucket").alias("indices"), F.col("share").alias("values"))
+    path = work_dir(found.sparkSession, "quality-sample")
+    found.select("label", "held_out", features.alias("features")).write.parquet(path)
+    return found.sparkSession.read.schema(StructType.fromDDL("label double, held_out boolean").add("features", VectorUDT())).parquet(path)
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model | None:
     """Fit the classifier on ``quality`` (0 or 1) of about ``rows`` labelled documents.
 
@@ -123,22 +137,18 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
     drawn = F.pmod(F.xxhash64("labelled"), F.lit(1_000_000))
     chosen = labels.filter(drawn < int(min(1.0, rows / max(count, 1)) * 1_000_000)).withColumn("held_out", drawn % 4 == 3)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
-    sparse = F.udf(lambda i, v: SparseVector(BUCKETS, i, v), VectorUDT())
-    found = annotate(sample, ["doc_id", "label", "held_out"], _features, "bucket array<int>, share array<double>")
-    found = found.select("row.*", sparse("bucket", "share").alias("features")).persist()
-    try:
-        kinds = {(r.held_out, r.label) for r in found.select("held_out", "label").distinct().collect()}
-        if not {(False, 0.0), (False, 1.0)} <= kinds:
-            return None
-        fitted = LogisticRegression(regParam=0.01, maxIter=60).fit(found.filter("NOT held_out"))
-        margins = fitted.transform(found.filter("held_out")).select("label", array_to_vector(F.slice(vector_to_array("rawPrediction"), 2, 1)).alias("features"))
-        slope, offset = 1.0, 0.0
-        if {(True, 0.0), (True, 1.0)} <= kinds:
-            scale = LogisticRegression(regParam=0.001).fit(margins)
-            slope, offset = float(scale.coefficients[0]), scale.intercept
-        return Model(fitted.coefficients.toArray(), fitted.intercept, slope, offset)
-    finally:
-        found.unpersist()
+    found = annotate(sample, ["label", "held_out"], _features, "bucket array<int>, share array<double>")
+    found = _as_vectors(found.select("row.*", "bucket", "share"))
+    kinds = {(r.held_out, r.label) for r in found.select("held_out", "label").distinct().collect()}
+    if not {(False, 0.0), (False, 1.0)} <= kinds:
+        return None
+    fitted = LogisticRegression(regParam=0.01, maxIter=60).fit(found.filter("NOT held_out"))
+    margins = fitted.transform(found.filter("held_out")).select("label", array_to_vector(F.slice(vector_to_array("rawPrediction"), 2, 1)).alias("features"))
+    slope, offset = 1.0, 0.0
+    if {(True, 0.0), (True, 1.0)} <= kinds:
+        scale = LogisticRegression(regParam=0.001).fit(margins)
+        slope, offset = float(scale.coefficients[0]), scale.intercept
+    return Model(fitted.coefficients.toArray(), fitted.intercept, slope, offset)
 
 
 def judge(docs: DataFrame, model: Model | None, keep: list[str]) -> DataFrame:
