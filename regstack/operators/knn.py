@@ -1,16 +1,16 @@
 """Exact k-nearest-neighbour regression without a cross join.
 
-Training rows are cut into blocks along the feature with the largest
-variance (quantile boundaries), and blocks are cut again by a hash of the
-key so that no block exceeds ``BLOCK_ROWS`` rows, however many rows share a
-value.  Any coordinate gap is a lower bound of a Minkowski distance, so:
-
-1. each test row takes the k nearest rows of one sub-block of its home
-   block; the k-th distance rho bounds its answer;
-2. it is then sent only to the blocks whose interval meets
-   [x - rho, x + rho]; inside each (block, sub-block, test chunk) group the
-   distances are computed with numpy and only the k best leave the task;
-3. a window over each test row's few candidates keeps the k best, ties to
+A tree over all features cuts the training rows into blocks: each cut halves
+a block at the median of the feature that varies most in it.  Blocks keep the
+smallest and largest value of every feature, and a block that still exceeds
+``BLOCK_ROWS`` rows, as equal rows can, is cut again by a hash of the key.
+
+1. Each test row takes the k nearest rows of one sub-block of its home
+   block; the k-th distance rho bounds its answer.
+2. It is then sent only to the blocks whose box lies within rho of it;
+   inside each (block, sub-block, test chunk) group the distances are
+   computed with numpy and only the k best leave the task.
+3. A window over each test row's few candidates keeps the k best, ties to
    the smaller key.
 
 Groups are bounded on both sides (test rows are chunked per block as well),
@@ -20,18 +20,24 @@ so a value shared by a third of all rows only adds groups, not group size.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from regstack.functions.core import seeded_key, uniform_hash
+from regstack.operators.extra_trees import Nodes, leaves, new_nodes
 from regstack.session import cut_lineage
 
 BLOCK_ROWS = 2048
 TEST_CHUNK = 1024
+# Blocks of the tree at most, which bounds what is sent to every task.
+MOST_BLOCKS = 4096
+# Training rows drawn for each block to place the cuts.
+SAMPLED_ROWS = 64
 PAIR_SCHEMA = "test_id BIGINT, train_id BIGINT, dist DOUBLE, y DOUBLE"
 
 
@@ -49,6 +55,37 @@ def _distances(a: np.ndarray, b: np.ndarray, p: float) -> np.ndarray:
     return acc if p == 1 else acc ** (1.0 / p)
 
 
+def _box_distances(x: np.ndarray, low: np.ndarray, high: np.ndarray, p: float) -> np.ndarray:
+    """Distance of each row (down) to the nearest point of each box (across)."""
+    total = np.zeros((len(x), len(low)))
+    for j in range(x.shape[1]):
+        total += np.maximum(np.maximum(low[:, j] - x[:, j, None], x[:, j, None] - high[:, j]), 0.0) ** p
+    return total ** (1.0 / p)
+
+
+def _halved(sample: np.ndarray, blocks: int) -> Nodes:
+    """A tree of about so many leaves, cut at medians, level by level."""
+    depth = math.ceil(math.log2(blocks))
+    nodes, used, open_nodes = new_nodes(2 << depth), 1, [(0, sample)]
+    for _ in range(depth):
+        below = []
+        for at, rows in open_nodes:
+            if len(rows) < 2:
+                continue
+            feature = rows.var(axis=0).argmax()
+            x = rows[:, feature]
+            if x.min() == x.max():
+                continue
+            cut = np.partition(x, (len(x) - 1) // 2)[(len(x) - 1) // 2]
+            if cut == x.max():
+                cut = x[x < cut].max()
+            nodes["feature"][at], nodes["threshold"][at], nodes["child"][at] = feature, cut, used
+            below += [(used, rows[x <= cut]), (used + 1, rows[x > cut])]
+            used += 2
+        open_nodes = below
+    return {k: v[:used] for k, v in nodes.items()}
+
+
 def _topk_fn(features: Sequence[str], k: int, p: float):
     feats = list(features)
 
@@ -84,39 +121,32 @@ class ExactKNN:
     def __init__(self, train: DataFrame, key: str, features, label, k=5, weights="uniform", p=2):
         self.key, self.features, self.label = key, list(features), label
         self.k, self.weights, self.p = int(k), weights, float(p)
-        spark = train.sparkSession
         rows = train.select(F.col(key).alias("id"), *self.features, F.col(label).alias("y"))
-        var = rows.agg(*[F.var_pop(c).alias(c) for c in self.features]).first()
-        self.axis = max(self.features, key=lambda c: (var[c] or 0.0, c))
         n = rows.count()
         if n == 0:
             raise ValueError("cannot fit a model on zero rows")
-        blocks = max(1, math.ceil(n / BLOCK_ROWS))
-        if blocks > 1:
-            qs = [i / blocks for i in range(1, blocks)]
-            bounds = rows.agg(F.percentile_approx(self.axis, qs, 10_000)).first()[0]
-            self.bounds = sorted(set(float(b) for b in bounds))
-        else:
-            self.bounds = []
-        rows = self._bucket(rows, self.axis, "block")
-        counts = rows.groupBy("block").agg(F.count(F.lit(1)).alias("cnt"))
-        counts = counts.withColumn(
-            "subs", F.greatest(F.lit(1), F.ceil(F.col("cnt") / F.lit(BLOCK_ROWS))).cast("int"))
+        blocks = min(math.ceil(n / BLOCK_ROWS), MOST_BLOCKS)
+        drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(max(1, n // (blocks * SAMPLED_ROWS)))) == 0)
+        sample = drawn.select(*[F.col(c).cast("double") for c in self.features]).toPandas().to_numpy()
+        self.tree = {k: v.tolist() for k, v in _halved(sample, blocks).items()}
+        rows = cut_lineage(self._located(rows))
+        counts = rows.groupBy("block").agg(
+            F.count(F.lit(1)).alias("cnt"),
+            F.array(*[F.min(c).cast("double") for c in self.features]).alias("low"),
+            F.array(*[F.max(c).cast("double") for c in self.features]).alias("high"))
+        self.blocks = cut_lineage(counts.withColumn("subs", F.ceil(F.col("cnt") / F.lit(BLOCK_ROWS)).cast("int")))
         sub = F.floor(uniform_hash(seeded_key("knn:", "id")) * F.col("subs")).cast("int")
-        self.train = cut_lineage(rows.join(counts.select("block", "subs"), "block")
-                                 .withColumn("sub", sub))
-        self.blocks = cut_lineage(counts)
-        del spark
+        self.train = cut_lineage(rows.join(self.blocks.select("block", "subs"), "block").withColumn("sub", sub))
+
+    def _located(self, df: DataFrame) -> DataFrame:
+        """The rows with the tree's leaf that each falls into, as ``block``."""
+        nodes = {k: np.array(v) for k, v in self.tree.items()}
 
-    def _bucket(self, df: DataFrame, in_col: str, out_col: str) -> DataFrame:
-        """Block index = number of boundaries <= value (binary search, JVM)."""
-        if not self.bounds:
-            return df.withColumn(out_col, F.lit(0))
-        from pyspark.ml.feature import Bucketizer
+        @F.pandas_udf("int")
+        def leaf(x: pd.DataFrame) -> pd.Series:
+            return pd.Series(leaves(x.to_numpy(float), nodes, np.zeros(1, np.int64))[:, 0])
 
-        splits = [-math.inf, *self.bounds, math.inf]
-        b = Bucketizer(splits=splits, inputCol=in_col, outputCol=out_col, handleInvalid="keep")
-        return b.transform(df).withColumn(out_col, F.col(out_col).cast("int"))
+        return df.withColumn("block", leaf(F.struct(*[F.col(c).cast("double") for c in self.features])))
 
     def _pairs(self, tests: DataFrame) -> DataFrame:
         """Top-k candidates of test rows already tagged with (block, sub)."""
@@ -139,33 +169,40 @@ class ExactKNN:
             .applyInPandas(_topk_fn(self.features, self.k, self.p), PAIR_SCHEMA)
         )
 
+    def _within_reach(self, tests: DataFrame) -> DataFrame:
+        """Each test row once for every sub-block with a box within ``rho`` of it."""
+        boxes = self.blocks.select("block", "subs", "low", "high").toPandas()
+        low, high = np.stack(boxes["low"].to_list()), np.stack(boxes["high"].to_list())
+        features, p = self.features, self.p
+
+        def reached(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for at in range(0, len(batch), 256):
+                    part = batch.iloc[at : at + 256]
+                    gap = _box_distances(part[features].to_numpy(float), low, high, p)
+                    # The margin covers rounding, so that no tie is missed.
+                    row, box = np.nonzero(gap <= part["rho"].to_numpy(float)[:, None] * (1 + 1e-9))
+                    yield part.iloc[row].assign(block=boxes["block"].to_numpy()[box], subs=boxes["subs"].to_numpy()[box])
+
+        schema = StructType(list(tests.schema.fields)).add("block", "integer").add("subs", "integer")
+        return tests.mapInPandas(reached, schema).select(
+            "block", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sub"), "id", *self.features)
+
+    def _bounded(self, test: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The best of each test row's home block, and the test rows with the bound ``rho`` that follows."""
+        t = cut_lineage(self._located(test.select(F.col(key).alias("id"), *self.features)))
+        first = self._pairs(t.select("block", F.lit(0).alias("sub"), "id", *self.features))
+        rho = first.groupBy("test_id").agg(F.when(F.count(F.lit(1)) >= self.k, F.max("dist")).alias("rho"))
+        tests = t.join(rho, t["id"] == rho["test_id"], "left")
+        return first, tests.select("id", *self.features, F.coalesce("rho", F.lit(math.inf)).alias("rho"))
+
+    def visits(self, test: DataFrame, key: str | None = None) -> DataFrame:
+        """The blocks that an exact search compares each test row with: ``id``, ``block``, ``sub``."""
+        return self._within_reach(self._bounded(test, key or self.key)[1]).select("id", "block", "sub")
+
     def neighbours(self, test: DataFrame, key: str | None = None, exact: bool = True) -> DataFrame:
-        key = key or self.key
-        t = test.select(F.col(key).alias("id"), *self.features)
-        t = cut_lineage(self._bucket(t, self.axis, "home"))
-        first = self._pairs(t.select(F.col("home").alias("block"), F.lit(0).alias("sub"), "id",
-                                     *self.features))
-        if not exact:
-            cand = first
-        else:
-            rho = first.groupBy("test_id").agg(
-                F.count(F.lit(1)).alias("m"), F.max("dist").alias("rho"))
-            rho = rho.select("test_id", F.when(F.col("m") >= self.k, F.col("rho")).alias("rho"))
-            x = F.col(self.axis)
-            big = F.lit(float("inf"))
-            reach = t.join(rho, t["id"] == rho["test_id"], "left").select(
-                "id", *self.features,
-                (x - F.coalesce(F.col("rho"), big)).alias("_lo"),
-                (x + F.coalesce(F.col("rho"), big)).alias("_hi"))
-            reach = self._bucket(self._bucket(reach, "_lo", "_blo"), "_hi", "_bhi")
-            spread = (
-                reach.select("id", *self.features,
-                             F.explode(F.sequence("_blo", "_bhi")).alias("block"))
-                .join(self.blocks.select("block", "subs"), "block")
-                .select("block", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sub"),
-                        "id", *self.features)
-            )
-            cand = self._pairs(spread)
+        first, tests = self._bounded(test, key or self.key)
+        cand = self._pairs(cut_lineage(self._within_reach(tests))) if exact else first
         w = Window.partitionBy("test_id").orderBy("dist", "train_id")
         return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= self.k)
 
