@@ -1,8 +1,11 @@
 """Linear models trained by gradient steps over the distributed rows.
 
-Every step uses all rows, at every table size.  For the squared loss one
-aggregation of co-moments holds all that the steps need; for other losses
-each step is one aggregation.  Only the weight vector lives on the driver.
+Every step uses all rows, at every table size: it moves the weights as far as
+``STEP_ROWS`` small steps at the schedule's rate would.  Those are followed on
+the quadratic around the current weights, so a high rate cannot overshoot.
+For the squared loss one aggregation of co-moments holds all that the steps
+need; for other losses each step is one aggregation.  Only the weights and
+the features' co-moments live on the driver.
 Features are standardized internally (the training statistics come from one
 aggregation) so one step size suits every column; the weights are mapped
 back to raw features at the end.
@@ -17,16 +20,36 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regstack.operators.linear import LinearFit, moments
+from regstack.operators.linear import LinearFit, Moments, moments
 from regstack.operators.prep import scaler_stats
 from regstack.session import cut_lineage
 
 NO_CHANGE_STEPS = 5
+STEP_ROWS = 100
+
+
+def _small_steps(w: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, time: float, l2: float, l1: float) -> np.ndarray:
+    """Where ever smaller steps lead from ``w`` if their rates add up to ``time``."""
+    shrink = np.append(np.full(len(w) - 1, l2), 0.0)
+    bend, slope = curvature + np.diag(shrink), gradient + shrink * w
+    size, axes = np.linalg.eigh(bend)
+    if l1 == 0:
+        size = np.maximum(size, 1e-12)
+        return w - axes @ (-np.expm1(-size * time) / size * (axes.T @ slope))
+    at = w
+    while time > 0:
+        step = min(time, 1.0 / size[-1])
+        to = at - step * (slope + bend @ (at - w))
+        to[:-1] = np.sign(to[:-1]) * np.maximum(np.abs(to[:-1]) - step * l1, 0.0)
+        if np.abs(to - at).max() <= 1e-13 * (1 + np.abs(to).max()):
+            return to
+        at, time = to, time - step
+    return at
 
 
 def descend(
     gradient_sums,
-    dim: int,
+    curvature: np.ndarray,
     penalty: str = "l2",
     alpha: float = 1e-4,
     l1_ratio: float = 0.15,
@@ -35,15 +58,12 @@ def descend(
     power_t: float = 0.25,
     max_iter: int = 1000,
     tol: float | None = 1e-3,
-    step_cap: float | None = None,
 ) -> np.ndarray:
     """Gradient descent; ``gradient_sums(w)`` returns the gradient sums over
-    all rows (bias last), the loss sum and the row count.
-
-    The per-sample rate of the schedule is scaled by the row count and
-    capped at a stable step for standardized inputs.
+    all rows (bias last), the loss sum and the row count; ``curvature`` holds
+    the mean products of the standardized features and the bias.
     """
-    cap = step_cap if step_cap is not None else 1.0 / dim
+    dim = len(curvature)
     w = np.zeros(dim)
     best = math.inf
     stale = 0
@@ -61,13 +81,9 @@ def descend(
             eta = eta_adaptive
         else:
             eta = eta0 / t**power_t
-        step = min(eta * cnt, cap)
         l2 = alpha if penalty == "l2" else alpha * (1 - l1_ratio) if penalty == "elasticnet" else 0.0
         l1 = alpha if penalty == "l1" else alpha * l1_ratio if penalty == "elasticnet" else 0.0
-        reg = np.append(w[:-1] * l2, 0.0)
-        w = w - step * (gmean + reg)
-        if l1 > 0:
-            w[:-1] = np.sign(w[:-1]) * np.maximum(np.abs(w[:-1]) - step * l1, 0.0)
+        w = _small_steps(w, gmean, curvature, eta * STEP_ROWS, l2, l1)
         if tol is not None:
             if mean_loss > best - tol:
                 stale += 1
@@ -114,58 +130,50 @@ def sql_gradient_sums(data: DataFrame, dim: int, loss: str, epsilon: float):
     return sums
 
 
-def moment_gradient_sums(m, stats: dict, features: Sequence[str]):
-    """Squared-loss gradients from one moment aggregation.
-
-    When the loss is squared error, the gradient in standardized space is a linear function of the centered
-    co-moments, so the steps need no further pass over the data.  The
-    updates are identical to aggregating the rows at every step.
-    """
+def mean_products(m: Moments, stats: dict, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, float]:
+    """Means over all rows of z*z', z*y and y*y, where z holds the standardized features and a 1."""
     d = len(features)
-    n = m.n
     sd = np.array([stats[c][1] for c in features])
-    mu_shift = (m.mean[:d] - np.array([stats[c][0] for c in features])) / sd
-    szz = m.comoment[:d, :d] / n / np.outer(sd, sd) + np.outer(mu_shift, mu_shift)
-    szy = m.comoment[:d, d] / n / sd + mu_shift * m.mean[d]
-    ez = mu_shift
-    ey = m.mean[d]
-    eyy = m.comoment[d, d] / n + ey * ey
+    mu = np.append((m.mean[:d] - np.array([stats[c][0] for c in features])) / sd, 1.0)
+    zz, zy = np.outer(mu, mu), mu * m.mean[d]
+    zz[:d, :d] += m.comoment[:d, :d] / m.n / np.outer(sd, sd)
+    zy[:d] += m.comoment[:d, d] / m.n / sd
+    return zz, zy, m.comoment[d, d] / m.n + m.mean[d] ** 2
+
+
+def moment_gradient_sums(zz: np.ndarray, zy: np.ndarray, yy: float):
+    """Squared-loss gradients from the mean products, without a further pass over the rows."""
 
     def sums(w):
-        v, c = w[:-1], w[-1]
-        gv = szz @ v + ez * c - szy
-        gc = ez @ v + c - ey
-        loss = 0.5 * (v @ szz @ v + 2 * c * (ez @ v) + c * c - 2 * (v @ szy) - 2 * c * ey + eyy)
-        return np.concatenate([gv, [gc, loss, 1.0]]) * n
+        return np.concatenate([zz @ w - zy, [0.5 * (w @ zz @ w - 2 * w @ zy + yy), 1.0]])
 
     return sums
 
 
 def standardized_rows(
-    train: DataFrame, features: Sequence[str], label: str
-) -> tuple[DataFrame, dict]:
-    stats = scaler_stats(train, features)
+    train: DataFrame, features: Sequence[str], label: str, stats: dict
+) -> DataFrame:
     xs = [(F.col(c) - F.lit(stats[c][0])) / F.lit(stats[c][1]) for c in features]
     rows = train.select(
         *[x.alias(f"x{i}") for i, x in enumerate(xs)],
         F.col(label).cast("double").alias("y"),
     )
-    return cut_lineage(rows), stats
+    return cut_lineage(rows)
 
 
 def fit_sgd(train: DataFrame, features: Sequence[str], label: str, params: dict) -> LinearFit:
     """SGD regressor on raw features (standardized internally)."""
     dim = len(features) + 1
     loss = params.get("loss", "squared_error")
+    stats = scaler_stats(train, features)
+    products = mean_products(moments(train, features, label), stats, features)
     if loss == "squared_error":
-        m = moments(train, features, label)
-        stats = scaler_stats(train, features)
-        gradient_sums = moment_gradient_sums(m, stats, features)
+        gradient_sums = moment_gradient_sums(*products)
     else:
-        rows, stats = standardized_rows(train, features, label)
+        rows = standardized_rows(train, features, label, stats)
         gradient_sums = sql_gradient_sums(rows, dim, loss, float(params.get("epsilon", 0.1)))
     w = descend(
-        gradient_sums, dim,
+        gradient_sums, products[0],
         penalty=params.get("penalty", "l2"),
         alpha=float(params.get("alpha", 1e-4)),
         l1_ratio=float(params.get("l1_ratio", 0.15)),

@@ -10,6 +10,7 @@ features is solved by distributed gradient steps with penalty 1/(C n).
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -109,23 +110,25 @@ def _normal_sums(rows: DataFrame, w: np.ndarray, c: float, eps: float, first: bo
     return v[: dim * dim].reshape(dim, dim), v[dim * dim: dim * dim + dim], v[-1]
 
 
-def solve_irls(rows: DataFrame, dim: int, c: float, eps: float, max_iter: int = 30,
-               tol: float = 1e-6) -> np.ndarray:
+def solve_irls(rows: DataFrame, dim: int, c: float, eps: float, max_iter: int = 100,
+               tol: float = 1e-5) -> np.ndarray:
     """Primal SVR, 0.5*|w|^2 + C*sum(max(0, |y - x.w| - eps)), by iteratively
     reweighted least squares (Perez-Cruz et al. 2000); the bias (last
     column) is not penalized.  Each iteration is one Spark job; the driver
-    solves a dim x dim system."""
+    solves a dim x dim system.  A warning tells if the objective still moves
+    by more than a share of ``tol`` after ``max_iter`` iterations."""
     reg = np.eye(dim)
     reg[-1, -1] = 1e-9
     w = np.zeros(dim)
-    best = None
+    before = np.inf
     for it in range(max_iter):
         a, b, loss = _normal_sums(rows, w, c, eps, first=(it == 0))
         objective = 0.5 * float(w[:-1] @ w[:-1]) + c * loss
-        if best is not None and it > 1 and abs(best - objective) <= tol * max(1.0, abs(best)):
-            break
-        best = objective if best is None else min(best, objective)
+        if it > 1 and abs(before - objective) <= tol * max(1.0, objective):
+            return w
+        before = objective
         w = np.linalg.solve(a + reg, b)
+    warnings.warn(f"support-vector regression has not converged after {max_iter} iterations", stacklevel=2)
     return w
 
 
@@ -171,5 +174,5 @@ def fit_svr(train: DataFrame, key: str, features: Sequence[str], label: str, par
     rows = train.select(*features, label, h.alias("_u")).mapInPandas(
         featurize, "x ARRAY<DOUBLE>, y DOUBLE, u DOUBLE")
     rows = cut_lineage(rows)
-    w = solve_irls(rows, width + 1, c, eps, int(params.get("max_iter", 30)))
+    w = solve_irls(rows, width + 1, c, eps, int(params.get("max_iter", 100)))
     return NystroemSVR(features, landmarks, proj, w, kind, gamma, degree, coef0, (mean, std))

@@ -1,12 +1,16 @@
 """Estimators: laws from their definitions, brute-force checks, repeatability."""
 
+import warnings
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from regstack.operators.knn import ExactKNN
 from regstack.operators.models import fit_model
 from regstack.operators.specs import SpecError, resolve_params
+from regstack.operators.svr import fit_svr
 from regstack.plans import models as plans
 from regstack.plans.common import FEATURES, KEY, TARGET, split_tracts
 
@@ -91,6 +95,25 @@ def test_sgd_uses_every_row_of_a_large_table(spark):
         assert abs(fit.coef[0] - 3) < 0.01 and abs(fit.intercept - 5) < 0.05
 
 
+def test_sgd_rates_and_penalties_count(spark):
+    """Each rate and schedule leads elsewhere in three steps; l1 ends where the lasso does (made-up rows)."""
+    a, b = F.col("id") % 2 * 2 - 1, F.floor(F.col("id") / 2) % 2 * 2 - 1
+    table = spark.range(4000).select("id", a.cast("double").alias("a"), b.cast("double").alias("b"), (3 * a + 0.2 * b + 7).alias("y"))
+
+    def slope(**params):
+        fit = fit_model("sgd", {"tol": "0.0000001", **params}, table, "id", ["a", "b"], "y").scorer.fit
+        return fit.coef.tolist()
+
+    for loss in ("squared_error", "huber"):
+        few = {"loss": loss, "max_iter": "3", "epsilon": "30"}
+        found = [slope(learning_rate=rate, eta0=eta0, **few)[0] for rate, eta0 in
+                 (("constant", "0.001"), ("constant", "0.01"), ("invscaling", "0.01"), ("optimal", "0.01"))]
+        assert len({round(x, 4) for x in found}) == 4
+        assert abs(found[0] - 3 * (1 - np.exp(-0.3))) < 0.01
+    for rate in ("0.01", "1"):
+        assert np.allclose(slope(penalty="l1", alpha="0.5", eta0=rate), [2.5, 0.0], atol=1e-3)
+
+
 def test_knn_matches_brute_force(spark, tiny):
     _, train, test = split_tracts(spark, tiny)
     tr, te = train.toPandas(), test.toPandas()
@@ -112,6 +135,25 @@ def test_knn_matches_brute_force(spark, tiny):
             assert abs(got[int(tid)] - want) < 1e-9
 
 
+def test_knn_skips_most_blocks(spark, monkeypatch):
+    """Boxes over all features leave few blocks to visit, and the neighbours stay exact (made-up rows)."""
+    import regstack.operators.knn as knn_mod
+
+    monkeypatch.setattr(knn_mod, "BLOCK_ROWS", 64)
+    x = np.random.default_rng(3).random((8000, 3))
+    table = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b", "c"]).assign(id=range(8000), y=1.0))
+    test = table.where("id % 40 = 0")
+    model = ExactKNN(table.where("id % 40 <> 0"), "id", ["a", "b", "c"], "y", 3)
+    blocks = model.train.select("block", "sub").distinct().count()
+    assert blocks >= 100
+    assert model.visits(test).count() < 0.15 * blocks * test.count()
+    found = {(r.test_id, r["rank"]): r.train_id for r in model.neighbours(test).collect()}
+    ids = np.flatnonzero(np.arange(8000) % 40)
+    for i in range(0, 8000, 40):
+        nearest = ids[np.argsort(((x[ids] - x[i]) ** 2).sum(axis=1), kind="stable")[:3]]
+        assert [found[i, rank] for rank in (1, 2, 3)] == nearest.tolist()
+
+
 def test_knn_with_a_hot_value_stays_exact(spark):
     """A third of the rows share one coordinate value (made-up input)."""
     rng = np.random.default_rng(1)
@@ -154,6 +196,15 @@ def test_spec_validation():
     assert resolve_params("random_forest", {"max_depth": "None"})[1]["max_depth"] is None
 
 
+def test_svr_tells_whether_it_converged(spark, tiny):
+    _, train, _ = split_tracts(spark, tiny)
+    with pytest.warns(UserWarning, match="not converged after 2"):
+        fit_svr(train, KEY, FEATURES, TARGET, {"max_iter": 2})
+    with warnings.catch_warnings():
+        warnings.filterwarnings("error", message=".*not converged")
+        fit_svr(train, KEY, FEATURES, TARGET, {})
+
+
 def test_svr_is_repeatable(spark, tiny):
     a = plans.svr_report(spark, tiny).first()
     assert a["mae"] <= a["rmse"]
