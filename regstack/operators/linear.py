@@ -254,20 +254,22 @@ def fit_huber(
 
     MLlib minimizes (1/2n) sum(s + H(r/s) s) + (lambda/2)|w|^2, so the penalty
     alpha*|w|^2 of the un-normalized objective maps to lambda = alpha / n.
+    Features are centred first, which leaves the coefficients what they are
+    and keeps the intercept from slowing the search.
     """
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import array_to_vector
     from pyspark.ml.regression import LinearRegression
 
     if not (1.0 < epsilon <= 10.0):
         raise ValueError(f"epsilon must lie in (1, 10], got {epsilon}")
     if alpha < 0:
         raise ValueError("alpha must be >= 0")
-    n = train.count()
+    n, *means = train.agg(F.count(F.lit(1)), *[F.avg(c) for c in features]).first()
     if n == 0:
         raise ValueError("cannot fit a model on zero rows")
-    vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
-        train.select(*features, label)
-    )
+    centre = np.array(means, float) if fit_intercept else np.zeros(len(features))
+    centred = F.array(*[F.col(c).cast("double") - F.lit(float(m)) for c, m in zip(features, centre, strict=True)])
+    vec = train.select(array_to_vector(centred).alias("_features"), label)
     lr = LinearRegression(
         featuresCol="_features",
         labelCol=label,
@@ -281,10 +283,11 @@ def fit_huber(
         tol=tol,
     )
     model = lr.fit(vec)
+    coef = np.array(model.coefficients.toArray())
     return LinearFit(
         list(features),
-        np.array(model.coefficients.toArray()),
-        float(model.intercept),
+        coef,
+        float(model.intercept - coef @ centre),
         {"scale": float(model.scale)},
     )
 

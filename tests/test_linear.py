@@ -133,6 +133,26 @@ def test_grid_search_picks_best_mean(spark, train_np):
     assert all(r["test_r2"] is None for r in out if not r["chosen"])
 
 
+def test_huber_matches_reweighted_least_squares(spark, tiny):
+    """The coefficients equal those of a plain solver run to the end."""
+    _, train, _ = split_tracts(spark, tiny)
+    fit = linear.fit_huber(train, FEATURES, TARGET)
+    rows = train.toPandas()
+    x, y = rows[FEATURES].to_numpy(float), rows[TARGET].to_numpy(float)
+    centre, size = x.mean(axis=0), x.std(axis=0)
+    z = np.column_stack([(x - centre) / size, np.ones(len(x))])
+    penalty = np.diag(np.append(1e-4 / size**2, 0.0))
+    w, scale = np.linalg.lstsq(z, y, rcond=None)[0], 3 * y.std()
+    for _ in range(3000):
+        r = np.abs(y - z @ w)
+        out = r > 1.35 * scale
+        scale = np.sqrt((r[~out] ** 2).sum() / (len(r) - 1.35**2 * out.sum()))
+        weight = np.where(r > 1.35 * scale, 1.35 * scale / np.maximum(r, 1e-12), 1.0) / scale
+        w = np.linalg.solve(z.T @ (z * weight[:, None]) + penalty, z.T @ (y * weight))
+    assert np.allclose(fit.coef * size, w[:-1], atol=1e-3 * np.abs(w[:-1]).max())
+    assert abs(fit.extras["scale"] - scale) < 1e-3
+
+
 def test_huber_resists_outliers(spark):
     rows = [(i, float(x), float(2.0 * x + 1.0)) for i, x in enumerate(np.linspace(0, 10, 200))]
     rows += [(1000 + i, 5.0, 500.0) for i in range(10)]  # made-up gross outliers
