@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from regstack.operators import evaluate, linear
 from regstack.operators.models import fit_model
+from regstack.operators.specs import SpecError, resolve_params
 from regstack.plans.common import FEATURES, KEY, TARGET, split_tracts, terms_frame, tracts
 from regstack.session import cut_lineage
 
@@ -26,16 +28,12 @@ def linear_regression_terms(spark: SparkSession, tables_dir: str, fit_intercept:
 
 def ridge_terms(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> DataFrame:
     """Ridge coefficients: SSE + alpha * sum(w^2), intercept unpenalized."""
-    from regstack.operators.specs import resolve_params
-
     _, p = resolve_params("ridge", {"alpha": str(alpha)})
     return _coefficients(spark, tables_dir, "ridge", p)
 
 
 def lasso_terms(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> DataFrame:
     """Lasso coefficients: SSE/(2n) + alpha * sum(|w|)."""
-    from regstack.operators.specs import resolve_params
-
     _, p = resolve_params("lasso", {"alpha": str(alpha)})
     return _coefficients(spark, tables_dir, "lasso", p)
 
@@ -43,8 +41,6 @@ def lasso_terms(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> Dat
 def elastic_net_terms(spark: SparkSession, tables_dir: str, alpha: float = 1.0,
                       l1_ratio: float = 0.5) -> DataFrame:
     """Elastic-net coefficients with mixed L1/L2 penalty."""
-    from regstack.operators.specs import resolve_params
-
     _, p = resolve_params("elastic_net", {"alpha": str(alpha), "l1_ratio": str(l1_ratio)})
     return _coefficients(spark, tables_dir, "elastic_net", p)
 
@@ -109,7 +105,6 @@ def gradient_boosting_report(spark: SparkSession, tables_dir: str, **params) ->
 def prediction_intervals(spark: SparkSession, tables_dir: str, quantiles=(0.1, 0.5, 0.9), **params) -> DataFrame:
     """A price range for every test row: boosted trees for three quantiles, grown in the same jobs."""
     from regstack.operators.boosting import fit_boosted
-    from regstack.operators.specs import resolve_params
 
     specs = [resolve_params("gradient_boosting", {"loss": "quantile", "alpha": q} | params) for q in quantiles]
     _, train, test = split_tracts(spark, tables_dir)
@@ -135,7 +130,6 @@ def knn_predictions(spark: SparkSession, tables_dir: str, k: int = 5, weights: s
                     p: int = 2, exact: bool = True) -> DataFrame:
     """Each valid test tract's prediction from its k nearest training tracts."""
     from regstack.operators.knn import ExactKNN
-    from regstack.operators.specs import resolve_params
 
     _, prm = resolve_params("knn", {"n_neighbors": str(k), "weights": weights, "p": str(p)})
     _, train, test = split_tracts(spark, tables_dir)
@@ -230,3 +224,33 @@ def grid_search_ridge(spark: SparkSession, tables_dir: str,
     return grid_search_linear(spark, train, test, KEY, FEATURES, TARGET, "ridge", "alpha", alphas, k)
 
 
+
+
+def validation_curve(spark: SparkSession, tables_dir: str, model: str = "decision_tree", setting: str = "max_depth",
+                     values: Sequence = (5, 10, 15, 20)) -> DataFrame:
+    """Where a model starts to overfit: training and test R-squared for each value of one setting.
+
+    All other settings keep their defaults.  An unknown model or setting, or a
+    value out of range, raises before any table is read.  ``best`` marks the
+    highest test R-squared, the earlier value if several share it.
+    """
+    for value in values:
+        if setting not in resolve_params(model, {setting: str(value)})[1]:
+            raise SpecError(f"{model}: {setting!r} has no effect")
+    rows = cut_lineage(split_tracts(spark, tables_dir)[0])
+    train = rows.where("split = 'train'").drop("split")
+
+    def scores(value) -> dict:
+        fitted = fit_model(model, {setting: str(value)}, train, KEY, FEATURES, TARGET)
+        found = evaluate.regression_metrics(fitted.transform(rows, "prediction"), ["split"], TARGET, "prediction")
+        return {r["split"]: r for r in found.collect()}
+
+    with ThreadPoolExecutor(4) as pool:
+        found = list(pool.map(scores, values))
+    r2 = [f["test"]["r2"] if "test" in f else None for f in found]
+    known = [r for r in r2 if r is not None]
+    best = r2.index(max(known)) if known else 0
+    table = [(str(v), f["train"]["n"], f["test"]["n"] if "test" in f else 0, f["train"]["r2"], test,
+              None if test is None else f["train"]["r2"] - test, i == best)
+             for i, (v, f, test) in enumerate(zip(values, found, r2, strict=True))]
+    return spark.createDataFrame(table, "value STRING, n_train BIGINT, n_test BIGINT, train_r2 DOUBLE, test_r2 DOUBLE, gap DOUBLE, best BOOLEAN")

@@ -219,3 +219,16 @@ def test_price_ranges_hold_most_prices(spark, small):
     inside = np.mean([r.lower <= r.actual <= r.upper for r in rows])
     low, high = np.quantile([r.actual for r in rows], [0.1, 0.9])
     assert 0.55 <= inside <= 0.95 and np.mean([r.upper - r.lower for r in rows]) < high - low
+
+
+def test_validation_curve_marks_the_best_value(spark, tiny):
+    rows = plans.validation_curve(spark, tiny, values=(1, 4, 12)).collect()
+    assert [r["value"] for r in rows] == ["1", "4", "12"]
+    assert rows[0].train_r2 < rows[1].train_r2 < rows[2].train_r2
+    assert [r.best for r in rows] == [r.test_r2 == max(x.test_r2 for x in rows) for r in rows]
+    assert all(r.gap == r.train_r2 - r.test_r2 for r in rows)
+    alone = plans.decision_tree_report(spark, tiny, max_depth=4).first()
+    assert rows[1].test_r2 == pytest.approx(alone.r2) and rows[1].n_test == alone.n_test
+    for wrong in ({"values": (0, 101)}, {"setting": "nonsense"}, {"model": "nonsense"}):
+        with pytest.raises(SpecError):
+            plans.validation_curve(spark, "/no/such/folder", **wrong)
