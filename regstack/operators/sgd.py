@@ -50,6 +50,7 @@ def _small_steps(w: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, tim
 def descend(
     gradient_sums,
     curvature: np.ndarray,
+    intercept: float,
     penalty: str = "l2",
     alpha: float = 1e-4,
     l1_ratio: float = 0.15,
@@ -61,10 +62,11 @@ def descend(
 ) -> np.ndarray:
     """Gradient descent; ``gradient_sums(w)`` returns the gradient sums over
     all rows (bias last), the loss sum and the row count; ``curvature`` holds
-    the mean products of the standardized features and the bias.
+    the mean products of the standardized features and the bias.  The search
+    starts at the constant ``intercept``.
     """
     dim = len(curvature)
-    w = np.zeros(dim)
+    w = np.append(np.zeros(dim - 1), intercept)
     best = math.inf
     stale = 0
     eta_adaptive = eta0
@@ -173,7 +175,7 @@ def fit_sgd(train: DataFrame, features: Sequence[str], label: str, params: dict)
         rows = standardized_rows(train, features, label, stats)
         gradient_sums = sql_gradient_sums(rows, dim, loss, float(params.get("epsilon", 0.1)))
     w = descend(
-        gradient_sums, products[0],
+        gradient_sums, products[0], products[1][-1],
         penalty=params.get("penalty", "l2"),
         alpha=float(params.get("alpha", 1e-4)),
         l1_ratio=float(params.get("l1_ratio", 0.15)),
