@@ -21,10 +21,20 @@ def _fit(rows, model, **params):
     return fit_model(model, params, rows, "k", ["a", "b", "c"], "y", 5000)
 
 
-def test_a_deep_tree_takes_few_jobs(spark, rows):
-    rows.count()
-    spark.sparkContext.setJobGroup("deep", "one deep tree")
-    deep = _fit(rows, "decision_tree", max_depth=25)
+def _jobs(spark, name, fit):
+    spark.sparkContext.setJobGroup(name, name)
+    fitted = fit()
     spark.sparkContext.setJobGroup("other", "other jobs")
+    return fitted, len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def test_a_deep_tree_takes_few_jobs(spark, rows):
+    deep, jobs = _jobs(spark, "deep", lambda: _fit(rows, "decision_tree", max_depth=25))
     assert deep.info["depth"] > 15 and deep.info["n_leaves"] > 1500
-    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("deep")) <= 15
+    assert jobs <= 15
+
+
+def test_bagged_trees_of_full_depth_take_few_jobs(spark, rows):
+    fitted, jobs = _jobs(spark, "bag", lambda: _fit(rows, "bagging", n_estimators=5))
+    assert fitted.info["n_trees"] == 5 and fitted.info["depth"] > 15
+    assert jobs <= 15
