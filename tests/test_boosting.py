@@ -145,3 +145,15 @@ def test_deep_trees_go_beyond_thirty_levels(spark):
 def test_unknown_settings_are_refused(rows):
     with pytest.raises(SpecError, match="nonsense"):
         fit_model("gradient_boosting", {"nonsense": 1}, rows, "k", FEATURES, "y")
+
+
+def test_passes_do_not_walk_through_earlier_trees(rows, monkeypatch):
+    waiting, answers = [], boosting._answers
+
+    def watched(blocks, models, questions):
+        waiting.append(max(len(m.trees) for m in models))
+        return answers(blocks, models, questions)
+
+    monkeypatch.setattr(boosting, "_answers", watched)
+    fit_model("gradient_boosting", {"n_estimators": 12, "max_depth": 2}, rows, "k", FEATURES, "y")
+    assert len(waiting) >= 12 and max(waiting) <= 1

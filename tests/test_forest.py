@@ -38,3 +38,13 @@ def test_bagged_trees_of_full_depth_take_few_jobs(spark, rows):
     fitted, jobs = _jobs(spark, "bag", lambda: _fit(rows, "bagging", n_estimators=5))
     assert fitted.info["n_trees"] == 5 and fitted.info["depth"] > 15
     assert jobs <= 15
+
+
+def test_tasks_and_levels_grow_the_same_forest(spark, rows, monkeypatch):
+    """Where a node's rows are worked on does not change the trees, nor does the number of trees grown at once."""
+    params = {"n_estimators": 10, "max_depth": 8, "max_features": "sqrt", "min_samples_leaf": 3}
+    whole = _fit(rows, "random_forest", **params).transform(rows, "p").orderBy("k").toPandas().p
+    monkeypatch.setattr(forest, "SUBTREE_ROWS", 300)
+    monkeypatch.setattr(forest, "MOST_NODES", 150)
+    parts = _fit(rows.repartition(5), "random_forest", **params).transform(rows, "p").orderBy("k").toPandas().p
+    assert np.allclose(whole, parts, rtol=1e-9)
