@@ -3,6 +3,7 @@ repeated runs, challengers, errors by segment and drift between snapshots."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,6 +16,9 @@ from regstack.operators.holdout import month_of
 from regstack.operators.ranking import exact_quantiles, rank_within
 from regstack.sources.tables import TRACT_FEATURES
 
+# Predictions that one task compares with the baseline's.
+ROWS_PER_PARTITION = 500_000
+
 
 def _usable() -> Column:
     return is_number("actual") & is_number("predicted")
@@ -135,12 +139,14 @@ def challenger_comparison(predictions: DataFrame, baseline: str | None = None) -
     """Every other run's errors against the baseline's on the rows that both predicted.
 
     Rows are laid out by ``row_id`` once, which serves the mean error per run
-    and row as well as the join to the baseline.  A run that shares no row
+    and row as well as the join to the baseline; the number of partitions
+    follows the number of rows, so that no task holds more on larger tables.  A run that shares no row
     with the baseline keeps its row, with null errors.
     """
     baseline = baseline or largest_run(predictions)
     error = F.when(_usable(), F.abs(F.col("actual") - F.col("predicted")))
-    errors = predictions.select("run_id", "row_id", error.alias("e")).repartition("row_id").groupBy(
+    parts = max(predictions.sparkSession.sparkContext.defaultParallelism, math.ceil(predictions.count() / ROWS_PER_PARTITION))
+    errors = predictions.select("run_id", "row_id", error.alias("e")).repartition(parts, "row_id").groupBy(
         "run_id", "row_id").agg(F.avg("e").alias("challenger"))
     base = errors.where(F.col("run_id") == F.lit(baseline)).select("row_id", F.col("challenger").alias("base"))
     both = errors.where(F.col("run_id") != F.lit(baseline)).join(base, "row_id", "left")
