@@ -52,6 +52,18 @@ def test_extra_trees_do_not_depend_on_partitions(rows, monkeypatch):
     assert np.mean((predictions(grouped, rows) - y) ** 2) < 0.3 * np.var(y)
 
 
+def test_the_last_level_of_extra_trees_needs_no_further_pass(rows, monkeypatch):
+    """What a split leaves on either side is known from the pass that chose it."""
+    levels, ranges = [], extra_trees._ranges
+    monkeypatch.setattr(extra_trees, "_ranges", lambda *a: levels.append(a[3]) or ranges(*a))
+    model = extra_trees.fit_extra_trees(rows, FEATURES, "y", 10, 3)
+    assert model.depth == 3 and len(levels) == 3
+    x = rows.select(*FEATURES, "y").toPandas()
+    leaf = extra_trees.leaves(x[FEATURES].to_numpy(float), model.nodes, model.roots)[:, 0]
+    means = x.y.groupby(leaf).mean()
+    assert np.allclose(means, model.nodes["value"][means.index], rtol=1e-9)
+
+
 def test_deep_extra_trees_learn_distinct_rows_by_heart(rows):
     exact = extra_trees.fit_extra_trees(rows, FEATURES, "y", 10, None)
     y = np.array([r.y for r in rows.orderBy("id").collect()])
