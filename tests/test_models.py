@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from regstack.operators.knn import ExactKNN
+from regstack.operators.knn import ExactKNN, _topk_fn
 from regstack.operators.models import fit_model
 from regstack.operators.specs import SpecError, resolve_params
 from regstack.operators.svr import fit_svr
@@ -232,3 +232,12 @@ def test_validation_curve_marks_the_best_value(spark, tiny):
     for wrong in ({"values": (0, 101)}, {"setting": "nonsense"}, {"model": "nonsense"}):
         with pytest.raises(SpecError):
             plans.validation_curve(spark, "/no/such/folder", **wrong)
+
+
+def test_rows_beyond_the_known_bound_do_not_leave_a_block():
+    """Made-up points on a line: only those within ``rho`` are compared further, ties go to the smaller id."""
+    train = pd.DataFrame({"id": range(100, 120), "a": np.repeat(np.arange(10.0), 2), "y": np.arange(20.0)})
+    test = pd.DataFrame({"id": [1, 2], "a": [3.0, 7.2], "rho": [1.0, np.inf]})
+    found = _topk_fn(["a"], 8, 2.0)(test, train)
+    assert found[found.test_id == 1].train_id.to_list() == [106, 107, 104, 105, 108, 109]
+    assert found[found.test_id == 2].train_id.to_list() == [114, 115, 116, 117, 112, 113, 118, 119]
