@@ -48,3 +48,18 @@ def test_tasks_and_levels_grow_the_same_forest(spark, rows, monkeypatch):
     monkeypatch.setattr(forest, "MOST_NODES", 150)
     parts = _fit(rows.repartition(5), "random_forest", **params).transform(rows, "p").orderBy("k").toPandas().p
     assert np.allclose(whole, parts, rtol=1e-9)
+
+
+def test_large_forests_leave_larger_nodes_to_tasks(spark, rows, monkeypatch):
+    """With many trees there is work for all tasks early, so few levels take a job of their own."""
+    monkeypatch.setattr(forest, "SUBTREE_ROWS", 100)
+    _, jobs = _jobs(spark, "forest", lambda: _fit(rows, "random_forest", n_estimators=40, max_depth=10))
+    assert jobs <= 12
+
+
+def test_sums_left_over_from_the_parent_give_the_same_trees(rows, monkeypatch):
+    params = {"n_estimators": 10, "max_depth": 9}
+    one = _fit(rows, "random_forest", **params).scorer.nodes
+    monkeypatch.setattr(forest, "KEPT", 0)
+    all_added = _fit(rows, "random_forest", **params).scorer.nodes
+    assert all(np.array_equal(one[c], all_added[c]) for c in ("feature", "threshold", "child"))
